@@ -131,3 +131,50 @@ def ingest_new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = TableStore(spark, work_dir(spark, f"incremental-{uuid.uuid4().hex[:8]}"))
     return append_new_files(extract_lines(spark, tables_dir), extract_files(spark, tables_dir),
                             store, loaded_before="2023-01-01 00:00:00")
+
+
+# --- result SQL (DuckDB dialect), used to check the jobs above ---------------
+
+LATEST_DELIVERY_PER_FILE_SQL = """
+SELECT file_name, file_id, received_at, business_date, deliveries
+FROM (SELECT file_name, file_id, received_at, business_date, count(*) OVER (PARTITION BY file_name) AS deliveries,
+             row_number() OVER (PARTITION BY file_name ORDER BY received_at DESC, file_id DESC) AS k
+      FROM extract_files) t
+WHERE k = 1
+"""
+
+FILE_ARRIVAL_LAG_SQL = """
+SELECT sender, month, count(*) AS files, count(*) FILTER (WHERE lag > 48) AS late_files,
+       avg(lag) AS mean_lag_hours, max(lag) AS max_lag_hours
+FROM (SELECT sender, CAST(date_trunc('month', business_date) AS DATE) AS month,
+             date_diff('microsecond', CAST(business_date AS TIMESTAMP), received_at) / 3600000000.0 AS lag
+      FROM extract_files) t
+GROUP BY sender, month
+"""
+
+CONTROL_TOTAL_RECONCILE_SQL = """
+SELECT f.file_id, f.file_name, f.declared_rows, coalesce(a.actual_rows, 0) AS actual_rows,
+       CASE WHEN f.declared_rows IS NOT NULL THEN f.declared_rows = coalesce(a.actual_rows, 0) END AS matches
+FROM extract_files f
+LEFT JOIN (SELECT file_id, count(*) AS actual_rows FROM extract_lines
+           WHERE line_no > 1 AND regexp_replace(line, '\\r$', '') <> '' GROUP BY file_id) a
+ON f.file_id = a.file_id
+"""
+
+RESEND_DIFFERENCES_SQL = """
+WITH d AS (SELECT file_id, regexp_replace(line, '\\r$', '') AS line FROM extract_lines WHERE line_no > 1),
+     c AS (SELECT file_id, line, count(*) AS n FROM d WHERE line <> '' GROUP BY file_id, line),
+     r AS (SELECT file_id, file_name,
+                  first_value(file_id) OVER (PARTITION BY file_name ORDER BY received_at, file_id) AS first_id
+           FROM extract_files),
+     later AS (SELECT * FROM r WHERE file_id <> first_id),
+     e AS (SELECT l.file_id, c.line, c.n AS n_first FROM later l JOIN c ON c.file_id = l.first_id),
+     g AS (SELECT c.* FROM c JOIN later l ON c.file_id = l.file_id),
+     x AS (SELECT coalesce(e.file_id, g.file_id) AS file_id, coalesce(e.line, g.line) AS line,
+                  coalesce(e.n_first, 0) AS n_first, coalesce(g.n, 0) AS n_later
+           FROM e FULL OUTER JOIN g ON e.file_id = g.file_id AND e.line = g.line)
+SELECT l.file_name, x.file_id, x.line, CASE WHEN n_later > n_first THEN 'added' ELSE 'removed' END AS side,
+       CAST(abs(n_later - n_first) AS BIGINT) AS copies
+FROM x JOIN later l ON x.file_id = l.file_id
+WHERE n_first <> n_later
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from remessa import schema as _S
 from remessa.operators import analytics as A
 from remessa.operators import approx as AP
 from remessa.operators import lookup as L
@@ -161,3 +162,175 @@ def sample_rows_by_line(spark: SparkSession, tables_dir: str) -> DataFrame:
 def frequent_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers holding at least 1% of all raw rows."""
     return AP.frequent_customers(raw_movements(spark, tables_dir))
+
+
+# --- result SQL (DuckDB dialect), used to check the reports above ------------
+
+
+_AMOUNT_SUMS = ", ".join(f"coalesce(sum({c}), 0) AS {c}" for c in _S.AMOUNT_COLUMNS)
+_AMOUNTS = ", ".join(_S.AMOUNT_COLUMNS)
+_RAW = ", ".join(_S.RAW_COLUMNS)
+
+DAILY_TOTALS_ALL_CUSTOMERS_SQL = f"""
+SELECT cod, dat_ult_at, {_AMOUNT_SUMS}
+FROM (SELECT DISTINCT cod, dat_ult_at, {_AMOUNTS} FROM raw_movements
+      WHERE cod IS NOT NULL AND dat_ult_at IS NOT NULL) d
+GROUP BY cod, dat_ult_at
+"""
+
+MONTHLY_TOTALS_BY_LINE_SQL = f"""
+SELECT cod_ra, CAST(date_trunc('month', dat_ult_at) AS DATE) AS month, count(*) AS rows, {_AMOUNT_SUMS},
+       CAST(coalesce(sum(qtd_doc_seg_n), 0) AS BIGINT) AS qtd_doc_seg_n,
+       CAST(coalesce(sum(qtd_doc_seg_r), 0) AS BIGINT) AS qtd_doc_seg_r
+FROM raw_movements WHERE dat_ult_at IS NOT NULL
+GROUP BY cod_ra, CAST(date_trunc('month', dat_ult_at) AS DATE)
+"""
+
+LOSS_RATIO_BY_LINE_SQL = """
+SELECT cod_ra, premium, claims_paid, claims_notified,
+       CASE WHEN premium <> 0 THEN claims_paid / premium END AS loss_ratio
+FROM (SELECT cod_ra, coalesce(sum(vlr_premio_cobra), 0) AS premium,
+             coalesce(sum(vlr_sinistro_pag), 0) AS claims_paid,
+             coalesce(sum(vlr_sinistro_avi), 0) AS claims_notified
+      FROM raw_movements WHERE cod_ra IS NOT NULL GROUP BY cod_ra) t
+"""
+
+RENEWAL_SHARE_BY_LINE_SQL = """
+SELECT cod_ra, new_policies, renewed_policies,
+       CASE WHEN new_policies + renewed_policies <> 0
+            THEN CAST(renewed_policies AS DOUBLE) / (new_policies + renewed_policies) END AS renewal_share
+FROM (SELECT cod_ra, CAST(coalesce(sum(qtd_doc_seg_n), 0) AS BIGINT) AS new_policies,
+             CAST(coalesce(sum(qtd_doc_seg_r), 0) AS BIGINT) AS renewed_policies
+      FROM raw_movements WHERE cod_ra IS NOT NULL GROUP BY cod_ra) t
+"""
+
+TOTALS_ROLLUP_LINE_PRODUCT_SQL = """
+SELECT cod_ra, cod_mo, CAST(grouping(cod_ra) + grouping(cod_mo) AS INTEGER) AS level, count(*) AS rows,
+       coalesce(sum(vlr_premio_cobra), 0) AS premium, coalesce(sum(vlr_doc_seg_emit), 0) AS issued
+FROM raw_movements GROUP BY ROLLUP (cod_ra, cod_mo)
+"""
+
+TOP_CUSTOMERS_BY_PREMIUM_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY premium DESC, cod) AS INTEGER) AS rank, cod, premium, rows
+FROM (SELECT cod, sum(vlr_premio_cobra) AS premium, count(*) AS rows FROM raw_movements
+      WHERE cod IS NOT NULL AND vlr_premio_cobra IS NOT NULL GROUP BY cod) t
+ORDER BY premium DESC, cod LIMIT 10
+"""
+
+CUMULATIVE_PREMIUM_BY_CUSTOMER_SQL = """
+SELECT cod, dat_ult_at, daily_premium,
+       sum(daily_premium) OVER (PARTITION BY cod ORDER BY dat_ult_at
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_premium
+FROM (SELECT cod, dat_ult_at, coalesce(sum(vlr_premio_cobra), 0) AS daily_premium FROM raw_movements
+      WHERE cod IS NOT NULL AND dat_ult_at IS NOT NULL GROUP BY cod, dat_ult_at) t
+"""
+
+DAILY_LINE_CHANGE_SQL = """
+SELECT cod_ra, dat_ult_at, premium, previous_premium, premium - previous_premium AS change
+FROM (SELECT cod_ra, dat_ult_at, premium,
+             lag(premium) OVER (PARTITION BY cod_ra ORDER BY dat_ult_at) AS previous_premium
+      FROM (SELECT cod_ra, dat_ult_at, coalesce(sum(vlr_premio_cobra), 0) AS premium FROM raw_movements
+            WHERE cod_ra IS NOT NULL AND dat_ult_at IS NOT NULL GROUP BY cod_ra, dat_ult_at) d) t
+"""
+
+TOP_PRODUCTS_PER_LINE_SQL = """
+SELECT cod_ra, rank, cod_mo, claims_paid
+FROM (SELECT cod_ra, cod_mo, claims_paid,
+             CAST(row_number() OVER (PARTITION BY cod_ra ORDER BY claims_paid DESC, cod_mo) AS INTEGER) AS rank
+      FROM (SELECT cod_ra, cod_mo, coalesce(sum(vlr_sinistro_pag), 0) AS claims_paid FROM raw_movements
+            WHERE cod_ra IS NOT NULL AND cod_mo IS NOT NULL GROUP BY cod_ra, cod_mo) p) t
+WHERE rank <= 3
+"""
+
+CUSTOMER_ACTIVITY_SPAN_SQL = """
+SELECT cod, count(*) AS rows, count(dat_ult_at) AS dated_rows,
+       min(dat_ult_at) AS first_date, max(dat_ult_at) AS last_date
+FROM raw_movements WHERE cod IS NOT NULL GROUP BY cod
+"""
+
+AMOUNT_OUTLIERS_BY_LINE_SQL = f"""
+WITH b AS (SELECT * FROM raw_movements WHERE cod_ra IS NOT NULL AND vlr_premio_cobra IS NOT NULL),
+     s AS (SELECT cod_ra AS line, avg(vlr_premio_cobra) AS line_mean,
+                  stddev_pop(vlr_premio_cobra) AS line_stddev FROM b GROUP BY cod_ra)
+SELECT {", ".join("b." + c for c in _S.RAW_COLUMNS)}, line_mean, line_stddev,
+       (vlr_premio_cobra - line_mean) / line_stddev AS z
+FROM b JOIN s ON b.cod_ra = s.line
+WHERE line_stddev > 0 AND abs(vlr_premio_cobra - line_mean) > 3 * line_stddev
+"""
+
+SPLIT_ROW_COUNTS_SQL = f"""
+SELECT CASE WHEN cod_ra IS NOT NULL THEN '{_S.SPLIT_TABLE_PREFIX}' || CAST(cod_ra AS VARCHAR) END AS table_name,
+       cod_ra, count(*) AS rows
+FROM raw_movements GROUP BY cod_ra
+"""
+
+EXACT_DUPLICATE_ROWS_SQL = f"""
+SELECT {_RAW}, count(*) AS copies FROM raw_movements GROUP BY {_RAW} HAVING count(*) >= 2
+"""
+
+PROJECTION_ONLY_DUPLICATES_SQL = f"""
+SELECT cod, dat_ult_at, {_AMOUNTS}, sum(n) AS rows, count(*) AS distinct_rows
+FROM (SELECT {_RAW}, count(*) AS n FROM raw_movements GROUP BY {_RAW}) f
+GROUP BY cod, dat_ult_at, {_AMOUNTS} HAVING count(*) >= 2
+"""
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS null_count, "
+    f"CASE WHEN count(*) > 0 THEN (count(*) - count({c})) / count(*) ELSE 0.0 END AS null_share "
+    f"FROM raw_movements" for c in _S.RAW_COLUMNS)
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(min({c}) AS DOUBLE) AS min_value, "
+    f"CAST(max({c}) AS DOUBLE) AS max_value, count(DISTINCT {c}) AS distinct_values, "
+    f"count(*) - count({c}) AS null_count FROM raw_movements" for c in _S.NUMERIC_COLUMNS)
+
+CHECK_COLUMN_CONTRACT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, true AS present, true AS type_ok, "
+    f"count(*) - count({c}) AS null_count, count(*) = count({c}) AS passed FROM raw_movements"
+    for c in _S.RAW_COLUMNS)
+
+VALIDATION_SUMMARY_SQL = """
+SELECT 'cod_00aaaj' AS column_name, 'not_null' AS check_name,
+       count(*) FILTER (WHERE cod_00aaaj IS NULL) AS failures, count(*) AS rows_checked,
+       CAST(0 AS BIGINT) AS distinct_values
+FROM raw_movements
+UNION ALL
+SELECT 'cod_00aaaj', 'isin', count(*) FILTER (WHERE cod_00aaaj <> 'aaaa'), count(*),
+       count(DISTINCT cod_00aaaj) FILTER (WHERE cod_00aaaj <> 'aaaa')
+FROM raw_movements
+"""
+
+UNMATCHED_CUSTOMER_CODES_SQL = """
+SELECT cod, count(*) AS rows FROM raw_movements r
+WHERE cod IS NOT NULL AND NOT EXISTS (SELECT 1 FROM customer_ref c WHERE c.cod = r.cod)
+GROUP BY cod
+"""
+
+REPEATED_LOOKUP_KEYS_SQL = """
+SELECT cod, count(*) AS ref_rows, count(DISTINCT nome_cliente) AS distinct_names
+FROM customer_ref WHERE cod IS NOT NULL GROUP BY cod HAVING count(*) >= 2
+"""
+
+INACTIVE_CUSTOMERS_SQL = """
+SELECT cod, count(*) AS ref_rows FROM customer_ref c
+WHERE cod IS NOT NULL AND NOT EXISTS (SELECT 1 FROM raw_movements r WHERE r.cod = c.cod)
+GROUP BY cod
+"""
+
+ENRICH_FANOUT_BY_CUSTOMER_SQL = """
+SELECT r.cod, r.raw_rows, coalesce(f.ref_rows, 0) AS ref_rows,
+       r.raw_rows * greatest(coalesce(f.ref_rows, 0), 1) AS enriched_rows
+FROM (SELECT cod, count(*) AS raw_rows FROM raw_movements WHERE cod IS NOT NULL GROUP BY cod) r
+LEFT JOIN (SELECT cod, count(*) AS ref_rows FROM customer_ref WHERE cod IS NOT NULL GROUP BY cod) f
+ON r.cod = f.cod
+"""
+
+ENRICHED_PERIOD_TOTALS_SQL = f"""
+SELECT t.cod, t.dat_ult_at, {", ".join("t." + c for c in _S.AMOUNT_COLUMNS)},
+       coalesce(c.nome_cliente, '{_S.DEFAULT_CUSTOMER_NAME}') AS nome_cliente
+FROM (SELECT cod, dat_ult_at, {_AMOUNT_SUMS}
+      FROM (SELECT DISTINCT cod, dat_ult_at, {_AMOUNTS} FROM raw_movements
+            WHERE cod IS NOT NULL AND dat_ult_at BETWEEN TIMESTAMP '2023-02-01' AND TIMESTAMP '2023-02-28') d
+      GROUP BY cod, dat_ult_at) t
+LEFT JOIN customer_ref c ON t.cod = c.cod
+"""

@@ -72,3 +72,14 @@ def stream_ingest_files(spark: SparkSession, tables_dir: str) -> DataFrame:
         ST.table_stream(spark, table_path(tables_dir, "extract_files"), S.FILES_SCHEMA),
         extract_lines(spark, tables_dir), out, out + "_status", ckpt)
     return ST.read_ingested(spark, out)
+
+
+# --- result SQL (DuckDB dialect) ----------------------------------------------
+
+STREAM_ARRIVAL_WINDOWS_SQL = """
+SELECT CAST(date_trunc('day', received_at) AS TIMESTAMP) AS window_start, count(*) AS files,
+       count(*) FILTER (WHERE date_diff('microsecond', CAST(business_date AS TIMESTAMP), received_at)
+                              > 48 * 3600000000) AS late_files,
+       CAST(coalesce(sum(declared_rows), 0) AS BIGINT) AS declared_rows
+FROM extract_files GROUP BY CAST(date_trunc('day', received_at) AS TIMESTAMP)
+"""
