@@ -26,7 +26,7 @@ _DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
 def strip_carriage_return(line: Column) -> Column:
     """Drop one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def unquote(field: Column) -> Column:
@@ -36,9 +36,13 @@ def unquote(field: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """All fields of a line, quotes resolved, the trailing unnamed field included."""
-    raw = F.regexp_extract_all(F.concat(F.lit("|"), line), F.lit(_FIELD), 1)
-    return F.transform(raw, unquote)
+    """All fields of a line, quotes resolved, the trailing unnamed field included.
+
+    Lines without a double quote take a plain split; only quoted lines pay for
+    the quote-aware pattern.
+    """
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit("|"), line), F.lit(_FIELD), 1), unquote)
+    return F.when(F.instr(line, '"') == 0, F.split(line, r"\|", -1)).otherwise(quoted)
 
 
 def null_if_token(text: Column) -> Column:

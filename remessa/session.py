@@ -78,3 +78,14 @@ def bounded_broadcast(df: DataFrame, rows: int | None = None,
     """
     n = df.count() if rows is None else rows
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer splits than there are cores.
+
+    CPU-heavy per-row parsing of a table held in few large files would
+    otherwise run on a handful of tasks. A table read in many splits, as at
+    cluster scale, is left as it is, so no shuffle is added there.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

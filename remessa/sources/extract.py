@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from remessa import schema as S
 from remessa.functions import parsing as P
-from remessa.session import bounded_broadcast
+from remessa.session import bounded_broadcast, spread
 
 
 def _pos(column: str) -> str:
@@ -30,6 +30,11 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("text", P.strip_carriage_return(F.col("line")))
 
 
+def parse_input(lines: DataFrame) -> DataFrame:
+    """The delivered lines, spread over all cores when the table is held in few splits."""
+    return spread(lines)
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """Non-empty lines after the header."""
     return clean_lines(lines).where((F.col("line_no") > 1) & (F.col("text") != ""))
@@ -72,7 +77,7 @@ def bind_fields(lines: DataFrame, file_bound: int | None = None) -> DataFrame:
     on the number of files, used to decide the broadcast of the header map.
     """
     heads = bounded_broadcast(header_map(lines).drop("names"), rows=file_bound)
-    body = data_lines(lines).withColumn("fields", P.split_fields(F.col("text")))
+    body = data_lines(parse_input(lines)).withColumn("fields", P.split_fields(F.col("text")))
     joined = body.join(heads, "file_id", "left")
     all_missing = F.array(*[F.lit(h) for h in S.EXTRACT_HEADER])
     bound = [
@@ -109,27 +114,35 @@ def type_fields(bound: DataFrame) -> DataFrame:
     number, a status code over six characters); ``problem`` is the same but
     also names a date that is present yet not a real year-month-day date, which
     only nulls the date.
+
+    Typing and checking are two projections: each typed value is computed once
+    and the checks compare columns, instead of re-running the typing rules
+    inside every check.
     """
     typed = {c: P.to_integer(F.col(c)) for c in S.INTEGER_COLUMNS}
     typed.update({c: P.to_amount(F.col(c)) for c in S.AMOUNT_COLUMNS})
     typed[S.DATE_COLUMN] = P.to_midnight(F.col(S.DATE_COLUMN))
     typed[S.STATUS_CODE_COLUMN] = F.col(S.STATUS_CODE_COLUMN)
+    step = bound.select(
+        "file_id", "line_no", "line", "missing", "field_count", "header_width",
+        *[F.col(c).alias(f"text_{c}") for c in S.RAW_COLUMNS],
+        *[typed[c].alias(c) for c in S.RAW_COLUMNS])
+
+    def failed(c: str) -> Column:
+        return F.col(f"text_{c}").isNotNull() & F.col(c).isNull()
 
     fatal_checks: list[tuple[Column, str]] = [
         (F.col("field_count") > F.col("header_width"), "more fields than the header")]
-    fatal_checks += [(F.col(c).isNotNull() & typed[c].isNull(), f"{c} is not a whole number")
-                     for c in S.INTEGER_COLUMNS]
-    fatal_checks += [(F.col(c).isNotNull() & typed[c].isNull(), f"{c} is not a number")
-                     for c in S.AMOUNT_COLUMNS]
+    fatal_checks += [(failed(c), f"{c} is not a whole number") for c in S.INTEGER_COLUMNS]
+    fatal_checks += [(failed(c), f"{c} is not a number") for c in S.AMOUNT_COLUMNS]
     fatal_checks.append((F.char_length(S.STATUS_CODE_COLUMN) > S.STATUS_CODE_MAX_CHARS,
                          f"{S.STATUS_CODE_COLUMN} over {S.STATUS_CODE_MAX_CHARS} characters"))
-    date_check = (F.col(S.DATE_COLUMN).isNotNull() & typed[S.DATE_COLUMN].isNull(),
-                  f"{S.DATE_COLUMN} is not a year-month-day date")
-    return bound.select(
-        "file_id", "line_no", "line", "missing",
-        *[typed[c].alias(c) for c in S.RAW_COLUMNS],
-        _first_problem(fatal_checks).alias("fatal"),
-        _first_problem(fatal_checks + [date_check]).alias("problem"))
+    fatal = _first_problem(fatal_checks)
+    date_problem = F.when(failed(S.DATE_COLUMN), F.lit(f"{S.DATE_COLUMN} is not a year-month-day date"))
+    return (step.select("file_id", "line_no", "line", "missing", *S.RAW_COLUMNS,
+                        f"text_{S.DATE_COLUMN}", fatal.alias("fatal"))
+            .select("file_id", "line_no", "line", "missing", *S.RAW_COLUMNS, "fatal",
+                    F.coalesce(F.col("fatal"), date_problem).alias("problem")))
 
 
 def typed_lines(lines: DataFrame, file_bound: int | None = None) -> DataFrame:
