@@ -49,15 +49,16 @@ def shared_dir(spark: SparkSession) -> str:
     setting is required because a machine-local folder is not visible to all
     executors.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if path:
         return path.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        # setCheckpointDir adds one folder level of its own; the parent is the shared folder.
+        return os.path.dirname(current.rstrip("/"))
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     path = tempfile.mkdtemp(prefix="remessa-")
-    spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
 

@@ -174,23 +174,38 @@ def header_status(lines: DataFrame) -> DataFrame:
                F.concat(F.lit("missing column "), F.element_at("missing", 1))).alias("reason"))
 
 
-def ingest_lines(lines: DataFrame, file_bound: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Typed rows of accepted files and the per-file status.
+def ingest_status(lines: DataFrame, file_bound: int | None = None) -> DataFrame:
+    """Per file that has lines: file_id, reason (NULL when accepted), data_lines and rejected.
 
-    Returns ``(rows, status)``: rows are file_id, line_no and the raw columns for
-    every data line of files that break no rule; status has one row per file
-    that has lines (file_id, rejected, reason, data_lines). A file with a
-    header but no data lines is accepted with zero lines, or rejected when its
-    header lacks a declared column.
+    A file with a header but no data lines is accepted with zero lines, or
+    rejected when its header lacks a declared column; a file without a header
+    is rejected for its first missing column.
     """
-    typed = typed_lines(lines, file_bound)
-    line_status = file_status(typed)
+    line_status = file_status(typed_lines(lines, file_bound))
     heads = header_status(lines)
-    status = (heads.join(line_status, "file_id", "full")
-              .select("file_id",
-                      F.coalesce(heads["reason"], line_status["reason"]).alias("reason"),
-                      F.coalesce("data_lines", F.lit(0)).alias("data_lines"))
-              .withColumn("rejected", F.col("reason").isNotNull()))
+    return (heads.join(line_status, "file_id", "full")
+            .select("file_id",
+                    F.coalesce(heads["reason"], line_status["reason"]).alias("reason"),
+                    F.coalesce("data_lines", F.lit(0)).alias("data_lines"))
+            .withColumn("rejected", F.col("reason").isNotNull()))
+
+
+def accepted_rows(lines: DataFrame, status: DataFrame, file_bound: int | None = None) -> DataFrame:
+    """Typed rows (file_id, line_no, raw columns) of the files ``status`` accepts.
+
+    Pass a materialised status (for example a published one) so the lines are
+    not parsed a second time to decide which files to keep.
+    """
     accepted = bounded_broadcast(status.where(~F.col("rejected")).select("file_id"), rows=file_bound)
-    rows = typed.join(accepted, "file_id", "left_semi").select("file_id", "line_no", *S.RAW_COLUMNS)
-    return rows, status
+    typed = typed_lines(lines.join(accepted, "file_id", "left_semi"), file_bound)
+    return typed.select("file_id", "line_no", *S.RAW_COLUMNS)
+
+
+def ingest_lines(lines: DataFrame, file_bound: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Typed rows of accepted files and the per-file status, as two lazy plans.
+
+    Returns ``(rows, status)``: rows are file_id, line_no and the raw columns for
+    every data line of files that break no rule; status is ``ingest_status``.
+    """
+    status = ingest_status(lines, file_bound)
+    return accepted_rows(lines, status, file_bound), status

@@ -22,9 +22,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=4, shuffle_partitions=8, app="remessa-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
+    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
         path = tempfile.mkdtemp(prefix="remessa-tests-")
-        session.conf.set("spark.checkpoint.dir", path)
         session.sparkContext.setCheckpointDir(path)
     yield session
 
