@@ -149,13 +149,19 @@ def resend_differences(files: DataFrame, lines: DataFrame) -> DataFrame:
     """
     bound = files.count()
     order = F.struct("received_at", "file_id")
-    first = files.groupBy("file_name").agg(F.min_by("file_id", order).alias("first_id"))
+    first = (files.groupBy("file_name")
+             .agg(F.min_by("file_id", order).alias("first_id"), F.count(F.lit(1)).alias("n"))
+             .where(F.col("n") > 1).drop("n"))
     ranked = files.join(bounded_broadcast(first, rows=bound), "file_name")
     later = bounded_broadcast(ranked.where(F.col("file_id") != F.col("first_id"))
                               .select("file_name", "file_id", "first_id"), rows=bound)
     firsts = bounded_broadcast(first.select(F.col("first_id").alias("file_id"), "file_name"), rows=bound)
 
-    counted = (X.data_lines(lines).groupBy("file_id", F.col("text").alias("line"))
+    # Only deliveries of re-sent names are counted: first deliveries and re-sends.
+    involved = bounded_broadcast(
+        later.select("file_id").unionByName(firsts.select("file_id")), rows=bound)
+    counted = (X.data_lines(lines.join(involved, "file_id", "left_semi"))
+               .groupBy("file_id", F.col("text").alias("line"))
                .agg(F.count(F.lit(1)).alias("n")))
     first_counts = (counted.join(firsts, "file_id")
                     .select(F.col("file_id").alias("first_id"), "line", F.col("n").alias("n_first")))

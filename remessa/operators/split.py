@@ -51,3 +51,14 @@ def split_counts(raw: DataFrame, key: str = "cod_ra",
     """Rows per output, plus one row (NULL name and key) for rows that go nowhere."""
     return raw.groupBy(key).agg(F.count(F.lit(1)).alias("rows")) \
         .select(output_name(F.col(key), prefix).alias("table_name"), key, "rows")
+
+
+def write_layout(rows: DataFrame, sort_within: tuple[str, ...] = ("cod_mo", "dat_ult_at")) -> DataFrame:
+    """Range-partition routed rows by output name (and finer columns) before writing.
+
+    Each task then holds a contiguous range of outputs and writes few folders,
+    instead of every task writing a small file into every folder; the finer
+    columns let a hot output span several tasks, whose range bounds come from
+    a sample of the data.
+    """
+    return rows.repartitionByRange("table_name", *sort_within)

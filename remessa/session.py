@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 # Largest row count of a side that a join may broadcast. Lookup and per-file
 # tables stay far below it; above it the join falls back to a shuffle join.
 MAX_BROADCAST_ROWS = 2_000_000
+# Largest measured size of a broadcast side; every executor holds a copy.
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 def recommended_conf() -> dict[str, str]:
@@ -68,17 +70,39 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), name)
 
 
-def bounded_broadcast(df: DataFrame, rows: int | None = None,
-                      max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is known to be small.
+def _fixed_width(df: DataFrame) -> int:
+    """Bytes per row of the columns whose size does not depend on the data."""
+    return sum(8 if f.dataType.typeName() not in ("string", "binary", "array", "map", "struct")
+               else 0 for f in df.schema.fields) + 16
+
+
+def measured_bytes(df: DataFrame) -> tuple[int, int]:
+    """Row count and total size in bytes of a small side, from one aggregate."""
+    var = [F.coalesce(F.sum(F.octet_length(F.col(f"`{f.name}`").cast("string"))), F.lit(0))
+           for f in df.schema.fields if f.dataType.typeName() in ("string", "binary")]
+    var += [F.coalesce(F.sum(F.octet_length(F.to_json(F.col(f"`{f.name}`")))), F.lit(0))
+            for f in df.schema.fields if f.dataType.typeName() in ("array", "map", "struct")]
+    row = df.agg(F.count(F.lit(1)).alias("n"), *[v.alias(f"v{i}") for i, v in enumerate(var)]).first()
+    n = row["n"]
+    return n, n * _fixed_width(df) + sum(row[f"v{i}"] for i in range(len(var)))
 
-    ``rows`` is a bound the caller already knows (for example the manifest
-    size); without it the side is counted, which is cheap for the small
-    aggregated tables this is used on. Larger sides are left to a shuffle join,
-    where adaptive execution splits skewed keys.
+
+def bounded_broadcast(df: DataFrame, rows: int | None = None,
+                      max_rows: int = MAX_BROADCAST_ROWS,
+                      max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only when its size is known to be small.
+
+    ``rows`` is a bound the caller already knows for a side of fixed-width
+    columns (for example per-file flags bounded by the manifest size). Without
+    it the side is measured: its rows and the actual bytes of its text columns,
+    in one aggregate over the small side. Larger sides are left to a shuffle
+    join, where adaptive execution splits skewed keys.
     """
-    n = df.count() if rows is None else rows
-    return F.broadcast(df) if n <= max_rows else df
+    if rows is not None:
+        n, size = rows, rows * (_fixed_width(df) + 64)
+    else:
+        n, size = measured_bytes(df)
+    return F.broadcast(df) if n <= max_rows and size <= max_bytes else df
 
 
 def spread(df: DataFrame) -> DataFrame:
