@@ -178,3 +178,15 @@ def test_daily_refresh_twice_gives_the_same_tables(spark, store):
     assert first == second
     assert dict(first) == {"tb_raw_data": 12, "tb_soma_valores_fevereiro": 2, "tb_consulta_ref": 13,
                            "tb_codra_10": 6, "tb_codra_20": 3, "tb_codra_30": 2}
+
+
+def test_line_folders_prune_and_rerun_keeps_other_values(spark, store, golden):
+    raw = golden[0]
+    out = J.run_split_folders(raw, store)
+    assert out.columns == [c for c in S.RAW_COLUMNS if c != "cod"]
+    assert out.count() == 11
+    J.run_split_folders(raw.where(F.col("cod_ra") == 10), store)
+    back = store.read(J.LINE_FOLDERS)
+    assert {r.cod_ra: r["count"] for r in back.groupBy("cod_ra").count().collect()} == {10: 6, 20: 3, 30: 2}
+    plan = back.where(F.col("cod_ra") == 20)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(cod_ra" in plan
