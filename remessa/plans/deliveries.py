@@ -109,8 +109,7 @@ def append_new_files(lines: DataFrame, files: DataFrame, store: TableStore,
     shared_dir(spark)
     new_files = files.join(bounded_broadcast(ledger, rows=bound), "file_id", "left_anti") \
         .select("file_id").checkpoint(eager=True)
-    new_ids = bounded_broadcast(new_files, rows=bound)
-    new_lines = lines.join(new_ids, "file_id", "left_semi")
+    new_lines = X.lines_of_files(lines, new_files, bound)
     rows, status = X.ingest_lines(new_lines, file_bound=bound)
     status = new_files.join(status, "file_id", "left").select("file_id", "reason")
     store.publish_partitions(rows, INCREMENTAL_TABLE, "file_id")

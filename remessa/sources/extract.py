@@ -209,3 +209,20 @@ def ingest_lines(lines: DataFrame, file_bound: int | None = None) -> tuple[DataF
     """
     status = ingest_status(lines, file_bound)
     return accepted_rows(lines, status, file_bound), status
+
+
+# Largest id list pushed into the scan as an IN filter; longer lists use a join.
+MAX_PUSHED_IDS = 10_000
+
+
+def lines_of_files(lines: DataFrame, file_ids: DataFrame, bound: int) -> DataFrame:
+    """The lines of the files listed in ``file_ids`` (one ``file_id`` column).
+
+    A short list (a micro-batch or one day's deliveries) is pushed into the
+    Parquet scan as an IN filter, so row groups of other files are skipped
+    instead of read; a long list falls back to a broadcast semi join.
+    """
+    if bound <= MAX_PUSHED_IDS:
+        ids = [r.file_id for r in file_ids.select("file_id").distinct().collect()]
+        return lines.where(F.col("file_id").isin(ids))
+    return lines.join(bounded_broadcast(file_ids.select("file_id"), rows=bound), "file_id", "left_semi")

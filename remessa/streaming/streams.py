@@ -21,7 +21,6 @@ from remessa.operators import enrich as E
 from remessa.operators import quality as Q
 from remessa.operators import split as SP
 from remessa.operators.report import report_view
-from remessa.session import bounded_broadcast
 from remessa.sources import extract as X
 
 
@@ -82,6 +81,8 @@ def stream_daily_totals(raw: DataFrame, out: str, checkpoint: str) -> None:
     are never dropped, so the state holds every distinct report row. Each
     batch's new distinct rows add their sums per (customer, day) to the output
     as one increment partition; ``read_daily_totals`` sums the increments.
+    The dedupe state grows with the distinct report rows; the RocksDB state
+    store (``recommended_conf``) keeps it on local disk rather than the heap.
     """
     distinct = (report_view(raw)
                 .where(F.col("cod").isNotNull() & F.col(S.DATE_COLUMN).isNotNull())
@@ -140,7 +141,7 @@ def stream_ingest_files(files: DataFrame, lines: DataFrame, out: str, status_out
         bound = ids.count()
         if bound == 0:
             return
-        batch_lines = lines.join(bounded_broadcast(ids, rows=bound), "file_id", "left_semi")
+        batch_lines = X.lines_of_files(lines, ids, bound)
         rows, status = X.ingest_lines(batch_lines, file_bound=bound)
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("file_id").parquet(out))
