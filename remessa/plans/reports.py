@@ -213,7 +213,7 @@ FROM raw_movements GROUP BY ROLLUP (cod_ra, cod_mo)
 TOP_CUSTOMERS_BY_PREMIUM_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY premium DESC, cod) AS INTEGER) AS rank, cod, premium, rows
 FROM (SELECT cod, sum(vlr_premio_cobra) AS premium, count(*) AS rows FROM raw_movements
-      WHERE cod IS NOT NULL AND vlr_premio_cobra IS NOT NULL GROUP BY cod) t
+      WHERE cod IS NOT NULL GROUP BY cod HAVING sum(vlr_premio_cobra) IS NOT NULL) t
 ORDER BY premium DESC, cod LIMIT 10
 """
 
