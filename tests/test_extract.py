@@ -89,3 +89,18 @@ def test_late_rows_by_file(tables):
         bad = sum(1 for _, _, texts, typed, _, _ in rows
                   if texts[S.DATE_COLUMN] is not None and typed[S.DATE_COLUMN] is None)
         assert got[fid] == (len(rows), late, bad), fid
+
+
+def test_rejection_rate_by_sender(tables):
+    _, lines, files, parsed = tables
+    _, status = X.ingest_lines(lines, file_bound=files.count())
+    got = {r.sender: (r.files, r.rejected_files, r.rejected_share)
+           for r in D.rejection_rate_by_sender(files, D.file_load_status(files, status)).collect()}
+    want = {}
+    for f in files.collect():
+        n, bad = want.get(f.sender, (0, 0))
+        rejected = f.file_id not in parsed or ref.file_reason(*parsed[f.file_id]) is not None
+        want[f.sender] = (n + 1, bad + int(rejected))
+    assert {k: v[:2] for k, v in got.items()} == want
+    for k, (n, bad, share) in got.items():
+        assert math.isclose(share, bad / n)

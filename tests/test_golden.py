@@ -190,3 +190,21 @@ def test_line_folders_prune_and_rerun_keeps_other_values(spark, store, golden):
     assert {r.cod_ra: r["count"] for r in back.groupBy("cod_ra").count().collect()} == {10: 6, 20: 3, 30: 2}
     plan = back.where(F.col("cod_ra") == 20)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(cod_ra" in plan
+
+
+def test_refresh_runs_every_job_and_reports_each_failure(spark, store):
+    lines = lines_df(spark, {1: [HEADER] + BODY})
+    files = files_df(spark, [1])
+    broken_ref = spark.createDataFrame([(1, "Alfa")], "cod bigint, nome_cliente string")
+    with pytest.raises(J.RefreshError, match="enrich"):
+        J.daily_refresh(lines, files, broken_ref, store)
+    assert store.read(S.REPORT_TABLE).count() == 2
+    assert store.exists(J.SPLIT_DATASET)
+    assert not store.exists(S.ENRICHED_TABLE)
+
+
+def test_failed_ingest_stops_the_refresh(spark, store):
+    bad_lines = spark.createDataFrame([(1, 1, HEADER)], "file_id bigint, line_no bigint, text string")
+    with pytest.raises(Exception):
+        J.daily_refresh(bad_lines, files_df(spark, [1]), spark.createDataFrame([], S.LOOKUP_SCHEMA), store)
+    assert not store.exists(S.RAW_TABLE) and not store.exists(S.REPORT_TABLE)
