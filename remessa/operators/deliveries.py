@@ -176,3 +176,34 @@ def resend_differences(files: DataFrame, lines: DataFrame) -> DataFrame:
             .select("file_name", "file_id", "line",
                     F.when(n_later > n_first, F.lit("added")).otherwise(F.lit("removed")).alias("side"),
                     F.abs(n_later - n_first).cast("bigint").alias("copies")))
+
+
+def daily_load_summary(files: DataFrame, load_status: DataFrame, late_hours: float = 48.0) -> DataFrame:
+    """Per business date: deliveries, loaded and rejected ones, rows loaded, late deliveries.
+
+    The daily control report of the batch: what arrived for each reporting day
+    and how much of it reached the raw table.
+    """
+    st = bounded_broadcast(load_status.select("file_id", "status", "rows_loaded"), rows=files.count())
+    return (files.join(st, "file_id", "left").groupBy("business_date")
+            .agg(F.count(F.lit(1)).alias("deliveries"),
+                 F.count_if(F.col("status") == "loaded").alias("loaded"),
+                 F.count_if(F.col("status") == "rejected").alias("rejected"),
+                 F.coalesce(F.sum("rows_loaded"), F.lit(0)).cast("bigint").alias("rows_loaded"),
+                 F.count_if(lag_hours() > late_hours).alias("late_deliveries")))
+
+
+def rejection_reasons(files: DataFrame, status: DataFrame) -> DataFrame:
+    """Per rejection reason: rejected deliveries, distinct senders and data lines held back.
+
+    Reasons come from the load status of every delivery, so a delivery without
+    any line counts under its missing-column reason with no lines held back.
+    """
+    bound = files.count()
+    load = file_load_status(files, status).where(F.col("status") == "rejected").select("file_id", "reason")
+    held = bounded_broadcast(status.select("file_id", "data_lines"), rows=bound)
+    return (files.select("file_id", "sender").join(bounded_broadcast(load, rows=bound), "file_id")
+            .join(held, "file_id", "left").groupBy("reason")
+            .agg(F.count(F.lit(1)).alias("deliveries"),
+                 F.count_distinct("sender").alias("senders"),
+                 F.coalesce(F.sum("data_lines"), F.lit(0)).cast("bigint").alias("lines_held_back")))

@@ -64,6 +64,18 @@ def rejection_rate_by_sender(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.rejection_rate_by_sender(files, D.file_load_status(files, status))
 
 
+def daily_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per business date, how many deliveries arrived, loaded or were rejected, and rows loaded."""
+    files, _, status = _status(spark, tables_dir)
+    return D.daily_load_summary(files, D.file_load_status(files, status))
+
+
+def rejection_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rejection reason, the deliveries, senders and data lines it holds back."""
+    files, _, status = _status(spark, tables_dir)
+    return D.rejection_reasons(files, status)
+
+
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data lines that break a parsing rule, written to the quarantine table."""
     store = default_store(spark)

@@ -104,3 +104,24 @@ def test_rejection_rate_by_sender(tables):
     assert {k: v[:2] for k, v in got.items()} == want
     for k, (n, bad, share) in got.items():
         assert math.isclose(share, bad / n)
+
+
+def test_daily_load_summary_and_rejection_reasons(tables):
+    _, lines, files, parsed = tables
+    _, status = X.ingest_lines(lines, file_bound=files.count())
+    summary = {r.business_date: (r.deliveries, r.loaded, r.rejected, r.rows_loaded)
+               for r in D.daily_load_summary(files, D.file_load_status(files, status)).collect()}
+    want, reasons = {}, {}
+    for f in files.collect():
+        reason = ref.file_reason(*parsed[f.file_id]) if f.file_id in parsed else "missing column COD"
+        rows = len(parsed[f.file_id][1]) if reason is None else 0
+        d, ok, bad, n = want.get(f.business_date, (0, 0, 0, 0))
+        want[f.business_date] = (d + 1, ok + (reason is None), bad + (reason is not None), n + rows)
+        if reason is not None:
+            c, senders, held = reasons.get(reason, (0, set(), 0))
+            lines_held = len(parsed[f.file_id][1]) if f.file_id in parsed else 0
+            reasons[reason] = (c + 1, senders | {f.sender}, held + lines_held)
+    assert summary == want
+    got = {r.reason: (r.deliveries, r.senders, r.lines_held_back)
+           for r in D.rejection_reasons(files, status).collect()}
+    assert got == {k: (c, len(s), h) for k, (c, s, h) in reasons.items()}
