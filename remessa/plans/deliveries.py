@@ -111,7 +111,7 @@ def append_new_files(lines: DataFrame, files: DataFrame, store: TableStore,
         ledger = store.read(LOADED_FILES_TABLE).select("file_id")
     else:
         seed = files.where(F.col("received_at") < F.lit(loaded_before).cast("timestamp_ntz")) \
-            if loaded_before else files.limit(0)
+            if loaded_before else files.where(F.lit(False))
         ledger = seed.select("file_id", F.lit(None).cast("string").alias("reason"))
         store.append(ledger, LOADED_FILES_TABLE)
         ledger = ledger.select("file_id")

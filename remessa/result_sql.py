@@ -13,7 +13,7 @@ from remessa.plans import reports as R
 from remessa.plans import streams as ST
 
 
-def oracle_queries() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
     return {
         "period_daily_totals": J.PERIOD_DAILY_TOTALS_SQL,
         "enrich_customer_names": J.ENRICH_CUSTOMER_NAMES_SQL,

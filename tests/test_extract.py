@@ -11,7 +11,7 @@ from remessa import schema as S
 from remessa.operators import deliveries as D
 from remessa.sources import extract as X
 from remessa.sources.tables import extract_files, extract_lines
-from tests import extract_reference as ref
+from tests import extract_rules as ref
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

@@ -19,7 +19,7 @@ from remessa.plans import deliveries as PD
 from remessa.sources import extract as X
 from remessa.sources.store import TableStore
 from remessa.sources.tables import customer_ref, extract_files, extract_lines, raw_movements
-from tests import extract_reference as ref
+from tests import extract_rules as ref
 
 
 @pytest.fixture(scope="module")
