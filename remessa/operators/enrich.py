@@ -60,7 +60,9 @@ def left_lookup(df: DataFrame, ref: DataFrame, key: str = "cod",
     small = bounded_broadcast(ref, rows=ref_rows, **limits)
     if small is not ref:
         return df.join(small, key, "left")
-    hot = hot_keys(df, key)
+    # A stream cannot be sampled ahead of time; its micro-batches are small
+    # and take the stream-static join directly.
+    hot = [] if df.isStreaming else hot_keys(df, key)
     if not hot:
         return df.join(ref, key, "left")
     is_hot = F.col(key).isin(hot)
