@@ -112,7 +112,9 @@ def spread(df: DataFrame) -> DataFrame:
 
     CPU-heavy per-row parsing of a table held in few large files would
     otherwise run on a handful of tasks. A table read in many splits, as at
-    cluster scale, is left as it is, so no shuffle is added there.
+    cluster scale, is left as it is, so no shuffle is added there. Call it on
+    a scan (optionally filtered or projected): asking a plan with a join or an
+    exchange for its partition count would run that plan.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

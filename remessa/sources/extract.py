@@ -68,16 +68,19 @@ def header_map(lines: DataFrame) -> DataFrame:
     return out.withColumn("missing", missing)
 
 
-def bind_fields(lines: DataFrame, file_bound: int | None = None) -> DataFrame:
+def bind_fields(lines: DataFrame, file_bound: int | None = None, spread_input: bool = True) -> DataFrame:
     """Data lines with their fields bound to the eleven declared columns as text.
 
     Output: file_id, line_no, line (as delivered), field_count, header_width,
     missing (declared names absent from the header) and one string column per
     raw column, NULL tokens already NULL. ``file_bound`` is a known upper bound
     on the number of files, used to decide the broadcast of the header map.
+    ``spread_input`` spreads a scan held in few splits; pass False when
+    ``lines`` is already spread or is not a plain scan.
     """
     heads = bounded_broadcast(header_map(lines).drop("names"), rows=file_bound)
-    body = data_lines(parse_input(lines)).withColumn("fields", P.split_fields(F.col("text")))
+    source = parse_input(lines) if spread_input else lines
+    body = data_lines(source).withColumn("fields", P.split_fields(F.col("text")))
     joined = body.join(heads, "file_id", "left")
     all_missing = F.array(*[F.lit(h) for h in S.EXTRACT_HEADER])
     bound = [
@@ -145,8 +148,8 @@ def type_fields(bound: DataFrame) -> DataFrame:
                     F.coalesce(F.col("fatal"), date_problem).alias("problem")))
 
 
-def typed_lines(lines: DataFrame, file_bound: int | None = None) -> DataFrame:
-    return type_fields(bind_fields(lines, file_bound))
+def typed_lines(lines: DataFrame, file_bound: int | None = None, spread_input: bool = True) -> DataFrame:
+    return type_fields(bind_fields(lines, file_bound, spread_input))
 
 
 def file_status(typed: DataFrame) -> DataFrame:
@@ -197,7 +200,9 @@ def accepted_rows(lines: DataFrame, status: DataFrame, file_bound: int | None =
     not parsed a second time to decide which files to keep.
     """
     accepted = bounded_broadcast(status.where(~F.col("rejected")).select("file_id"), rows=file_bound)
-    typed = typed_lines(lines.join(accepted, "file_id", "left_semi"), file_bound)
+    # Spread the plain scan first: deciding it after the join would run the join.
+    kept = parse_input(lines).join(accepted, "file_id", "left_semi")
+    typed = typed_lines(kept, file_bound, spread_input=False)
     return typed.select("file_id", "line_no", *S.RAW_COLUMNS)
 
 
