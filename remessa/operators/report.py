@@ -48,15 +48,17 @@ def daily_sums(df: DataFrame, keys: tuple[str, ...] = ("cod", S.DATE_COLUMN)) ->
     return df.where(cond).groupBy(*keys).agg(*[zero_if_null_sum(c) for c in S.AMOUNT_COLUMNS])
 
 
-def daily_totals(raw: DataFrame, where: Column | None = None) -> DataFrame:
+def daily_totals(raw: DataFrame, where: Column | str | None = None) -> DataFrame:
     """Deduplicated daily totals per customer and date, optionally restricted by ``where``.
 
-    ``where`` may only use report columns; it is applied before the dedupe,
-    which is equivalent because the dedupe keys include them.
+    ``where`` is a column condition or a Spark SQL expression such as
+    ``"cod = 1 AND dat_ult_at BETWEEN '2023-02-01' AND '2023-02-28'"``. It may
+    only use report columns; it is applied before the dedupe, which is
+    equivalent because the dedupe keys include them, and so reaches the scan.
     """
     view = report_view(raw).where(F.col("cod").isNotNull() & F.col(S.DATE_COLUMN).isNotNull())
     if where is not None:
-        view = view.where(where)
+        view = view.where(F.expr(where) if isinstance(where, str) else where)
     return daily_sums(dedupe(view))
 
 

@@ -136,3 +136,33 @@ def publish_table(df: DataFrame, db: Database, table: str,
         swap.append(f"ALTER TABLE {db.name(table)} RENAME TO {db.name(previous)}")
     swap.append(f"ALTER TABLE {db.name(staging)} RENAME TO {db.name(table)}")
     _execute(spark, db, swap)
+
+
+def publish_tables_per_value(df: DataFrame, db: Database, key: str = "cod_ra",
+                             prefix: str = S.SPLIT_TABLE_PREFIX, drop: tuple[str, ...] = ("cod",),
+                             column_types: dict[str, str] = RAW_COLUMN_TYPES,
+                             max_parallel: int = 4) -> list[tuple[str, int]]:
+    """One database table per non-NULL ``key`` value, written concurrently from one cached read.
+
+    The value list (one row per value) is checked for valid, distinct table
+    names before anything is written. Each table is replaced through its own
+    staging table; tables of values absent today are left untouched. Returns
+    (table name, rows) per written table.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from remessa.operators.split import check_names, output_name
+
+    counts = (df.where(F.col(key).isNotNull()).groupBy(key).count()
+              .select(key, output_name(F.col(key), prefix).alias("table_name"), "count").collect())
+    check_names([r.table_name for r in counts], for_tables=True)
+    types = {c: t for c, t in column_types.items() if c not in drop}
+    source = df.drop(*drop).persist()
+    try:
+        def write(row):
+            publish_table(source.where(F.col(key) == row[key]), db, row.table_name, types)
+            return row.table_name, row["count"]
+        with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+            return list(pool.map(write, counts))
+    finally:
+        source.unpersist()

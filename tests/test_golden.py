@@ -208,3 +208,10 @@ def test_failed_ingest_stops_the_refresh(spark, store):
     with pytest.raises(Exception):
         J.daily_refresh(bad_lines, files_df(spark, [1]), spark.createDataFrame([], S.LOOKUP_SCHEMA), store)
     assert not store.exists(S.RAW_TABLE) and not store.exists(S.REPORT_TABLE)
+
+
+def test_report_filter_as_text_expression(spark, golden):
+    from remessa.operators.report import daily_totals, period_report
+    text = "cod = 1 AND dat_ult_at BETWEEN '2023-02-01' AND '2023-02-28'"
+    got = sorted(tuple(r) for r in daily_totals(golden[0], text).collect())
+    assert got == sorted(tuple(r) for r in period_report(golden[0]).collect())
