@@ -55,8 +55,12 @@ def is_integer_text(text: Column) -> Column:
 
 
 def to_integer(text: Column) -> Column:
-    """Whole-number text to BIGINT, exact beyond 2^53; NULL when not a whole number."""
-    digits = F.regexp_extract(text, r"^([+-]?[0-9]+)", 1)
+    """Whole-number text to BIGINT, exact beyond 2^53; NULL when not a whole number.
+
+    Once the pattern has matched, the digits are the text before the first
+    point, so no second pattern is run.
+    """
+    digits = F.substring_index(text, ".", 1)
     return F.when(is_integer_text(text), digits.try_cast("bigint"))
 
 

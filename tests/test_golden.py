@@ -215,3 +215,10 @@ def test_report_filter_as_text_expression(spark, golden):
     text = "cod = 1 AND dat_ult_at BETWEEN '2023-02-01' AND '2023-02-28'"
     got = sorted(tuple(r) for r in daily_totals(golden[0], text).collect())
     assert got == sorted(tuple(r) for r in period_report(golden[0]).collect())
+
+
+def test_integer_spellings(spark):
+    body = ["+7|010|-3.00|aaaa|2023-02-01|7.|0|1|1|1|1|"]
+    rows, status = X.ingest_lines(lines_df(spark, {1: [HEADER] + body}), 1)
+    r = rows.collect()[0]
+    assert (r.cod, r.cod_ra, r.cod_mo, r.qtd_doc_seg_n) == (7, 10, -3, 7)
