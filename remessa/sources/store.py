@@ -3,7 +3,7 @@
 Each table lives in ``<root>/<name>``. A write goes to ``<root>/_staging/<name>``
 first; only a complete write is moved into place, so readers see the previous
 version or the new one, never a partial one. The replaced version is kept under
-``<root>/_replaced/<name>/<run id>`` for rollback. A write whose input includes
+``<root>/_replaced/<name>/<run id>-<version>`` for rollback. A write whose input includes
 the target table is refused, because replacing a table while reading it would
 empty it.
 """
@@ -57,7 +57,8 @@ class TableStore:
         fs, final = self._fs(self.path(name))
         _, stage = self._fs(staging)
         if fs.exists(final):
-            _, kept = self._fs(f"{self.root}/_replaced/{name}/{self.run_id}")
+            version = f"{self.run_id}-{uuid.uuid4().hex[:8]}"
+            _, kept = self._fs(f"{self.root}/_replaced/{name}/{version}")
             fs.mkdirs(kept.getParent())
             if not fs.rename(final, kept):
                 raise RuntimeError(f"could not move the previous version of {name} aside")

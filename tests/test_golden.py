@@ -154,7 +154,8 @@ def test_publish_refuses_own_source_and_reruns_replace(spark, store, golden):
     again = store.read(S.RAW_TABLE)
     with pytest.raises(ValueError):
         store.publish(again.where(F.col("cod") == 1), S.RAW_TABLE)
-    store.publish(raw, S.RAW_TABLE)
+    for _ in range(3):
+        store.publish(raw, S.RAW_TABLE)
     assert store.read(S.RAW_TABLE).count() == 12
     assert not store.exists("_staging/" + S.RAW_TABLE)
 
