@@ -46,33 +46,40 @@ def header_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.header_schema_drift(extract_files(spark, tables_dir), extract_lines(spark, tables_dir))
 
 
-def _status(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _status(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The manifest and the per-file ingest status, checkpointed once.
+
+    The status is one small row per file but costs a parse of every line; it is
+    written to the shared checkpoint folder so jobs that use it more than once
+    parse the lines only once.
+    """
     files = extract_files(spark, tables_dir)
-    rows, status = X.ingest_lines(extract_lines(spark, tables_dir), file_bound=files.count())
-    return files, rows, status
+    shared_dir(spark)
+    status = X.ingest_status(extract_lines(spark, tables_dir), files.count()).checkpoint(eager=True)
+    return files, status
 
 
 def file_load_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each delivery with whether the ingest accepts it and the rows it loads."""
-    files, _, status = _status(spark, tables_dir)
+    files, status = _status(spark, tables_dir)
     return D.file_load_status(files, status)
 
 
 def rejection_rate_by_sender(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each sender's deliveries that the ingest rejects."""
-    files, _, status = _status(spark, tables_dir)
+    files, status = _status(spark, tables_dir)
     return D.rejection_rate_by_sender(files, D.file_load_status(files, status))
 
 
 def daily_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per business date, how many deliveries arrived, loaded or were rejected, and rows loaded."""
-    files, _, status = _status(spark, tables_dir)
+    files, status = _status(spark, tables_dir)
     return D.daily_load_summary(files, D.file_load_status(files, status))
 
 
 def rejection_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per rejection reason, the deliveries, senders and data lines it holds back."""
-    files, _, status = _status(spark, tables_dir)
+    files, status = _status(spark, tables_dir)
     return D.rejection_reasons(files, status)
 
 
@@ -85,7 +92,8 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw rows of each file's current accepted delivery, published as one table."""
-    files, rows, status = _status(spark, tables_dir)
+    files, status = _status(spark, tables_dir)
+    rows = X.accepted_rows(extract_lines(spark, tables_dir), status, files.count())
     store = default_store(spark)
     store.publish(D.merge_resent(rows, files, status), MERGED_TABLE)
     return store.read(MERGED_TABLE)
