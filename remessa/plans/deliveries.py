@@ -130,9 +130,9 @@ def append_new_files(lines: DataFrame, files: DataFrame, store: TableStore,
     new_files = files.join(bounded_broadcast(ledger, rows=bound), "file_id", "left_anti") \
         .select("file_id").checkpoint(eager=True)
     new_lines = X.lines_of_files(lines, new_files, bound)
-    rows, status = X.ingest_lines(new_lines, file_bound=bound)
-    status = new_files.join(status, "file_id", "left").select("file_id", "reason")
-    store.publish_partitions(rows, INCREMENTAL_TABLE, "file_id")
+    # Status first (small, checkpointed), then the rows of accepted files from it.
+    status = X.status_of_files(new_files, X.ingest_status(new_lines, bound)).checkpoint(eager=True)
+    store.publish_partitions(X.accepted_rows(new_lines, status, bound), INCREMENTAL_TABLE, "file_id")
     store.append(status.select("file_id", "reason"), LOADED_FILES_TABLE)
     table = spark.read.schema(_incremental_schema()).parquet(store.path(INCREMENTAL_TABLE))
     return table.join(bounded_broadcast(new_files, rows=bound), "file_id", "left_semi") \

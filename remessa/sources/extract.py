@@ -193,6 +193,17 @@ def ingest_status(lines: DataFrame, file_bound: int | None = None) -> DataFrame:
             .withColumn("rejected", F.col("reason").isNotNull()))
 
 
+def status_of_files(file_ids: DataFrame, status: DataFrame) -> DataFrame:
+    """``status`` for every listed file; a file without any line has no header
+    and is rejected for its first missing column."""
+    no_lines = F.lit(f"missing column {S.EXTRACT_HEADER[0]}")
+    return (file_ids.select("file_id").join(status, "file_id", "left")
+            .select("file_id",
+                    F.when(F.col("rejected").isNull(), no_lines).otherwise(F.col("reason")).alias("reason"),
+                    F.coalesce("data_lines", F.lit(0)).alias("data_lines"),
+                    F.coalesce("rejected", F.lit(True)).alias("rejected")))
+
+
 def accepted_rows(lines: DataFrame, status: DataFrame, file_bound: int | None = None) -> DataFrame:
     """Typed rows (file_id, line_no, raw columns) of the files ``status`` accepts.
 

@@ -142,12 +142,17 @@ def stream_ingest_files(files: DataFrame, lines: DataFrame, out: str, status_out
         if bound == 0:
             return
         batch_lines = X.lines_of_files(lines, ids, bound)
-        rows, status = X.ingest_lines(batch_lines, file_bound=bound)
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_id").parquet(out))
-        (ids.join(status, "file_id", "left").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        # The batch's status is written first and read back, so the row load
+        # reuses it instead of parsing the lines a second time.
+        status = X.status_of_files(ids, X.ingest_status(batch_lines, bound))
+        (status.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(status_out))
+        written = (batch.sparkSession.read.parquet(status_out)
+                   .where(F.col("batch_id") == batch_id).drop("batch_id"))
+        (X.accepted_rows(batch_lines, written, bound)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("file_id").parquet(out))
 
     run_to_end(files.writeStream.foreachBatch(write), checkpoint)
 
