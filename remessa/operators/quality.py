@@ -84,19 +84,26 @@ def null_profile(df: DataFrame) -> DataFrame:
 def column_profile(df: DataFrame, columns: list[str] = S.NUMERIC_COLUMNS) -> DataFrame:
     """Per numeric column: min and max as double, exact distinct count and NULL count.
 
-    Distinct values are counted in the column's own type, so codes above 2^53
-    stay distinct.
+    Each column is grouped on its own values (reading only that column, counts
+    combined map-side), then reduced to one row; the rows are unioned. This
+    avoids expanding every row once per column, as several distinct counts in
+    one aggregate would. Distinct values are counted in the column's own type,
+    so codes above 2^53 stay distinct.
     """
-    aggs = []
+    rows = []
     for c in columns:
-        aggs += [F.min(c).cast("double").alias(f"{c}__min"), F.max(c).cast("double").alias(f"{c}__max"),
-                 F.count_distinct(c).alias(f"{c}__nd"), F.count_if(F.col(c).isNull()).alias(f"{c}__nn")]
-    agg = df.agg(*aggs)
-    return agg.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__min").alias("min_value"),
-                 F.col(f"{c}__max").alias("max_value"), F.col(f"{c}__nd").alias("distinct_values"),
-                 F.col(f"{c}__nn").alias("null_count"))
-        for c in columns])))
+        values = df.groupBy(c).agg(F.count(F.lit(1)).alias("n"))
+        rows.append(values.agg(
+            F.lit(c).alias("column_name"),
+            F.min(c).cast("double").alias("min_value"),
+            F.max(c).cast("double").alias("max_value"),
+            F.count(c).alias("distinct_values"),
+            F.coalesce(F.sum(F.when(F.col(c).isNull(), F.col("n"))), F.lit(0)).cast("bigint")
+            .alias("null_count")))
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    return out
 
 
 def exact_duplicates(df: DataFrame) -> DataFrame:
