@@ -207,3 +207,27 @@ def rejection_reasons(files: DataFrame, status: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("deliveries"),
                  F.count_distinct("sender").alias("senders"),
                  F.coalesce(F.sum("data_lines"), F.lit(0)).cast("bigint").alias("lines_held_back")))
+
+
+def sender_quality_trend(files: DataFrame, lines: DataFrame, late_hours: float = 48.0) -> DataFrame:
+    """Per sender and week of arrival: deliveries, rejected and late ones, quarantined lines.
+
+    Week is the Monday of the week of received_at. Lines are judged once:
+    each line's problem flag is counted per file map-side, and the file
+    status comes from the same parse, so the lines are read and parsed once.
+    """
+    bound = files.count()
+    typed = X.typed_lines(lines, bound)
+    per_file = typed.groupBy("file_id").agg(
+        F.count_if(F.col("problem").isNotNull() & (F.size("missing") == 0)).alias("quarantined"),
+        F.max(F.size("missing") > 0).alias("missing_column"),
+        F.max(F.col("fatal").isNotNull()).alias("fatal"))
+    per_file = bounded_broadcast(per_file, rows=bound)
+    week = F.date_trunc("week", F.col("received_at")).cast("date")
+    rejected = F.coalesce(F.col("missing_column") | F.col("fatal"), F.lit(True))
+    return (files.join(per_file, "file_id", "left")
+            .groupBy("sender", week.alias("week"))
+            .agg(F.count(F.lit(1)).alias("deliveries"),
+                 F.count_if(rejected).alias("rejected"),
+                 F.count_if(lag_hours() > late_hours).alias("late"),
+                 F.coalesce(F.sum("quarantined"), F.lit(0)).cast("bigint").alias("quarantined_lines")))

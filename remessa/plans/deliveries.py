@@ -83,6 +83,11 @@ def rejection_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.rejection_reasons(files, status)
 
 
+def sender_quality_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sender and week: deliveries, rejected and late ones, and quarantined lines."""
+    return D.sender_quality_trend(extract_files(spark, tables_dir), extract_lines(spark, tables_dir))
+
+
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data lines that break a parsing rule, written to the quarantine table."""
     store = default_store(spark)

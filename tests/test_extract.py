@@ -125,3 +125,20 @@ def test_daily_load_summary_and_rejection_reasons(tables):
     got = {r.reason: (r.deliveries, r.senders, r.lines_held_back)
            for r in D.rejection_reasons(files, status).collect()}
     assert got == {k: (c, len(s), h) for k, (c, s, h) in reasons.items()}
+
+
+def test_sender_quality_trend(tables):
+    import datetime as dt
+    _, lines, files, parsed = tables
+    want = {}
+    for f in files.collect():
+        week = (f.received_at - dt.timedelta(days=f.received_at.weekday())).date()
+        missing, rows = parsed.get(f.file_id, (list(S.EXTRACT_HEADER), []))
+        rejected = f.file_id not in parsed or ref.file_reason(missing, rows) is not None
+        late = (f.received_at - dt.datetime.combine(f.business_date, dt.time())) > dt.timedelta(hours=48)
+        quarantined = 0 if missing else sum(1 for r in rows if r[5])
+        d, rj, lt, q = want.get((f.sender, week), (0, 0, 0, 0))
+        want[(f.sender, week)] = (d + 1, rj + rejected, lt + late, q + quarantined)
+    got = {(r.sender, r.week): (r.deliveries, r.rejected, r.late, r.quarantined_lines)
+           for r in D.sender_quality_trend(files, lines).collect()}
+    assert got == want
