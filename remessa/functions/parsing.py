@@ -11,17 +11,20 @@ from pyspark.sql import functions as F
 
 from remessa import schema as S
 
+# Patterns end with \z, the very end of the text: $ would also match before a
+# final line terminator, letting a field such as "7\r" pass as a whole number.
+
 # One field of a pipe-separated line, preceded by its separator: either a field
 # wrapped in double quotes (doubled quotes inside) that ends at a separator or
 # the end of the line, or any run of characters other than the separator.
-_FIELD = r'\|("(?:[^"]++|"")*+"(?=\||$)|[^|]*)'
-_QUOTED = r'^"(?:[^"]++|"")*+"$'
+_FIELD = r'\|("(?:[^"]++|"")*+"(?=\||\z)|[^|]*)'
+_QUOTED = r'^"(?:[^"]++|"")*+"\z'
 # Integers: optional sign, digits, optional zero fraction such as 7.0.
-_INTEGER = r"^[+-]?[0-9]+(\.0*)?$"
+_INTEGER = r"^[+-]?[0-9]+(\.0*)?\z"
 # Amounts: decimal numbers with an optional exponent.
-_AMOUNT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_AMOUNT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Dates: year-month-day, padded or not.
-_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def strip_carriage_return(line: Column) -> Column:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from remessa import schema as S
+from remessa.functions import parsing as P
 from remessa.plans import jobs as J
 from remessa.sources import extract as X
 from remessa.sources.store import TableStore
@@ -223,3 +224,13 @@ def test_integer_spellings(spark):
     rows, status = X.ingest_lines(lines_df(spark, {1: [HEADER] + body}), 1)
     r = rows.collect()[0]
     assert (r.cod, r.cod_ra, r.cod_mo, r.qtd_doc_seg_n) == (7, 10, -3, 7)
+
+
+
+def test_carriage_return_inside_a_field_is_not_a_number(spark):
+    body = ["7\r|10|1|aaaa|2023-02-01|1|0|1|1|1|1|"]
+    _, status = X.ingest_lines(lines_df(spark, {1: [HEADER] + body}), 1)
+    assert status.collect()[0].reason == "cod is not a whole number"
+    fields = spark.createDataFrame([('""\r|x|',)], "line string") \
+        .select(P.split_fields(F.col("line")).alias("f")).collect()[0].f
+    assert list(fields) == ['""\r', "x", ""]
