@@ -36,9 +36,24 @@ def table_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
-def run_to_end(writer, checkpoint: str) -> None:
-    """Process everything available now, then stop; progress stays in ``checkpoint``."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_to_end(writer, checkpoint: str, state_partitions: int | None = None) -> None:
+    """Process everything available now, then stop; progress stays in ``checkpoint``.
+
+    ``state_partitions`` sets the number of state partitions of a stateful
+    stream when it first starts (Spark keeps that number in the checkpoint);
+    small keyed state such as one row per day needs few.
+    """
+    conf = None
+    if state_partitions is not None:
+        from pyspark.sql import SparkSession
+        conf = SparkSession.active().conf
+        previous = conf.get("spark.sql.shuffle.partitions")
+        conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        if conf is not None:
+            conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -123,7 +138,8 @@ def stream_arrival_windows(files: DataFrame, out: str, checkpoint: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out)
 
-    run_to_end(counts.writeStream.foreachBatch(write).outputMode("complete"), checkpoint)
+    run_to_end(counts.writeStream.foreachBatch(write).outputMode("complete"), checkpoint,
+               state_partitions=8)
 
 
 def stream_ingest_files(files: DataFrame, lines: DataFrame, out: str, status_out: str,
