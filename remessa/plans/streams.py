@@ -62,7 +62,7 @@ def stream_arrival_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "arrivals")
     ST.stream_arrival_windows(ST.table_stream(spark, table_path(tables_dir, "extract_files"),
                                               S.FILES_SCHEMA), out, ckpt)
-    return spark.read.parquet(out)
+    return ST.read_arrival_windows(spark, out)
 
 
 def stream_ingest_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -123,9 +123,11 @@ def stream_arrival_windows(files: DataFrame, out: str, checkpoint: str,
                            late_hours: float = 48.0) -> None:
     """Deliveries, late deliveries and declared rows per day of receipt, late files included.
 
-    No watermark: a delivery for an old day updates that day's window. The
-    output folder is rewritten with the complete windowed result each batch;
-    it holds one row per calendar day, so its size is bounded by the calendar.
+    No watermark: a delivery for an old day updates that day's window. Each
+    batch writes the complete windowed result (one row per calendar day, so
+    bounded by the calendar) into its own ``batch_id`` partition, moved into
+    place at commit; ``read_arrival_windows`` reads the newest one, so readers
+    never see a half-written result.
     """
     lag = F.expr("timestampdiff(MICROSECOND, CAST(business_date AS TIMESTAMP_NTZ), received_at)") \
         / F.lit(3_600_000_000.0)
@@ -135,13 +137,17 @@ def stream_arrival_windows(files: DataFrame, out: str, checkpoint: str,
                    F.coalesce(F.sum("declared_rows"), F.lit(0).cast("bigint")).alias("declared_rows"))
               .select(F.col("w.start").alias("window_start"), "files", "late_files", "declared_rows"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
-
-    run_to_end(counts.writeStream.foreachBatch(write).outputMode("complete"), checkpoint,
+    run_to_end(counts.writeStream.foreachBatch(_batch_writer(out)).outputMode("complete"), checkpoint,
                state_partitions=8)
 
 
+def read_arrival_windows(spark: SparkSession, out: str) -> DataFrame:
+    """The newest complete result of ``stream_arrival_windows``."""
+    table = spark.read.parquet(out)
+    newest = table.agg(F.max("batch_id")).scalar()
+    return table.where(F.col("batch_id") == newest).drop("batch_id")
+
+
 def stream_ingest_files(files: DataFrame, lines: DataFrame, out: str, status_out: str,
                         checkpoint: str) -> None:
     """Ingest the lines of each delivery as its manifest row arrives.

@@ -90,3 +90,17 @@ def test_stream_ingest_matches_batch_ingest(spark, sf001):
     assert got == want
     got_status = {r.file_id: r.reason for r in spark.read.parquet(f"{work}/st").collect()}
     assert got_status == {r.file_id: r.reason for r in status.collect()}
+
+
+def test_arrival_windows_across_batches_keep_late_files(spark, sf001):
+    from tests.compare import duck_result, same_rows, spark_result
+    from remessa.plans.streams import STREAM_ARRIVAL_WINDOWS_SQL
+    files = extract_files(spark, sf001)
+    src, work = tempfile.mkdtemp(prefix="remessa-src-"), tempfile.mkdtemp(prefix="remessa-work-")
+    parts = parquet_parts(files, 3)
+    deliver(parts[:1], src, "a")
+    ST.stream_arrival_windows(ST.table_stream(spark, src, S.FILES_SCHEMA), f"{work}/o", f"{work}/c")
+    deliver(parts[1:], src, "b")
+    ST.stream_arrival_windows(ST.table_stream(spark, src, S.FILES_SCHEMA), f"{work}/o", f"{work}/c")
+    got = spark_result(ST.read_arrival_windows(spark, f"{work}/o"))
+    assert same_rows(got, duck_result(sf001, STREAM_ARRIVAL_WINDOWS_SQL)) is None
