@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 FIT_ROWS = 20_000
 CENTROIDS = 32
 # Share of all vectors whose cells a query visits. Vectors without cluster structure,
-# with neighbours spread over many cells, need about half for a recall above 0.9.
-SHARE = 0.5
+# with neighbours spread over many cells, need about two thirds for a recall above 0.9
+# even when they are few; for clustered vectors a small share is enough.
+SHARE = 0.65
 # Vectors and queries that one task compares at once.
 BLOCK = 8192
 
