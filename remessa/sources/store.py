@@ -1,11 +1,14 @@
-"""Published tables in a shared folder: staged, then swapped in when complete.
-
-Each table lives in ``<root>/<name>``. A write goes to ``<root>/_staging/<name>``
-first; only a complete write is moved into place, so readers see the previous
-version or the new one, never a partial one. The replaced version is kept under
-``<root>/_replaced/<name>/<run id>-<version>`` for rollback. A write whose input includes
-the target table is refused, because replacing a table while reading it would
-empty it.
+"""Published tables in a shared folder: each version in a folder of its own behind a pointer.
+
+A table published as a whole keeps every version in ``<root>/<name>/version=<id>``.
+The small file ``<root>/<name>/_current`` names the one in use and is replaced in one
+atomic rename once a version is completely written. Readers see the previous version
+or the new one, and those that have a version open keep its files. A run that stops
+leaves the table as it was. Versions no longer in use stay until the storage owner
+removes them, for example with a lifecycle rule on the folder's age.
+
+Tables that grow or change by partition are written in place, with Spark moving each
+finished partition into position. A write that reads its own target is refused.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+POINTER = "_current"
+
 
 class TableStore:
     """Parquet tables below one root folder, replaced atomically."""
@@ -22,10 +27,6 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.run_id = uuid.uuid4().hex[:12]
-
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
 
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -33,38 +34,54 @@ class TableStore:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(conf), p
 
+    def path(self, name: str) -> str:
+        """The folder that holds the table's data now."""
+        folder = f"{self.root}/{name}"
+        fs, pointer = self._fs(f"{folder}/{POINTER}")
+        if not fs.exists(pointer):
+            return folder
+        stream = fs.open(pointer)
+        try:
+            return f"{folder}/{bytes(stream.readAllBytes()).decode()}"
+        finally:
+            stream.close()
+
     def exists(self, name: str) -> bool:
         fs, p = self._fs(self.path(name))
         return bool(fs.exists(p))
 
     def check_not_source(self, df: DataFrame, name: str) -> None:
         """Refuse to write a table that the DataFrame reads from."""
-        target = self.path(name).replace("file:", "")
-        target = os.path.normpath(target)
+        target = os.path.normpath(f"{self.root}/{name}".replace("file:", ""))
         for f in df.inputFiles():
             src = os.path.normpath(f.replace("file://", "").replace("file:", ""))
-            if src == target or src.startswith(target + os.sep):
+            if src.startswith(target + os.sep):
                 raise ValueError(f"table {name} is also a source of the data written to it")
 
+    def write_version(self, df: DataFrame, name: str, partition_by: str | None = None) -> str:
+        """Write a complete version of a table without putting it to use; returns its name."""
+        version = f"version={uuid.uuid4().hex}"
+        writer = df.write.partitionBy(partition_by) if partition_by else df.write
+        writer.parquet(f"{self.root}/{name}/{version}")
+        return version
+
+    def switch(self, name: str, version: str) -> None:
+        """Put a written version to use in one atomic step."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        fs, draft = self._fs(f"{self.root}/{name}/_next-{uuid.uuid4().hex}")
+        stream = fs.create(draft)
+        stream.write(version.encode())
+        stream.close()
+        overwrite = self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+        overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+        _, pointer = self._fs(f"{self.root}/{name}/{POINTER}")
+        jvm.org.apache.hadoop.fs.FileContext.getFileContext(draft.toUri(), conf).rename(draft, pointer, overwrite)
+
     def publish(self, df: DataFrame, name: str, partition_by: str | None = None) -> str:
-        """Write ``df`` as table ``name`` and swap it in only once the write is complete."""
+        """Write ``df`` as the new version of a table and put it to use; returns its folder."""
         self.check_not_source(df, name)
-        staging = f"{self.root}/_staging/{name}"
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(staging)
-        fs, final = self._fs(self.path(name))
-        _, stage = self._fs(staging)
-        if fs.exists(final):
-            version = f"{self.run_id}-{uuid.uuid4().hex[:8]}"
-            _, kept = self._fs(f"{self.root}/_replaced/{name}/{version}")
-            fs.mkdirs(kept.getParent())
-            if not fs.rename(final, kept):
-                raise RuntimeError(f"could not move the previous version of {name} aside")
-        fs.mkdirs(final.getParent())
-        if not fs.rename(stage, final):
-            raise RuntimeError(f"could not publish {name}")
+        self.switch(name, self.write_version(df, name, partition_by))
         return self.path(name)
 
     def publish_partitions(self, df: DataFrame, name: str, partition_by: str) -> str:
