@@ -1,8 +1,7 @@
-"""Relational databases over JDBC: parallel key-range reads and staged table replacement.
+"""Relational databases over JDBC: parallel reads and staged table replacement.
 
-Reads split the key range into ``num_partitions`` ranges that Spark reads
-concurrently; Spark's first range also takes the rows whose key is NULL, so no
-row is lost. Writes load a staging table created with the declared column
+Reads deal the rows of a table or SELECT into parts by the remainder of a key, and
+Spark reads the parts concurrently. Writes load a staging table created with the declared column
 types, then swap it in with two statements, so readers see the old table or
 the new one. Statements other than the bulk load (create, check, rename, drop)
 run on one connection in the Spark driver and move no rows.
@@ -50,28 +49,28 @@ def create_table_sql(db: Database, table: str, column_types: dict[str, str]) ->
     return f"CREATE TABLE {db.name(table)} ({cols})"
 
 
-def range_bounds(spark: SparkSession, db: Database, table: str, key: str) -> tuple[int | None, int | None]:
-    """Smallest and largest key of a table, from one aggregate query run by the database."""
-    q = f"(SELECT MIN({db.name(key)}) AS lo, MAX({db.name(key)}) AS hi FROM {db.name(table)}) b"
-    row = spark.read.jdbc(db.url, q, properties=db.properties).collect()[0]
-    return (None if row[0] is None else int(row[0]), None if row[1] is None else int(row[1]))
+def key_predicates(db: Database, key: str, parts: int) -> list[str]:
+    """One condition per part, dealing every row to exactly one by the remainder of its key.
 
+    Remainders spread keys evenly however they are distributed; one key's rows stay
+    together. Rows without a key are in the first part.
+    """
+    name = db.name(key)
+    rest = [f"MOD(ABS({name}), {parts}) = {i}" for i in range(parts)]
+    return [f"({rest[0]} OR {name} IS NULL)", *rest[1:]]
 
-def read_table(spark: SparkSession, db: Database, table: str, key: str = "cod",
-               schema: T.StructType = S.RAW_SCHEMA, num_partitions: int = 64) -> DataFrame:
-    """Every row of ``table`` under the declared schema, read in ranges of ``key``.
 
-    Rows with a NULL key are read by the first range. An empty table (no bounds)
-    is read in one query.
-    """
-    lo, hi = range_bounds(spark, db, table, key)
+def source_of(db: Database, source: str) -> str:
+    """What to read from: a table's quoted name, or a SELECT as a derived table."""
+    text = source.strip().rstrip(";")
+    return f"({text}) source_rows" if text[:7].upper().split() in (["SELECT"], ["WITH"]) and " " in text else db.name(source)
+
+
+def read_table(spark: SparkSession, db: Database, source: str, key: str = "cod",
+               schema: T.StructType = S.RAW_SCHEMA, num_partitions: int = 64) -> DataFrame:
+    """Every row of a table or SELECT under the declared schema, read in parallel parts by ``key``."""
     props = dict(db.properties, customSchema=spark_type_ddl(schema), preferTimestampNTZ="true")
-    if lo is None:
-        df = spark.read.jdbc(db.url, db.name(table), properties=props)
-    else:
-        parts = max(1, min(num_partitions, hi - lo + 1))
-        df = spark.read.jdbc(db.url, db.name(table), column=db.name(key), lowerBound=lo,
-                             upperBound=hi + 1, numPartitions=parts, properties=props)
+    df = spark.read.jdbc(db.url, source_of(db, source), predicates=key_predicates(db, key, num_partitions), properties=props)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 

@@ -37,3 +37,18 @@ def test_length_check_fails_before_writing(spark):
     with pytest.raises(ValueError):
         J.check_lengths(df, {"cod_00aaaj": 6})
     J.check_lengths(df.where("cod = 2"), {"cod_00aaaj": 6})
+
+
+def test_every_key_falls_into_one_part(spark):
+    keys = [None, 0, 1, -1, -7, 63, 64, 99_999_999, 9_007_199_254_740_993, 2 ** 63 - 1]
+    rows = spark.createDataFrame([(k,) for k in keys], "cod bigint")
+    parts = J.key_predicates(J.Database("jdbc:example://h/db", quote="`"), "cod", 64)
+    counts = [rows.where(p).count() for p in parts[:2] + parts[7:8]]
+    assert rows.selectExpr(" + ".join(f"coalesce(int({p}), 0)" for p in parts) + " AS n").distinct().collect() == [(1,)]
+    assert counts[0] >= 3
+
+
+def test_a_select_is_read_as_a_derived_table():
+    db = J.Database("jdbc:example://h/db")
+    assert J.source_of(db, "select cod from t;") == "(select cod from t) source_rows"
+    assert J.source_of(db, "tb_raw_data") == '"tb_raw_data"' and J.source_of(db, "selected") == '"selected"'
