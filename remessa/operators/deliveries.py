@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from remessa import schema as S
 from remessa.functions import parsing as P
-from remessa.session import bounded_broadcast
+from remessa.session import bounded_broadcast, shared_dir
 from remessa.sources import extract as X
 
 
@@ -212,20 +212,23 @@ def rejection_reasons(files: DataFrame, status: DataFrame) -> DataFrame:
 def sender_quality_trend(files: DataFrame, lines: DataFrame, late_hours: float = 48.0) -> DataFrame:
     """Per sender and week of arrival: deliveries, rejected and late ones, quarantined lines.
 
-    Week is the Monday of the week of received_at. Lines are judged once:
-    each line's problem flag is counted per file map-side, and the file
-    status comes from the same parse, so the lines are read and parsed once.
+    Week is the Monday of the week of received_at. Headers are read and written
+    first; lines are then parsed once, and each line's problem flag is counted per
+    file map-side. As in the ingest, a file with a complete header and no data lines
+    is accepted, and one without a header is rejected.
     """
     bound = files.count()
-    typed = X.typed_lines(lines, bound)
+    shared_dir(lines.sparkSession)
+    heads = X.header_map(lines).checkpoint()
+    typed = X.typed_lines(lines, bound, heads=heads)
     per_file = typed.groupBy("file_id").agg(
         F.count_if(F.col("problem").isNotNull() & (F.size("missing") == 0)).alias("quarantined"),
-        F.max(F.size("missing") > 0).alias("missing_column"),
         F.max(F.col("fatal").isNotNull()).alias("fatal"))
     per_file = bounded_broadcast(per_file, rows=bound)
     week = F.date_trunc("week", F.col("received_at")).cast("date")
-    rejected = F.coalesce(F.col("missing_column") | F.col("fatal"), F.lit(True))
-    return (files.join(per_file, "file_id", "left")
+    complete = bounded_broadcast(heads.select("file_id", (F.size("missing") == 0).alias("complete")), rows=bound)
+    rejected = ~F.coalesce("complete", F.lit(False)) | F.coalesce("fatal", F.lit(False))
+    return (files.join(per_file, "file_id", "left").join(complete, "file_id", "left")
             .groupBy("sender", week.alias("week"))
             .agg(F.count(F.lit(1)).alias("deliveries"),
                  F.count_if(rejected).alias("rejected"),

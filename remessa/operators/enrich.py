@@ -48,9 +48,9 @@ def left_lookup(df: DataFrame, ref: DataFrame, key: str = "cod",
 
     A lookup within the broadcast bound is broadcast and ``df`` is never
     shuffled. A larger lookup is joined in two parts: rows of hot keys (found
-    from a sample) join a broadcast of just those keys' lookup rows, and the
-    remaining rows take a sort-merge join, so no single task receives a hot
-    key's rows. Every row of ``df`` is kept.
+    from a sample) join just those keys' lookup rows, broadcast if these are
+    small, and the remaining rows take a sort-merge join, where adaptive
+    execution splits what is still skewed. Every row of ``df`` is kept.
     """
     clash = [c for c in ref.columns if c != key and c in df.columns]
     for c in clash:
@@ -60,14 +60,14 @@ def left_lookup(df: DataFrame, ref: DataFrame, key: str = "cod",
     small = bounded_broadcast(ref, rows=ref_rows, **limits)
     if small is not ref:
         return df.join(small, key, "left")
-    # A stream cannot be sampled ahead of time; its micro-batches are small
-    # and take the stream-static join directly.
+    # A stream is enriched batch by batch (see the streaming jobs), so that hot
+    # keys are found in each batch; a direct stream-static join cannot sample.
     hot = [] if df.isStreaming else hot_keys(df, key)
     if not hot:
         return df.join(ref, key, "left")
     is_hot = F.col(key).isin(hot)
     hot_ref = bounded_broadcast(ref.where(is_hot), **limits)
-    hot_part = df.where(is_hot).join(F.broadcast(hot_ref), key, "left")
+    hot_part = df.where(is_hot).join(hot_ref, key, "left")
     rest = df.where(~is_hot | F.col(key).isNull()).join(ref.where(~is_hot), key, "left")
     return hot_part.unionByName(rest)
 

@@ -48,9 +48,12 @@ def split_rows(raw: DataFrame, key: str = "cod_ra", drop: tuple[str, ...] = ("co
 
 def split_counts(raw: DataFrame, key: str = "cod_ra",
                  prefix: str = S.SPLIT_TABLE_PREFIX) -> DataFrame:
-    """Rows per output, plus one row (NULL name and key) for rows that go nowhere."""
-    return raw.groupBy(key).agg(F.count(F.lit(1)).alias("rows")) \
-        .select(output_name(F.col(key), prefix).alias("table_name"), key, "rows")
+    """Rows per output, plus one row (NULL name and key) for rows that go nowhere, 0 included."""
+    grouped = raw.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    nowhere = grouped.agg(F.lit(None).cast(raw.schema[key].dataType).alias(key),
+                          F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("rows"))), F.lit(0)).alias("rows"))
+    return (grouped.where(F.col(key).isNotNull()).unionByName(nowhere)
+            .select(output_name(F.col(key), prefix).alias("table_name"), key, "rows"))
 
 
 def write_layout(rows: DataFrame, sort_within: tuple[str, ...] = ("cod_mo", "dat_ult_at")) -> DataFrame:

@@ -55,7 +55,8 @@ def _status(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
     """
     files = extract_files(spark, tables_dir)
     shared_dir(spark)
-    status = X.ingest_status(extract_lines(spark, tables_dir), files.count()).checkpoint(eager=True)
+    lines = extract_lines(spark, tables_dir)
+    status = X.ingest_status(lines, files.count(), X.header_map(lines).checkpoint()).checkpoint(eager=True)
     return files, status
 
 
@@ -114,40 +115,43 @@ def append_new_files(lines: DataFrame, files: DataFrame, store: TableStore,
     """Append the rows of files not loaded before and record them as loaded.
 
     The ledger of loaded files lives in the store; on the first run, files
-    received before ``loaded_before`` count as loaded already. Rows are written
-    one folder per file with dynamic partition overwrite, so a run that stops
-    between the rows and the ledger redoes those files without duplicating a
-    row. Returns the rows appended by this run.
+    received before ``loaded_before`` count as loaded already. Each load writes one
+    partition, numbered after the last load in the ledger. A run that stops between
+    the rows and the ledger is followed by one with the same number, which replaces
+    that partition, so no row is lost or repeated. Returns the rows of this load.
     """
     spark = files.sparkSession
     if store.exists(LOADED_FILES_TABLE):
-        ledger = store.read(LOADED_FILES_TABLE).select("file_id")
+        ledger = store.read(LOADED_FILES_TABLE)
     else:
         seed = files.where(F.col("received_at") < F.lit(loaded_before).cast("timestamp_ntz")) \
             if loaded_before else files.where(F.lit(False))
-        ledger = seed.select("file_id", F.lit(None).cast("string").alias("reason"))
-        store.append(ledger, LOADED_FILES_TABLE)
-        ledger = ledger.select("file_id")
-    bound = files.count()
+        store.append(seed.select("file_id", F.lit(None).cast("string").alias("reason"), F.lit(0).alias("load_id")),
+                     LOADED_FILES_TABLE)
+        ledger = store.read(LOADED_FILES_TABLE)
+    load_id = (ledger.agg(F.max("load_id")).first()[0] or 0) + 1
     # Materialised in the shared checkpoint folder: the ledger changes below, and
     # the set of files this run loads must not change with it.
     shared_dir(spark)
-    new_files = files.join(bounded_broadcast(ledger, rows=bound), "file_id", "left_anti") \
+    new_files = files.join(ledger.select("file_id"), "file_id", "left_anti") \
         .select("file_id").checkpoint(eager=True)
+    bound = new_files.count()
     new_lines = X.lines_of_files(lines, new_files, bound)
+    heads = X.header_map(new_lines).checkpoint()
     # Status first (small, checkpointed), then the rows of accepted files from it.
-    status = X.status_of_files(new_files, X.ingest_status(new_lines, bound)).checkpoint(eager=True)
-    store.publish_partitions(X.accepted_rows(new_lines, status, bound), INCREMENTAL_TABLE, "file_id")
-    store.append(status.select("file_id", "reason"), LOADED_FILES_TABLE)
+    status = X.status_of_files(new_files, X.ingest_status(new_lines, bound, heads)).checkpoint(eager=True)
+    rows = X.accepted_rows(new_lines, status, bound, heads).withColumn("load_id", F.lit(load_id))
+    # In order of files, so that a load writes few Parquet files and readers skip those without their file.
+    store.publish_partitions(rows.repartitionByRange("file_id", "line_no"), INCREMENTAL_TABLE, "load_id")
+    store.append(status.select("file_id", "reason", F.lit(load_id).alias("load_id")), LOADED_FILES_TABLE)
     table = spark.read.schema(_incremental_schema()).parquet(store.path(INCREMENTAL_TABLE))
-    return table.join(bounded_broadcast(new_files, rows=bound), "file_id", "left_semi") \
-        .select("file_id", "line_no", *S.RAW_COLUMNS)
+    return table.where(F.col("load_id") == load_id).select("file_id", "line_no", *S.RAW_COLUMNS)
 
 
 def _incremental_schema():
     from pyspark.sql import types as T
-    return T.StructType([T.StructField("line_no", T.LongType())] + list(S.RAW_SCHEMA.fields)
-                        + [T.StructField("file_id", T.LongType())])
+    return T.StructType([T.StructField("file_id", T.LongType()), T.StructField("line_no", T.LongType())]
+                        + list(S.RAW_SCHEMA.fields) + [T.StructField("load_id", T.IntegerType())])
 
 
 def ingest_new_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -261,7 +261,8 @@ WHERE line_stddev > 0 AND abs(vlr_premio_cobra - line_mean) > 3 * line_stddev
 SPLIT_ROW_COUNTS_SQL = f"""
 SELECT CASE WHEN cod_ra IS NOT NULL THEN '{_S.SPLIT_TABLE_PREFIX}' || CAST(cod_ra AS VARCHAR) END AS table_name,
        cod_ra, count(*) AS rows
-FROM raw_movements GROUP BY cod_ra
+FROM raw_movements WHERE cod_ra IS NOT NULL GROUP BY cod_ra
+UNION ALL SELECT NULL, NULL, count(*) FILTER (WHERE cod_ra IS NULL) FROM raw_movements
 """
 
 EXACT_DUPLICATE_ROWS_SQL = f"""

@@ -47,7 +47,10 @@ def stream_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming rows enriched with customer names from the static lookup."""
     out, ckpt = _dirs(spark, "enrich")
     ST.stream_enrich(_raw_stream(spark, tables_dir), customer_ref(spark, tables_dir), out, ckpt)
-    return spark.read.parquet(out)
+    fields = [f for f in S.RAW_SCHEMA.fields if f.name in S.REPORT_COLUMNS]
+    names = [f for f in S.LOOKUP_SCHEMA.fields if f.name in ("nome_cliente", "segmento")]
+    columns = [*S.REPORT_COLUMNS, "nome_cliente", "segmento"]
+    return ST.read_output(spark, out, T.StructType(fields + names)).select(*columns)
 
 
 def stream_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -95,14 +95,14 @@ def bounded_broadcast(df: DataFrame, rows: int | None = None,
                       max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Mark ``df`` for broadcast only when its size is known to be small.
 
-    ``rows`` is a bound the caller already knows for a side of fixed-width
-    columns (for example per-file flags bounded by the manifest size). Without
-    it the side is measured: its rows and the actual bytes of its text columns,
-    in one aggregate over the small side. Larger sides are left to a shuffle
+    ``rows`` is a bound the caller already knows (for example the manifest size); it
+    is enough for a side of fixed-width columns. Any other side is measured: its rows
+    and the actual bytes of its text columns, in one aggregate over the small side. Larger sides are left to a shuffle
     join, where adaptive execution splits skewed keys.
     """
-    if rows is not None:
-        n, size = rows, rows * (_fixed_width(df) + 64)
+    varying = any(f.dataType.typeName() in ("string", "binary", "array", "map", "struct") for f in df.schema.fields)
+    if rows is not None and not varying:
+        n, size = rows, rows * _fixed_width(df)
     else:
         n, size = measured_bytes(df)
     return F.broadcast(df) if n <= max_rows and size <= max_bytes else df

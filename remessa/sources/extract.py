@@ -68,7 +68,8 @@ def header_map(lines: DataFrame) -> DataFrame:
     return out.withColumn("missing", missing)
 
 
-def bind_fields(lines: DataFrame, file_bound: int | None = None, spread_input: bool = True) -> DataFrame:
+def bind_fields(lines: DataFrame, file_bound: int | None = None, spread_input: bool = True,
+                heads: DataFrame | None = None) -> DataFrame:
     """Data lines with their fields bound to the eleven declared columns as text.
 
     Output: file_id, line_no, line (as delivered), field_count, header_width,
@@ -76,9 +77,10 @@ def bind_fields(lines: DataFrame, file_bound: int | None = None, spread_input: b
     raw column, NULL tokens already NULL. ``file_bound`` is a known upper bound
     on the number of files, used to decide the broadcast of the header map.
     ``spread_input`` spreads a scan held in few splits; pass False when
-    ``lines`` is already spread or is not a plain scan.
+    ``lines`` is already spread or is not a plain scan. ``heads`` is the header map
+    of the lines, when it was written before.
     """
-    heads = bounded_broadcast(header_map(lines).drop("names"), rows=file_bound)
+    heads = bounded_broadcast((header_map(lines) if heads is None else heads).drop("names"), rows=file_bound)
     source = parse_input(lines) if spread_input else lines
     body = data_lines(source).withColumn("fields", P.split_fields(F.col("text")))
     joined = body.join(heads, "file_id", "left")
@@ -148,8 +150,9 @@ def type_fields(bound: DataFrame) -> DataFrame:
                     F.coalesce(F.col("fatal"), date_problem).alias("problem")))
 
 
-def typed_lines(lines: DataFrame, file_bound: int | None = None, spread_input: bool = True) -> DataFrame:
-    return type_fields(bind_fields(lines, file_bound, spread_input))
+def typed_lines(lines: DataFrame, file_bound: int | None = None, spread_input: bool = True,
+                heads: DataFrame | None = None) -> DataFrame:
+    return type_fields(bind_fields(lines, file_bound, spread_input, heads))
 
 
 def file_status(typed: DataFrame) -> DataFrame:
@@ -169,23 +172,25 @@ def file_status(typed: DataFrame) -> DataFrame:
                            reason.isNotNull().alias("rejected"), "data_lines")
 
 
-def header_status(lines: DataFrame) -> DataFrame:
+def header_status(heads: DataFrame) -> DataFrame:
     """Per file with a header: the reason it is rejected for a missing column, else NULL."""
-    return header_map(lines).select(
+    return heads.select(
         "file_id",
         F.when(F.size("missing") > 0,
                F.concat(F.lit("missing column "), F.element_at("missing", 1))).alias("reason"))
 
 
-def ingest_status(lines: DataFrame, file_bound: int | None = None) -> DataFrame:
+def ingest_status(lines: DataFrame, file_bound: int | None = None,
+                  heads: DataFrame | None = None) -> DataFrame:
     """Per file that has lines: file_id, reason (NULL when accepted), data_lines and rejected.
 
     A file with a header but no data lines is accepted with zero lines, or
     rejected when its header lacks a declared column; a file without a header
     is rejected for its first missing column.
     """
-    line_status = file_status(typed_lines(lines, file_bound))
-    heads = header_status(lines)
+    heads = header_map(lines) if heads is None else heads
+    line_status = file_status(typed_lines(lines, file_bound, heads=heads))
+    heads = header_status(heads)
     return (heads.join(line_status, "file_id", "full")
             .select("file_id",
                     F.coalesce(heads["reason"], line_status["reason"]).alias("reason"),
@@ -204,7 +209,8 @@ def status_of_files(file_ids: DataFrame, status: DataFrame) -> DataFrame:
                     F.coalesce("rejected", F.lit(True)).alias("rejected")))
 
 
-def accepted_rows(lines: DataFrame, status: DataFrame, file_bound: int | None = None) -> DataFrame:
+def accepted_rows(lines: DataFrame, status: DataFrame, file_bound: int | None = None,
+                  heads: DataFrame | None = None) -> DataFrame:
     """Typed rows (file_id, line_no, raw columns) of the files ``status`` accepts.
 
     Pass a materialised status (for example a published one) so the lines are
@@ -213,7 +219,7 @@ def accepted_rows(lines: DataFrame, status: DataFrame, file_bound: int | None =
     accepted = bounded_broadcast(status.where(~F.col("rejected")).select("file_id"), rows=file_bound)
     # Spread the plain scan first: deciding it after the join would run the join.
     kept = parse_input(lines).join(accepted, "file_id", "left_semi")
-    typed = typed_lines(kept, file_bound, spread_input=False)
+    typed = typed_lines(kept, file_bound, spread_input=False, heads=heads)
     return typed.select("file_id", "line_no", *S.RAW_COLUMNS)
 
 
@@ -236,9 +242,12 @@ def lines_of_files(lines: DataFrame, file_ids: DataFrame, bound: int) -> DataFra
 
     A short list (a micro-batch or one day's deliveries) is pushed into the
     Parquet scan as an IN filter, so row groups of other files are skipped
-    instead of read; a long list falls back to a broadcast semi join.
+    instead of read. For a long list the scan is narrowed to the range of its ids,
+    and a semi join picks the files. ``bound`` is the number of files in the list.
     """
     if bound <= MAX_PUSHED_IDS:
         ids = [r.file_id for r in file_ids.select("file_id").distinct().collect()]
         return lines.where(F.col("file_id").isin(ids))
-    return lines.join(bounded_broadcast(file_ids.select("file_id"), rows=bound), "file_id", "left_semi")
+    low, high = file_ids.agg(F.min("file_id"), F.max("file_id")).first()
+    return (lines.where(F.col("file_id").between(low, high))
+            .join(bounded_broadcast(file_ids.select("file_id"), rows=bound), "file_id", "left_semi"))

@@ -3,8 +3,8 @@
 ``spark.read.text`` splits large files into byte ranges read by many tasks.
 Line numbers are rebuilt without gathering a file into one task: each split
 keeps its rows in file order, so a line's number is its position within its
-split plus the line count of the file's earlier splits. Those counts are one
-small aggregate (a row per file and split) joined back by broadcast.
+split plus the line count of the splits that start earlier in the file. Those
+counts are one small aggregate (a row per file and split) joined back.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     raw = (spark.read.option("lineSep", "\n").text(path)
            .select(F.col("_metadata.file_path").alias("file_path"),
-                   F.spark_partition_id().alias("split"),
+                   F.col("_metadata.file_block_start").alias("split"),
                    F.monotonically_increasing_id().alias("pos"),
                    F.col("value").alias("line")))
     per_split = raw.groupBy("file_path", "split").agg(
@@ -41,10 +41,22 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 def extract_lines_from_text(spark: SparkSession, path: str, files: DataFrame) -> DataFrame:
     """Lines of delivered text files in the shape of ``extract_lines``.
 
-    ``files`` is the manifest; a text file is matched to its delivery by file
-    name (the last part of its path). Files without a manifest row are left out.
+    ``files`` is the manifest. A file below a folder ``file_id=<id>`` belongs to that
+    delivery. Any other is matched by its name, which must then name one delivery only:
+    a name that was sent again is refused, as its text could belong to either delivery.
+    Files without a manifest row are left out.
     """
-    lines = numbered_lines(spark, path).withColumn(
-        "file_name", F.element_at(F.split("file_path", "/"), -1))
-    ids = bounded_broadcast(files.select("file_name", "file_id"))
-    return lines.join(ids, "file_name").select("file_id", "line_no", "line")
+    lines = numbered_lines(spark, path)
+    lines = (lines.withColumn("id_in_path", F.expr("try_cast(nullif(regexp_extract(file_path, '/file_id=([0-9]+)/', 1), '') AS BIGINT)"))
+             .withColumn("file_name", F.url_decode(F.element_at(F.split("file_path", "/"), -1))))
+    named = (files.groupBy("file_name").agg(F.min("file_id").alias("only_id"), F.count(F.lit(1)).alias("deliveries")))
+    loose = (lines.where("id_in_path IS NULL AND line_no = 1").select("file_name").distinct()
+             .join(named, "file_name").checkpoint())
+    ambiguous = loose.where("deliveries > 1").limit(5).collect()
+    if ambiguous:
+        raise ValueError("names of several deliveries; put each file below file_id=<id>: "
+                         + ", ".join(r["file_name"] for r in ambiguous))
+    by_path = lines.join(files.select(F.col("file_id").alias("id_in_path")), "id_in_path")
+    by_name = lines.where("id_in_path IS NULL").join(loose.select("file_name", "only_id"), "file_name")
+    return (by_path.select(F.col("id_in_path").alias("file_id"), "line_no", "line")
+            .union(by_name.select("only_id", "line_no", "line")))

@@ -25,9 +25,14 @@ from remessa.sources import extract as X
 
 
 def table_stream(spark: SparkSession, path: str, schema: T.StructType,
-                 files_per_batch: int = 1) -> DataFrame:
-    """A Parquet table (a folder, or a single file) read as a stream, a few files per micro-batch."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+                 files_per_batch: int | None = None) -> DataFrame:
+    """A Parquet table (a folder, or a single file) read as a stream.
+
+    A micro-batch takes all new files, or at most ``files_per_batch`` of them.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = path.rstrip("/")
     if os.path.isfile(path):
         # A single-file table: the stream source lists a folder unless the path
@@ -68,6 +73,17 @@ def _batch_writer(out: str, partition: str = "batch_id"):
     return write
 
 
+TOTALS_SCHEMA = T.StructType([f for f in S.RAW_SCHEMA.fields if f.name in S.REPORT_COLUMNS]
+                             + [T.StructField("batch_id", T.LongType())])
+ARRIVALS_SCHEMA = "window_start timestamp_ntz, files bigint, late_files bigint, declared_rows bigint, batch_id bigint"
+
+
+def _newest(table: DataFrame) -> DataFrame:
+    """The rows of the newest batch."""
+    newest = table.agg(F.max("batch_id")).first()[0]
+    return table.where(F.col("batch_id") == F.lit(newest).cast("bigint")).drop("batch_id")
+
+
 # --- raw movement streams ----------------------------------------------------
 
 def stream_validation_failures(raw: DataFrame, out: str, checkpoint: str) -> None:
@@ -82,10 +98,21 @@ def stream_split_by_line(raw: DataFrame, out: str, checkpoint: str) -> None:
                .option("path", out).outputMode("append"), checkpoint)
 
 
+def read_output(spark: SparkSession, out: str, schema: T.StructType | str) -> DataFrame:
+    """What a stream wrote, under its declared schema; no rows if it has not written yet."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(out)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return spark.read.schema(schema).parquet(out)
+    return spark.createDataFrame([], schema)
+
+
 def stream_enrich(raw: DataFrame, ref: DataFrame, out: str, checkpoint: str) -> None:
-    """Append streaming rows enriched from the static lookup (broadcast stream-static join)."""
-    run_to_end(E.enrich_names(raw, ref).writeStream.format("parquet")
-               .option("path", out).outputMode("append"), checkpoint)
+    """Append streaming rows enriched from the static lookup, batch by batch.
+
+    Within a batch the join knows the lookup's size and the batch's hot customers.
+    """
+    write = _batch_writer(out)
+    run_to_end(raw.writeStream.foreachBatch(lambda batch, batch_id: write(E.enrich_names(batch, ref), batch_id)), checkpoint)
 
 
 def stream_daily_totals(raw: DataFrame, out: str, checkpoint: str) -> None:
@@ -93,9 +120,10 @@ def stream_daily_totals(raw: DataFrame, out: str, checkpoint: str) -> None:
 
     The six-column dedupe is a streaming ``dropDuplicates`` whose state lives in
     the checkpoint, so a copy arriving in a later batch is dropped. Late rows
-    are never dropped, so the state holds every distinct report row. Each
-    batch's new distinct rows add their sums per (customer, day) to the output
-    as one increment partition; ``read_daily_totals`` sums the increments.
+    are never dropped, so the state holds every distinct report row. Each batch adds
+    the sums of its new distinct rows to the totals of the batch before and writes
+    the complete totals as its own partition; ``read_daily_totals`` reads the newest.
+    A replayed batch starts from the same totals again, so it counts once.
     The dedupe state grows with the distinct report rows; the RocksDB state
     store (``recommended_conf``) keeps it on local disk rather than the heap.
     """
@@ -104,17 +132,17 @@ def stream_daily_totals(raw: DataFrame, out: str, checkpoint: str) -> None:
                 .dropDuplicates(S.REPORT_COLUMNS))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sums = batch.groupBy("cod", S.DATE_COLUMN).agg(
-            *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in S.AMOUNT_COLUMNS])
-        _batch_writer(out)(sums, batch_id)
+        before = read_output(batch.sparkSession, out, TOTALS_SCHEMA).where(F.col("batch_id") < batch_id)
+        rows = batch.select(*S.REPORT_COLUMNS).unionByName(_newest(before).select(*S.REPORT_COLUMNS))
+        _batch_writer(out)(rows.groupBy("cod", S.DATE_COLUMN).agg(
+            *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in S.AMOUNT_COLUMNS]), batch_id)
 
     run_to_end(distinct.writeStream.foreachBatch(write).outputMode("append"), checkpoint)
 
 
 def read_daily_totals(spark: SparkSession, out: str) -> DataFrame:
-    """Current totals: the sum of every batch's increment per (customer, day)."""
-    inc = spark.read.parquet(out)
-    return inc.groupBy("cod", S.DATE_COLUMN).agg(*[F.sum(c).alias(c) for c in S.AMOUNT_COLUMNS])
+    """Current totals per customer and day."""
+    return _newest(read_output(spark, out, TOTALS_SCHEMA))
 
 
 # --- manifest streams --------------------------------------------------------
@@ -143,9 +171,7 @@ def stream_arrival_windows(files: DataFrame, out: str, checkpoint: str,
 
 def read_arrival_windows(spark: SparkSession, out: str) -> DataFrame:
     """The newest complete result of ``stream_arrival_windows``."""
-    table = spark.read.parquet(out)
-    newest = table.agg(F.max("batch_id")).scalar()
-    return table.where(F.col("batch_id") == newest).drop("batch_id")
+    return _newest(read_output(spark, out, ARRIVALS_SCHEMA))
 
 
 def stream_ingest_files(files: DataFrame, lines: DataFrame, out: str, status_out: str,
@@ -153,8 +179,8 @@ def stream_ingest_files(files: DataFrame, lines: DataFrame, out: str, status_out
     """Ingest the lines of each delivery as its manifest row arrives.
 
     Each micro-batch of manifest rows selects its files' lines from the line
-    table, parses and types them, and writes the accepted rows one folder per
-    file with dynamic overwrite, so a replayed batch rewrites the same files.
+    table, parses and types them, and writes the accepted rows as one partition in
+    order of files, so a replayed batch replaces itself and a batch writes few files.
     The status of every file, rejected ones with their reason, goes to
     ``status_out`` the same way.
     """
@@ -166,20 +192,20 @@ def stream_ingest_files(files: DataFrame, lines: DataFrame, out: str, status_out
         batch_lines = X.lines_of_files(lines, ids, bound)
         # The batch's status is written first and read back, so the row load
         # reuses it instead of parsing the lines a second time.
-        status = X.status_of_files(ids, X.ingest_status(batch_lines, bound))
+        heads = X.header_map(batch_lines).checkpoint()
+        status = X.status_of_files(ids, X.ingest_status(batch_lines, bound, heads))
         (status.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(status_out))
         written = (batch.sparkSession.read.parquet(status_out)
                    .where(F.col("batch_id") == batch_id).drop("batch_id"))
-        (X.accepted_rows(batch_lines, written, bound)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_id").parquet(out))
+        rows = X.accepted_rows(batch_lines, written, bound, heads).repartitionByRange("file_id", "line_no")
+        _batch_writer(out)(rows, batch_id)
 
     run_to_end(files.writeStream.foreachBatch(write), checkpoint)
 
 
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:
-    schema = T.StructType([T.StructField("line_no", T.LongType())] + list(S.RAW_SCHEMA.fields)
-                          + [T.StructField("file_id", T.LongType())])
-    return spark.read.schema(schema).parquet(out).select("file_id", "line_no", *S.RAW_COLUMNS)
+    schema = T.StructType([T.StructField("file_id", T.LongType()), T.StructField("line_no", T.LongType())]
+                          + list(S.RAW_SCHEMA.fields))
+    return read_output(spark, out, schema).select("file_id", "line_no", *S.RAW_COLUMNS)
