@@ -7,7 +7,7 @@ the lines are only ever scanned, filtered and aggregated map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from remessa import schema as S
@@ -209,6 +209,26 @@ def rejection_reasons(files: DataFrame, status: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("data_lines"), F.lit(0)).cast("bigint").alias("lines_held_back")))
 
 
+def missing_deliveries(files: DataFrame) -> DataFrame:
+    """Per sender, each unbroken run of days without a file between its first and the last business date."""
+    last_day = files.agg(F.max("business_date").alias("last_day"))
+    days = files.select("sender", "business_date").distinct()
+    # The day after the last one closes the final gap.
+    after = days.select("sender").distinct().join(F.broadcast(last_day)).select("sender", F.date_add("last_day", 1))  # one row
+    order = Window.partitionBy("sender").orderBy("business_date")
+    gap = F.datediff("business_date", "before") - 1
+    return (days.union(after).withColumn("before", F.lag("business_date").over(order)).where(gap > 0)
+            .select("sender", F.date_add("before", 1).alias("gap_start"), F.date_sub("business_date", 1).alias("gap_end"),
+                    gap.cast("bigint").alias("days")))
+
+
+def multiset_difference(stored: DataFrame, ingested: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct rows that one side holds more often than the other, with the side and the surplus."""
+    signed = stored.select(*columns, F.lit(1).alias("n")).union(ingested.select(*columns, F.lit(-1)))
+    return (signed.groupBy(*columns).agg(F.sum("n").alias("n")).where("n <> 0")
+            .select(*columns, F.when(F.col("n") > 0, "stored").otherwise("ingest").alias("side"), F.abs("n").alias("copies")))
+
+
 def sender_quality_trend(files: DataFrame, lines: DataFrame, late_hours: float = 48.0) -> DataFrame:
     """Per sender and week of arrival: deliveries, rejected and late ones, quarantined lines.
 

@@ -13,7 +13,7 @@ from remessa.plans.jobs import default_store
 from remessa.session import bounded_broadcast, shared_dir, work_dir
 from remessa.sources import extract as X
 from remessa.sources.store import TableStore
-from remessa.sources.tables import extract_files, extract_lines
+from remessa.sources.tables import extract_files, extract_lines, read_table
 
 QUARANTINE_TABLE = "tb_raw_data_quarantine"
 MERGED_TABLE = "tb_raw_data_current"
@@ -89,6 +89,18 @@ def sender_quality_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.sender_quality_trend(extract_files(spark, tables_dir), extract_lines(spark, tables_dir))
 
 
+def missing_deliveries_by_sender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of days for which a sender delivered no file."""
+    return D.missing_deliveries(extract_files(spark, tables_dir))
+
+
+def reconcile_raw_with_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of which the stored raw table and a fresh ingest of its files hold different numbers."""
+    files, status = _status(spark, tables_dir)
+    fresh = X.accepted_rows(extract_lines(spark, tables_dir), status, files.count())
+    return D.multiset_difference(read_table(spark, tables_dir, "stored_movements"), fresh, S.RAW_COLUMNS)
+
+
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data lines that break a parsing rule, written to the quarantine table."""
     store = default_store(spark)
@@ -163,6 +175,15 @@ def ingest_new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- result SQL (DuckDB dialect), used to check the jobs above ---------------
 
+MISSING_DELIVERIES_BY_SENDER_SQL = """
+WITH span AS (SELECT sender, min(business_date) AS a, (SELECT max(business_date) FROM extract_files) AS b
+              FROM extract_files GROUP BY sender),
+     due AS (SELECT sender, CAST(unnest(generate_series(CAST(a AS TIMESTAMP), CAST(b AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day FROM span),
+     missing AS (SELECT sender, day, day - CAST(row_number() OVER (PARTITION BY sender ORDER BY day) AS INTEGER) AS run
+                 FROM due WHERE NOT EXISTS (SELECT 1 FROM extract_files f WHERE f.sender = due.sender AND f.business_date = due.day))
+SELECT sender, min(day) AS gap_start, max(day) AS gap_end, count(*) AS days FROM missing GROUP BY sender, run
+"""
+
 LATEST_DELIVERY_PER_FILE_SQL = """
 SELECT file_name, file_id, received_at, business_date, deliveries
 FROM (SELECT file_name, file_id, received_at, business_date, count(*) OVER (PARTITION BY file_name) AS deliveries,

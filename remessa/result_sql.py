@@ -44,6 +44,7 @@ def result_sql() -> dict[str, str]:
         "enrich_fanout_by_customer": R.ENRICH_FANOUT_BY_CUSTOMER_SQL,
         "enriched_period_totals": R.ENRICHED_PERIOD_TOTALS_SQL,
         "latest_delivery_per_file": D.LATEST_DELIVERY_PER_FILE_SQL,
+        "missing_deliveries_by_sender": D.MISSING_DELIVERIES_BY_SENDER_SQL,
         "file_arrival_lag": D.FILE_ARRIVAL_LAG_SQL,
         "control_total_reconcile": D.CONTROL_TOTAL_RECONCILE_SQL,
         "resend_differences": D.RESEND_DIFFERENCES_SQL,

@@ -10,6 +10,7 @@ from remessa import schema as S
 
 _DECLARED = {
     "raw_movements": S.RAW_SCHEMA,
+    "stored_movements": S.RAW_SCHEMA,
     "customer_ref": S.LOOKUP_SCHEMA,
     "extract_files": S.FILES_SCHEMA,
     "extract_lines": S.LINES_SCHEMA,
