@@ -27,9 +27,15 @@ from pyspark.sql import functions as F
 from remessa.llm.pretokens import read_definition, splitter
 
 START = -1
-# Entries of a worker's tables of resolved arcs and encoded pre-tokens; a full table starts anew.
-ARCS = 1_000_000
-CACHED = 400_000
+NOTHING, BEGINNING = -2, -1
+# Places in the table of resolved arcs, a power of two, and pre-tokens that each half of a
+# worker's cache keeps encoded.
+ARCS = 1 << 19
+CACHED = 200_000
+# Characters beyond which a pre-token is encoded on its own.
+LONG = 64
+# Texts whose unknown pre-tokens are encoded together.
+TEXTS = 256
 
 
 def byte_letters() -> dict[str, int]:
@@ -59,21 +65,23 @@ class MergeAutomaton:
         for time, merge in enumerate(spec["model"]["merges"], 1):
             a, b = merge if isinstance(merge, list) else merge.split(" ")
             self._add_gadget(vocabulary[a], vocabulary[b], vocabulary[a + b], time)
-        # Spelled tokens and all their beginnings, the latter with no token.
-        self.spelled: dict[bytes, int | None] = {}
+        # Spelled tokens, and BEGINNING for what only begins one.
+        self.spelled: dict[bytes, int] = {}
         for token, i in vocabulary.items():
             label = spelled[token]
             if len(label) == 1 or self.made[i]:
                 self.spelled[label] = i
                 for end in range(1, len(label)):
-                    self.spelled.setdefault(label[:end], None)
+                    self.spelled.setdefault(label[:end], BEGINNING)
         # Per token, the longest other token with which it begins.
-        self.shorter: dict[int, int | None] = {}
+        self.shorter: dict[int, int] = {}
         for label, i in self.spelled.items():
-            if i is not None:
+            if i != BEGINNING:
                 begins = (self.spelled[label[:end]] for end in range(len(label) - 1, 0, -1))
-                self.shorter[i] = next((b for b in begins if b is not None), None)
-        self.arcs: dict[tuple[int, int], bool] = {}
+                self.shorter[i] = next((b for b in begins if b != BEGINNING), NOTHING)
+        self.sizes = {i: len(label) for i, label in self.labels.items()}
+        self.arcs: dict[int, bool] = {}
+        self._build_tables()
 
     def _add_gadget(self, a: int, b: int, ab: int, time: int) -> None:
         if self.made[ab]:
@@ -81,6 +89,106 @@ class MergeAutomaton:
         self.made[ab], self.left[ab], self.right[ab] = time, a, b
         self.lost[a, b] = time
 
+    def _build_tables(self) -> None:
+        """The automaton as arrays, for many words at once."""
+        ids = np.arange(max(self.labels) + 1)
+
+        def column(values: dict[int, int]) -> np.ndarray:
+            return np.array([values.get(i, NOTHING) for i in ids.tolist()])
+
+        self._made, self._size, self._next = column(self.made), column(self.sizes), column(self.shorter)
+        self._left, self._right = column(self.left), column(self.right)
+        lost = sorted((state << 32 | token, time) for (state, token), time in self.lost.items())
+        self._lost, self._lost_at = np.array(lost, np.int64).reshape(-1, 2).T.copy()
+        # A trie of the spelled tokens, as sorted (node, byte) keys with the nodes they lead to.
+        node = {b"": 0} | {part: i for i, part in enumerate(self.spelled, 1)}
+        steps = sorted((node[part[:-1]] << 8 | part[-1], i) for part, i in node.items() if part)
+        self._step, self._node = np.array(steps, np.int64).reshape(-1, 2).T.copy()
+        self._token = np.array([BEGINNING, *self.spelled.values()])
+        # Arcs resolved before: each has one place, and a newer arc takes it over.
+        self._arc, self._allowed = np.full(ARCS, -1, np.int64), np.zeros(ARCS, bool)
+
+    def _has_arcs(self, state: np.ndarray, token: np.ndarray) -> np.ndarray:
+        """Whether the states reached by some tokens have arcs for others."""
+        key = state << 32 | token
+        place = (state * 40503 + token) & (ARCS - 1)
+        new = np.flatnonzero(self._arc[place] != key)
+        allowed = self._allowed[place]
+        if len(new):
+            allowed[new] = self._trace(state[new], token[new])
+            self._arc[place[new]], self._allowed[place[new]] = key[new], allowed[new]
+        return allowed
+
+    def _trace(self, state: np.ndarray, token: np.ndarray) -> np.ndarray:
+        """Follow arcs back through the gadgets until each is found lost or original."""
+        found, at = np.ones(len(state), bool), np.arange(len(state))
+        time = np.full(len(state), len(self.left))
+        while len(at):
+            key = state << 32 | token
+            i = np.minimum(np.searchsorted(self._lost, key), len(self._lost) - 1)
+            gone = (self._lost[i] == key) & (self._lost_at[i] <= time)
+            found[at[gone]] = False
+            state_made, token_made = self._made[state], self._made[token]
+            # An arc older than its state was copied with it: look at the original just before the
+            # copy. A younger one was put in beside the arc of its left part, if that was there.
+            copied = state_made > token_made
+            state, token, time = (np.where(copied, self._right[state], state), np.where(copied, token, self._left[token]),
+                                  np.where(copied, state_made - 1, token_made))
+            go_on = ~gone & (copied | (token_made > 0))
+            at, state, token, time = at[go_on], state[go_on], token[go_on], time[go_on]
+        return found
+
+    def _longest(self, text: np.ndarray, limit: np.ndarray) -> np.ndarray:
+        """From each position of joined words, the longest token that its word goes on with."""
+        longest = np.full(len(text), NOTHING)
+        at, node, depth = np.arange(len(text)), np.zeros(len(text), np.int64), 0
+        while len(at):
+            key = node << 8 | text[at + depth]
+            i = np.minimum(np.searchsorted(self._step, key), len(self._step) - 1)
+            hit = self._step[i] == key
+            at, node, depth = at[hit], self._node[i[hit]], depth + 1
+            token = self._token[node]
+            longest[at[token >= 0]] = token[token >= 0]
+            inside = at + depth < limit[at]
+            at, node = at[inside], node[inside]
+        return longest
+
+    def encode_all(self, words: list[bytes]) -> list[bytes]:
+        """The tokens of many pre-tokens, each as the bytes of 32-bit ids.
+
+        Every beginning of a word has one accepted path. Position by position, all words
+        at once, each arc that goes on from there sets the last token of the path to its
+        end; the paths are then read from the ends backwards.
+        """
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        ends = np.cumsum(sizes)
+        starts = ends - sizes
+        text = np.frombuffer(b"".join(words), np.uint8).astype(np.int64)
+        longest = self._longest(text, np.repeat(ends, sizes))
+        last = np.full(len(text) + 1, START)  # by end position; a word's own start is read as START
+        live = np.flatnonzero(sizes)
+        for offset in range(int(sizes.max(initial=0))):
+            live = live[sizes[live] > offset]
+            at = starts[live] + offset
+            state, token = last[at] if offset else np.full(len(at), START), longest[at]
+            while len(at):
+                allowed = self._has_arcs(state, token) if offset else np.ones(len(at), bool)
+                last[at[allowed] + self._size[token[allowed]]] = token[allowed]
+                token = self._next[token]
+                more = token != NOTHING
+                at, state, token = at[more], state[more], token[more]
+        steps = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+        live, at = np.flatnonzero(sizes), ends.copy()
+        while len(live):
+            token = last[at[live]]
+            steps.append((live, token))
+            at[live] -= self._size[token]
+            live = live[at[live] > starts[live]]
+        owner, tokens = (np.concatenate(x) for x in zip(*reversed(steps)))
+        cuts = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(words)))]).tolist()
+        found = tokens[np.argsort(owner, kind="stable")].astype(np.int32).tobytes()
+        return [found[4 * a:4 * b] for a, b in zip(cuts, cuts[1:])]
+
     def has_arc(self, state: int, token: int, time: int) -> bool:
         """Whether the state reached by one token has an arc for another after ``time`` merges."""
         while True:
@@ -96,48 +204,40 @@ class MergeAutomaton:
                 return True
 
     def _resolve(self, state: int, token: int) -> bool:
-        if len(self.arcs) >= ARCS:
+        if len(self.arcs) >= CACHED:
             self.arcs.clear()
-        self.arcs[state, token] = found = self.has_arc(state, token, len(self.left))
+        self.arcs[state << 32 | token] = found = self.has_arc(state, token, len(self.left))
         return found
 
-    def _longest(self, word: bytes, at: int) -> int:
-        """The longest token that the word spells from a position on."""
-        spelled, token = self.spelled, None
-        for end in range(at + 1, len(word) + 1):
-            part = word[at:end]
-            if part not in spelled:
-                break
-            found = spelled[part]
-            token = token if found is None else found
-        return token
-
     def encode(self, word: bytes) -> list[int]:
         """The tokens of one pre-token: the path from the start that spells it.
 
         The longest arc is taken first. A position that leads nowhere is left for good,
         as every path from the start to one position is the same.
         """
-        arcs, labels, shorter = self.arcs, self.labels, self.shorter
+        arcs, sizes, shorter, spelled = self.arcs, self.sizes, self.shorter, self.spelled
         path: list[int] = []
         dead: set[int] = set()
         at, n, state = 0, len(word), START
         while at < n:
-            token = self._longest(word, at)
-            while token is not None:
-                allowed = state == START or arcs.get((state, token))
-                if allowed is None:
-                    allowed = self._resolve(state, token)
-                if allowed and at + len(labels[token]) not in dead:
-                    break
+            token, end = NOTHING, at + 1
+            while end <= n and (found := spelled.get(word[at:end], NOTHING)) != NOTHING:
+                if found != BEGINNING:
+                    token = found
+                end += 1
+            while token != NOTHING:
+                if state == START or (allowed := arcs.get(state << 32 | token)) or (
+                        allowed is None and self._resolve(state, token)):
+                    if at + sizes[token] not in dead:
+                        break
                 token = shorter[token]
-            if token is None:
+            if token == NOTHING:
                 dead.add(at)
-                at -= len(labels[path.pop()])
+                at -= sizes[path.pop()]
                 state = path[-1] if path else START
             else:
                 path.append(token)
-                at += len(labels[token])
+                at += sizes[token]
                 state = token
         return path
 
@@ -147,19 +247,35 @@ class MergeAutomaton:
 
 
 class Encoded(dict):
-    """Encoded pre-tokens of one worker, as the bytes of 32-bit token ids."""
+    """Encoded pre-tokens of one worker, as the bytes of 32-bit token ids.
+
+    A full table becomes the older half of the cache, from which pre-tokens come back
+    when they are met again; those not met until the table is full once more are lost.
+    """
 
     def __init__(self, definition: str):
         super().__init__()
         self.automaton = automaton(definition)
+        self.older: dict[str, bytes] = {}
 
-    def __missing__(self, piece: str) -> bytes:
+    def learn(self, pieces: set[str]) -> None:
+        """Make sure that all these pre-tokens are in the table."""
         if len(self) >= CACHED:
+            self.older = dict(self)
             self.clear()
-        special = self.automaton.special.get(piece)
-        tokens = self.automaton.encode(piece.encode()) if special is None else [special]
-        self[piece] = ids = np.array(tokens, np.int32).tobytes()
-        return ids
+        new = []
+        for piece in pieces.difference(self):
+            if piece in self.automaton.special:
+                self[piece] = np.array([self.automaton.special[piece]], np.int32).tobytes()
+            elif (ids := self.older.get(piece)) is not None:
+                self[piece] = ids
+            else:
+                new.append(piece)
+        short = [piece for piece in new if len(piece) <= LONG]
+        self.update(zip(short, self.automaton.encode_all([piece.encode() for piece in short])))
+        for piece in new:
+            if len(piece) > LONG:
+                self[piece] = np.array(self.automaton.encode(piece.encode()), np.int32).tobytes()
 
 
 @lru_cache(maxsize=2)
@@ -185,9 +301,15 @@ def encode(spark: SparkSession, tokenizer: str, text: str) -> Column:
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         table, pieces = encoded(definition.value), splitter(definition.value).pieces
-        rows = [b"".join(map(table.__getitem__, pieces(t.as_py()))) if t.is_valid else b"" for t in texts]
-        offsets = np.cumsum([0, *map(len, rows)]) // 4
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+        found, ends = bytearray(), [0]
+        for start in range(0, len(texts), TEXTS):
+            split = [pieces(t) if t else [] for t in texts.slice(start, TEXTS).to_pylist()]
+            table.learn(set().union(*split))
+            for text in split:
+                found += b"".join(map(table.__getitem__, text))
+                ends.append(len(found) // 4)
+        values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(found)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
     return ids(F.col(text))
 
@@ -202,7 +324,8 @@ def decode(spark: SparkSession, tokenizer: str, tokens: str) -> Column:
     @F.arrow_udf("string")
     def texts(ids: pa.Array) -> pa.Array:
         spell = automaton(definition.value).decode
-        return pa.array([spell(row.values.to_pylist()).decode("utf-8", "replace") if row.is_valid else None
-                         for row in ids], pa.string())
+        values, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_pylist()
+        return pa.array([spell(values[a:b].tolist()).decode("utf-8", "replace") if present else None
+                         for a, b, present in zip(ends, ends[1:], ids.is_valid().to_pylist())], pa.string())
 
     return texts(F.col(tokens))

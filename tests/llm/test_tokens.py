@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
 from tokenizers import Tokenizer
 
 from remessa.llm import jobs, merge_automaton, token_counts
@@ -27,6 +28,8 @@ def test_automaton_encodes_as_the_library_does(tokenizer_path):
         ids = [i for piece in splitter.pieces(text) for i in automaton.encode(piece.encode())]
         assert ids == library.encode(text, add_special_tokens=False).ids, repr(text)
         assert automaton.decode(ids).decode() == text
+        pieces = [piece.encode() for piece in splitter.pieces(text) if piece not in automaton.special]
+        assert automaton.encode_all(pieces) == [np.array(automaton.encode(p), np.int32).tobytes() for p in pieces]
 
 
 def test_jobs_match_the_library(docs_of, odd_docs, tokenizer_path):
