@@ -68,12 +68,10 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_digests(docs: DataFrame, tokenizer: str, *kept: str) -> DataFrame:
     """Each text's tokens after encoding, and digests of the ids and of the text decoded from them."""
     spark = docs.sparkSession
-    ids = docs.select("doc_id", merge_automaton.encode(spark, tokenizer, "text").alias("ids"))
-    # An expression between the two keeps Spark from fusing them, which would encode every text twice.
-    ids = ids.select("doc_id", "ids", F.coalesce("ids", F.array().cast("array<int>")).alias("spelled"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                      F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                      F.sha2(merge_automaton.decode(spark, tokenizer, "spelled"), 256).alias("decoded_sha256"), *kept)
+    tokens = docs.select("doc_id", merge_automaton.encode_and_decode(spark, tokenizer, "text").alias("t")).select("doc_id", "t.*")
+    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                         F.sha2("decoded", 256).alias("decoded_sha256"), *kept)
 
 
 def encoding_round_trip(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:

@@ -31,11 +31,11 @@ NOTHING, BEGINNING = -2, -1
 # Places in the table of resolved arcs, a power of two, and pre-tokens that each half of a
 # worker's cache keeps encoded.
 ARCS = 1 << 19
-CACHED = 200_000
+CACHED = 80_000
 # Characters beyond which a pre-token is encoded on its own.
 LONG = 64
 # Texts whose unknown pre-tokens are encoded together.
-TEXTS = 256
+TEXTS = 128
 
 
 def byte_letters() -> dict[str, int]:
@@ -290,6 +290,26 @@ def encoded(definition: str) -> Encoded:
     return Encoded(definition)
 
 
+def _token_ids(texts: pa.Array, definition: str) -> pa.Array:
+    table, pieces = encoded(definition), splitter(definition).pieces
+    found, ends = bytearray(), [0]
+    for start in range(0, len(texts), TEXTS):
+        split = [pieces(t) if t else [] for t in texts.slice(start, TEXTS).to_pylist()]
+        table.learn(set().union(*split))
+        for text in split:
+            found += b"".join(map(table.__getitem__, text))
+            ends.append(len(found) // 4)
+    values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(found)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+
+
+def _spelled(ids: pa.Array, definition: str) -> pa.Array:
+    spell = automaton(definition).decode
+    values, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_pylist()
+    return pa.array([spell(values[a:b].tolist()).decode("utf-8", "replace") if present else None
+                     for a, b, present in zip(ends, ends[1:], ids.is_valid().to_pylist())], pa.string())
+
+
 def encode(spark: SparkSession, tokenizer: str, text: str) -> Column:
     """Column: the token ids of a text column, as an array of integers.
 
@@ -300,16 +320,7 @@ def encode(spark: SparkSession, tokenizer: str, text: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        table, pieces = encoded(definition.value), splitter(definition.value).pieces
-        found, ends = bytearray(), [0]
-        for start in range(0, len(texts), TEXTS):
-            split = [pieces(t) if t else [] for t in texts.slice(start, TEXTS).to_pylist()]
-            table.learn(set().union(*split))
-            for text in split:
-                found += b"".join(map(table.__getitem__, text))
-                ends.append(len(found) // 4)
-        values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(found)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+        return _token_ids(texts, definition.value)
 
     return ids(F.col(text))
 
@@ -323,9 +334,21 @@ def decode(spark: SparkSession, tokenizer: str, tokens: str) -> Column:
 
     @F.arrow_udf("string")
     def texts(ids: pa.Array) -> pa.Array:
-        spell = automaton(definition.value).decode
-        values, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_pylist()
-        return pa.array([spell(values[a:b].tolist()).decode("utf-8", "replace") if present else None
-                         for a, b, present in zip(ends, ends[1:], ids.is_valid().to_pylist())], pa.string())
+        return _spelled(ids, definition.value)
 
     return texts(F.col(tokens))
+
+
+def encode_and_decode(spark: SparkSession, tokenizer: str, text: str) -> Column:
+    """Column: a structure of the token ids of a text and the text decoded from them.
+
+    The same as ``encode`` followed by ``decode``, in one worker with one automaton.
+    """
+    definition = spark.sparkContext.broadcast(read_definition(spark, tokenizer))
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _token_ids(texts, definition.value)
+        return pa.StructArray.from_arrays([ids, _spelled(ids, definition.value)], ["ids", "decoded"])
+
+    return both(F.col(text))
