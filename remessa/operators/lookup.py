@@ -6,8 +6,6 @@ row-count check; the movement side is only ever aggregated or semi-joined.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,17 +57,10 @@ def enrich_fanout_by_customer(raw: DataFrame, ref: DataFrame) -> DataFrame:
                       (F.col("raw_rows") * F.greatest(ref_rows, F.lit(1))).alias("enriched_rows"))
 
 
-def name_key_text(name: str | None) -> str | None:
-    """Comparison key of a name: NFC form, lower case, trimmed, inner white space made one space."""
-    if name is None:
-        return None
-    folded = unicodedata.normalize("NFC", unicodedata.normalize("NFC", name).lower())
-    return " ".join(folded.split())
-
-
 def name_key(names: Column) -> Column:
-    """``name_key_text`` as a vectorised pandas UDF (Spark has no Unicode normalisation built in).
+    """Comparison key of a name: NFC form, lower case, trimmed, inner white space made one space.
 
+    A vectorised pandas UDF, as Spark has no Unicode normalisation built in.
     The batch function is defined here so it travels with the task by value and
     executors need no copy of this package.
     """

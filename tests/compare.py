@@ -41,13 +41,11 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return v
+        return "NaN" if math.isnan(v) else v
     if isinstance(v, dict):
         return tuple(sorted((_norm(k), _norm(x)) for k, x in v.items()))
     if isinstance(v, (np.floating,)):
-        return None if np.isnan(v) else float(v)
+        return "NaN" if np.isnan(v) else float(v)
     if isinstance(v, (np.integer,)):
         return int(v)
     if isinstance(v, pd.Timestamp):
