@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from remessa import schema as S
 from remessa.operators.report import zero_if_null_sum
+from remessa.session import bounded_broadcast, shared_dir
 
 
 def zero_sum(column: str, alias: str | None = None, dtype: str = "double") -> Column:
@@ -131,20 +132,18 @@ def customer_activity_span(raw: DataFrame) -> DataFrame:
         F.max(S.DATE_COLUMN).alias("last_date"))
 
 
-def amount_outliers_by_line(raw: DataFrame, k: float = 3.0, value: str = "vlr_premio_cobra",
-                            line_bound: int | None = None) -> DataFrame:
+def amount_outliers_by_line(raw: DataFrame, k: float = 3.0, value: str = "vlr_premio_cobra") -> DataFrame:
     """Rows whose value lies more than ``k`` population standard deviations from the line mean.
 
-    The per-line statistics are one aggregate (one row per line) joined back by
-    broadcast, so the rows are never shuffled by line, however skewed the
-    lines are.
+    The per-line statistics are one aggregate (one row per line), written once and
+    joined back by broadcast, so the rows are never shuffled by line, however skewed
+    the lines are.
     """
-    from remessa.session import bounded_broadcast
-
+    shared_dir(raw.sparkSession)
     base = raw.where(F.col("cod_ra").isNotNull() & F.col(value).isNotNull())
     stats = base.groupBy("cod_ra").agg(F.avg(value).alias("line_mean"),
                                        F.stddev_pop(value).alias("line_stddev"))
-    stats = bounded_broadcast(stats, rows=line_bound)
+    stats = bounded_broadcast(stats.checkpoint())
     z = (F.col(value) - F.col("line_mean")) / F.col("line_stddev")
     return (base.join(stats, "cod_ra")
             .where((F.col("line_stddev") > 0)

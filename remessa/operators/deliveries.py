@@ -7,7 +7,7 @@ the lines are only ever scanned, filtered and aggregated map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from remessa import schema as S
@@ -133,10 +133,56 @@ def current_deliveries(files: DataFrame, status: DataFrame) -> DataFrame:
             .agg(F.max_by("file_id", F.struct("received_at", "file_id")).alias("file_id")))
 
 
-def merge_resent(rows: DataFrame, files: DataFrame, status: DataFrame) -> DataFrame:
-    """Ingest rows of current deliveries only: a newer accepted delivery replaces older ones."""
-    cur = bounded_broadcast(current_deliveries(files, status).select("file_id"), rows=files.count())
-    return rows.join(cur, "file_id", "left_semi")
+def reporting_development(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Per line of business, month of movement and delay: premium and claims, and both to date.
+
+    The delay is the number of calendar months from the movement to the business date
+    of the file that reports it. Rows without a date, or dated after their file's
+    month, are left out. Running totals are taken over the sums, one row per delay.
+    """
+    reported = bounded_broadcast(files.select("file_id", "business_date"), rows=files.count())
+
+    def months(day: str) -> Column:
+        return F.year(day) * 12 + F.month(day)
+
+    delay = months("business_date") - months(S.DATE_COLUMN)
+    sums = (rows.join(reported, "file_id").where(delay >= 0)
+            .groupBy("cod_ra", F.trunc(S.DATE_COLUMN, "month").alias("movement_month"), delay.alias("delay_months"))
+            .agg(F.coalesce(F.sum("vlr_premio_cobra"), F.lit(0.0)).alias("premium"),
+                 F.coalesce(F.sum("vlr_sinistro_pag"), F.lit(0.0)).alias("claims_paid")))
+    to_date = (Window.partitionBy("cod_ra", "movement_month").orderBy("delay_months")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return sums.select("*", F.sum("premium").over(to_date).alias("cumulative_premium"),
+                       F.sum("claims_paid").over(to_date).alias("cumulative_claims_paid"))
+
+
+def closed_and_current(files: DataFrame, status: DataFrame, closed_at: str) -> DataFrame:
+    """Deliveries that counted at ``closed_at`` or count now, with a flag for either (closed, current)."""
+    before = files.where(F.col("received_at") < F.lit(closed_at).cast("timestamp_ntz"))
+    then = current_deliveries(before, status).select("file_id", F.lit(True).alias("closed"), F.lit(False).alias("current"))
+    now = current_deliveries(files, status).select("file_id", F.lit(False), F.lit(True))
+    return then.union(now).groupBy("file_id").agg(F.max("closed").alias("closed"), F.max("current").alias("current"))
+
+
+def restated_totals(rows: DataFrame, states: DataFrame, period: Column) -> DataFrame:
+    """Deduplicated daily totals per customer that differ between two states of the raw table.
+
+    ``states`` flags the files of either state (closed, current). One aggregate over the
+    report columns removes repeats in both states at once; days on which every kept row
+    is in both states are left out. A state without rows for a day has NULL totals.
+    """
+    flags = bounded_broadcast(states, rows=states.count())
+    kept = (rows.where(F.col("cod").isNotNull() & period).join(flags, "file_id")
+            .groupBy(*S.REPORT_COLUMNS).agg(F.max("closed").alias("closed"), F.max("current").alias("current")))
+
+    def total(state: str, amount: str) -> Column:
+        found = F.coalesce(F.sum(F.when(F.col(state), F.col(amount))), F.lit(0.0))
+        return F.when(F.max(state), found).alias(f"{state}_{amount}")
+
+    totals = [total(state, amount) for state in ("closed", "current") for amount in S.AMOUNT_COLUMNS]
+    return (kept.groupBy("cod", S.DATE_COLUMN)
+            .agg(*totals, F.max(F.col("closed") != F.col("current")).alias("changed"))
+            .where("changed").drop("changed"))
 
 
 def resend_differences(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -148,21 +194,21 @@ def resend_differences(files: DataFrame, lines: DataFrame) -> DataFrame:
     (delivery, text), so a hot file is spread by its line texts.
     """
     bound = files.count()
-    order = F.struct("received_at", "file_id")
+    shared_dir(files.sparkSession)
     first = (files.groupBy("file_name")
-             .agg(F.min_by("file_id", order).alias("first_id"), F.count(F.lit(1)).alias("n"))
+             .agg(F.min_by("file_id", F.struct("received_at", "file_id")).alias("first_id"), F.count(F.lit(1)).alias("n"))
              .where(F.col("n") > 1).drop("n"))
-    ranked = files.join(bounded_broadcast(first, rows=bound), "file_name")
-    later = bounded_broadcast(ranked.where(F.col("file_id") != F.col("first_id"))
-                              .select("file_name", "file_id", "first_id"), rows=bound)
-    firsts = bounded_broadcast(first.select(F.col("first_id").alias("file_id"), "file_name"), rows=bound)
-
-    # Only deliveries of re-sent names are counted: first deliveries and re-sends.
-    involved = bounded_broadcast(
-        later.select("file_id").unionByName(firsts.select("file_id")), rows=bound)
+    pairs = (files.join(first, "file_name").where(F.col("file_id") != F.col("first_id"))
+             .select("file_name", "file_id", "first_id").checkpoint())
+    later = bounded_broadcast(pairs, rows=bound)
+    firsts = pairs.select(F.col("first_id").alias("file_id")).distinct()
+
+    # Only deliveries of re-sent names are counted, once: the counts serve both sides.
+    involved = bounded_broadcast(pairs.select("file_id").union(firsts), rows=bound)
     counted = (X.data_lines(lines.join(involved, "file_id", "left_semi"))
                .groupBy("file_id", F.col("text").alias("line"))
-               .agg(F.count(F.lit(1)).alias("n")))
+               .agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    firsts = bounded_broadcast(firsts, rows=bound)
     first_counts = (counted.join(firsts, "file_id")
                     .select(F.col("file_id").alias("first_id"), "line", F.col("n").alias("n_first")))
     expected = first_counts.join(later.select("first_id", "file_id"), "first_id") \

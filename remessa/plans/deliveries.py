@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from remessa import schema as S
 from remessa.operators import deliveries as D
+from remessa.operators.report import in_period
 from remessa.plans.jobs import default_store
 from remessa.session import bounded_broadcast, shared_dir, work_dir
 from remessa.sources import extract as X
@@ -46,17 +47,23 @@ def header_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.header_schema_drift(extract_files(spark, tables_dir), extract_lines(spark, tables_dir))
 
 
-def _status(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The manifest and the per-file ingest status, checkpointed once.
+def _judged_files(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The manifest, the header map and the per-file ingest status, the last two checkpointed.
 
-    The status is one small row per file but costs a parse of every line; it is
-    written to the shared checkpoint folder so jobs that use it more than once
-    parse the lines only once.
+    Both hold one small row per file but cost a scan of every line; they are
+    written to the shared checkpoint folder so jobs that use them more than once
+    read the headers and judge the lines only once.
     """
     files = extract_files(spark, tables_dir)
     shared_dir(spark)
     lines = extract_lines(spark, tables_dir)
-    status = X.ingest_status(lines, files.count(), X.header_map(lines).checkpoint()).checkpoint(eager=True)
+    heads = X.header_map(lines).checkpoint()
+    return files, heads, X.ingest_status(lines, files.count(), heads).checkpoint()
+
+
+def _status(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The manifest and the per-file ingest status."""
+    files, _, status = _judged_files(spark, tables_dir)
     return files, status
 
 
@@ -96,8 +103,8 @@ def missing_deliveries_by_sender(spark: SparkSession, tables_dir: str) -> DataFr
 
 def reconcile_raw_with_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of which the stored raw table and a fresh ingest of its files hold different numbers."""
-    files, status = _status(spark, tables_dir)
-    fresh = X.accepted_rows(extract_lines(spark, tables_dir), status, files.count())
+    files, heads, status = _judged_files(spark, tables_dir)
+    fresh = X.accepted_rows(extract_lines(spark, tables_dir), status, files.count(), heads)
     return D.multiset_difference(read_table(spark, tables_dir, "stored_movements"), fresh, S.RAW_COLUMNS)
 
 
@@ -110,13 +117,29 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw rows of each file's current accepted delivery, published as one table."""
-    files, status = _status(spark, tables_dir)
-    rows = X.accepted_rows(extract_lines(spark, tables_dir), status, files.count())
+    files, heads, status = _judged_files(spark, tables_dir)
     store = default_store(spark)
-    store.publish(D.merge_resent(rows, files, status), MERGED_TABLE)
+    current = D.current_deliveries(files, status)
+    store.publish(X.rows_of_files(extract_lines(spark, tables_dir), current, files.count(), heads), MERGED_TABLE)
     return store.read(MERGED_TABLE)
 
 
+def reporting_development_by_line(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Premium and claims of each line and month as later files report them, to judge recent months."""
+    files, heads, status = _judged_files(spark, tables_dir)
+    current = D.current_deliveries(files, status)
+    rows = X.rows_of_files(extract_lines(spark, tables_dir), current, files.count(), heads)
+    return D.reporting_development(rows, files)
+
+
+def restated_period_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """February 2023 daily totals that changed after month end, as first closed and as known now."""
+    files, heads, status = _judged_files(spark, tables_dir)
+    states = D.closed_and_current(files, status, closed_at="2023-03-01 00:00:00").checkpoint()
+    rows = X.rows_of_files(extract_lines(spark, tables_dir), states, files.count(), heads)
+    return D.restated_totals(rows, states, in_period("2023-02-01", "2023-02-28"))
+
+
 def resend_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line-level differences of each re-send against the file's first delivery."""
     return D.resend_differences(extract_files(spark, tables_dir), extract_lines(spark, tables_dir))

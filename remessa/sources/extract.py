@@ -216,9 +216,15 @@ def accepted_rows(lines: DataFrame, status: DataFrame, file_bound: int | None =
     Pass a materialised status (for example a published one) so the lines are
     not parsed a second time to decide which files to keep.
     """
-    accepted = bounded_broadcast(status.where(~F.col("rejected")).select("file_id"), rows=file_bound)
+    return rows_of_files(lines, status.where(~F.col("rejected")), file_bound, heads)
+
+
+def rows_of_files(lines: DataFrame, files: DataFrame, file_bound: int | None = None,
+                  heads: DataFrame | None = None) -> DataFrame:
+    """Typed rows (file_id, line_no, raw columns) of the accepted files listed in ``files``."""
+    listed = bounded_broadcast(files.select("file_id"), rows=file_bound)
     # Spread the plain scan first: deciding it after the join would run the join.
-    kept = parse_input(lines).join(accepted, "file_id", "left_semi")
+    kept = parse_input(lines).join(listed, "file_id", "left_semi")
     typed = typed_lines(kept, file_bound, spread_input=False, heads=heads)
     return typed.select("file_id", "line_no", *S.RAW_COLUMNS)
 

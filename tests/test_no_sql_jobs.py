@@ -154,7 +154,8 @@ def test_merge_resent_equals_arrival_order_upserts(spark, data_root):
         if st.get(f.file_id) is False:
             current[f.file_name] = f.file_id
     want = collections.Counter(r.file_id for r in rows.collect() if r.file_id in set(current.values()))
-    got = collections.Counter(r.file_id for r in D.merge_resent(rows, files, status).collect())
+    merged = X.rows_of_files(lines, D.current_deliveries(files, status), files.count())
+    got = collections.Counter(r.file_id for r in merged.collect())
     assert got == want
 
 
