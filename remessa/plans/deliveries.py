@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from remessa import schema as S
 from remessa.operators import deliveries as D
@@ -17,7 +18,7 @@ from remessa.sources.store import TableStore
 from remessa.sources.tables import extract_files, extract_lines, read_table
 
 QUARANTINE_TABLE = "tb_raw_data_quarantine"
-MERGED_TABLE = "tb_raw_data_current"
+CURRENT_FILES_TABLE = "tb_raw_data_current_files"
 INCREMENTAL_TABLE = "tb_raw_data_incremental"
 LOADED_FILES_TABLE = "tb_raw_data_loaded_files"
 
@@ -115,13 +116,25 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read(QUARANTINE_TABLE)
 
 
+def merge_new_deliveries(lines: DataFrame, files: DataFrame, store: TableStore) -> DataFrame:
+    """Load new deliveries and let each replace the older ones of its file; returns the current rows.
+
+    Rows are appended once per delivery. A small table names the accepted delivery that
+    counts for each file, and switches to new ones in one atomic step, so a re-send
+    costs its own rows and readers never see a file half replaced. Rows of replaced
+    deliveries stay in the load table as history.
+    """
+    append_new_files(lines, files, store)
+    judged = store.read(LOADED_FILES_TABLE).select("file_id", F.col("reason").isNotNull().alias("rejected"))
+    store.publish(D.current_deliveries(files, judged), CURRENT_FILES_TABLE)
+    current = store.read(CURRENT_FILES_TABLE).select("file_id")
+    return loaded_rows(store).join(bounded_broadcast(current, rows=files.count()), "file_id", "left_semi").drop("load_id")
+
+
 def merge_resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw rows of each file's current accepted delivery, published as one table."""
-    files, heads, status = _judged_files(spark, tables_dir)
-    store = default_store(spark)
-    current = D.current_deliveries(files, status)
-    store.publish(X.rows_of_files(extract_lines(spark, tables_dir), current, files.count(), heads), MERGED_TABLE)
-    return store.read(MERGED_TABLE)
+    """The raw rows of each file's current accepted delivery, all deliveries loaded anew."""
+    store = TableStore(spark, work_dir(spark, f"merged-{uuid.uuid4().hex[:8]}"))
+    return merge_new_deliveries(extract_lines(spark, tables_dir), extract_files(spark, tables_dir), store)
 
 
 def reporting_development_by_line(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,14 +192,14 @@ def append_new_files(lines: DataFrame, files: DataFrame, store: TableStore,
     # In order of files, so that a load writes few Parquet files and readers skip those without their file.
     store.publish_partitions(rows.repartitionByRange("file_id", "line_no"), INCREMENTAL_TABLE, "load_id")
     store.append(status.select("file_id", "reason", F.lit(load_id).alias("load_id")), LOADED_FILES_TABLE)
-    table = spark.read.schema(_incremental_schema()).parquet(store.path(INCREMENTAL_TABLE))
-    return table.where(F.col("load_id") == load_id).select("file_id", "line_no", *S.RAW_COLUMNS)
+    return loaded_rows(store).where(F.col("load_id") == load_id).drop("load_id")
 
 
-def _incremental_schema():
-    from pyspark.sql import types as T
-    return T.StructType([T.StructField("file_id", T.LongType()), T.StructField("line_no", T.LongType())]
-                        + list(S.RAW_SCHEMA.fields) + [T.StructField("load_id", T.IntegerType())])
+def loaded_rows(store: TableStore) -> DataFrame:
+    """All rows that loads have appended, with their file, line and load."""
+    schema = T.StructType([T.StructField("file_id", T.LongType()), T.StructField("line_no", T.LongType())]
+                          + list(S.RAW_SCHEMA.fields) + [T.StructField("load_id", T.IntegerType())])
+    return store.read(INCREMENTAL_TABLE, schema)
 
 
 def ingest_new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
