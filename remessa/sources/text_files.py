@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from remessa.session import bounded_broadcast
+from remessa.session import bounded_broadcast, shared_dir
 
 
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -44,8 +44,10 @@ def extract_lines_from_text(spark: SparkSession, path: str, files: DataFrame) ->
     ``files`` is the manifest. A file below a folder ``file_id=<id>`` belongs to that
     delivery. Any other is matched by its name, which must then name one delivery only:
     a name that was sent again is refused, as its text could belong to either delivery.
-    Files without a manifest row are left out.
+    Files without a manifest row are left out. The numbered lines are written to the
+    checkpoint folder, as an ingest reads them several times: for headers, status and rows.
     """
+    shared_dir(spark)
     lines = numbered_lines(spark, path)
     lines = (lines.withColumn("id_in_path", F.expr("try_cast(nullif(regexp_extract(file_path, '/file_id=([0-9]+)/', 1), '') AS BIGINT)"))
              .withColumn("file_name", F.url_decode(F.element_at(F.split("file_path", "/"), -1))))
@@ -59,4 +61,4 @@ def extract_lines_from_text(spark: SparkSession, path: str, files: DataFrame) ->
     by_path = lines.join(files.select(F.col("file_id").alias("id_in_path")), "id_in_path")
     by_name = lines.where("id_in_path IS NULL").join(loose.select("file_name", "only_id"), "file_name")
     return (by_path.select(F.col("id_in_path").alias("file_id"), "line_no", "line")
-            .union(by_name.select("only_id", "line_no", "line")))
+            .union(by_name.select("only_id", "line_no", "line")).checkpoint())
