@@ -4,6 +4,10 @@ Vectors are cut into two halves, and each half is quantised with its own centroi
 A cell of the index is a pair of centroids, so few centroids make many fine cells. A
 query visits cells by the summed distance of its halves to the two centroids, and the
 vectors in the cells it visited are ranked by their exact scores.
+
+Distance alone would favour short vectors where the inner product favours long ones. So
+each half gets one more component that brings all of them to the same length, and that
+is zero in queries: the nearest half is then the one with the largest inner product.
 """
 
 from __future__ import annotations
@@ -49,6 +53,21 @@ def distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return (centroids ** 2).sum(1) - 2 * points @ centroids.T
 
 
+def of_one_length(points: np.ndarray, longest: float) -> np.ndarray:
+    """Points with one more component, which brings each to the squared length ``longest``."""
+    missing = np.maximum(longest - (points ** 2).sum(1), 0)
+    return np.column_stack([points, np.sqrt(missing)])
+
+
+def as_queries(points: np.ndarray) -> np.ndarray:
+    """Points with a zero where those of one length have their added component."""
+    return np.column_stack([points, np.zeros(len(points))])
+
+
+def _squared_length(vector: Column) -> Column:
+    return F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+
+
 def nearest_cells(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, enough: int) -> Iterator[tuple[int, int]]:
     """Cells by the sum of their two distances, until those yielded hold ``enough`` vectors.
 
@@ -91,20 +110,28 @@ def nearest(vectors: DataFrame, queries: Column, key: str = "vec_id", vector: st
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(key).alias("id"), F.col(vector).alias("v"), queries.alias("asks")).where(usable(F.col("v")))
-    width = rows.groupBy(F.size("v").alias("width")).count().orderBy(F.desc("count"), F.desc("width")).first()
+    middle = F.ceil(F.size("v") / 2).cast("int")
+    width = (rows.groupBy(F.size("v").alias("width"))
+             .agg(F.count("*").alias("count"), F.max(_squared_length(F.slice("v", F.lit(1), middle))).alias("first"),
+                  F.max(_squared_length(F.slice("v", middle + 1, F.size("v")))).alias("second"))
+             .orderBy(F.desc("count"), F.desc("width")).first())
     if width is None:
         return spark.createDataFrame([], f"query_id bigint, rank int, {key} bigint, score double")
     rows = rows.where(F.size("v") == width["width"])
     sample = np.array([r["v"] for r in rows.orderBy(F.xxhash64("id"), "id").limit(FIT_ROWS).select("v").collect()], float)
     cut = (width["width"] + 1) // 2
-    books = spark.sparkContext.broadcast((fit_centroids(sample[:, :cut], centroids),
-                                          fit_centroids(sample[:, cut:], centroids)))
+    longest = width["first"], width["second"]
+
+    def halves_of(points: np.ndarray) -> list[np.ndarray]:
+        return [of_one_length(half, most) for half, most in zip((points[:, :cut], points[:, cut:]), longest)]
+
+    books = spark.sparkContext.broadcast(tuple(fit_centroids(half, centroids) for half in halves_of(sample)))
 
     @F.arrow_udf("struct<a:int,b:int>")
     def cell_of(v: pa.Array) -> pa.Array:
         points = _matrix(v)
-        halves = [distances(part, book).argmin(1) for part, book in
-                  zip((points[:, :cut], points[:, cut:]), books.value)] if len(points) else [[], []]
+        halves = [distances(half, book).argmin(1) for half, book in
+                  zip(halves_of(points), books.value)] if len(points) else [[], []]
         return pa.StructArray.from_arrays([pa.array(h, pa.int32()) for h in halves], ["a", "b"])
 
     indexed = rows.select("id", "v", "asks", cell_of("v").alias("cell")).select("id", "v", "asks", "cell.*").checkpoint()
@@ -125,7 +152,8 @@ def nearest(vectors: DataFrame, queries: Column, key: str = "vec_id", vector: st
     def visited(v: pa.Array) -> pa.Array:
         points, out = _matrix(v), []
         if len(points):
-            first, second = distances(points[:, :cut], books.value[0]), distances(points[:, cut:], books.value[1])
+            first, second = (distances(as_queries(half), book) for half, book in
+                             zip((points[:, :cut], points[:, cut:]), books.value))
             for x, y in zip(first, second):
                 by_row: dict[int, list[int]] = {}
                 for a, b in nearest_cells(x, y, cell_sizes.value, enough):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from remessa.llm import multi_index
@@ -34,6 +35,19 @@ def test_recall_and_exact_scores(spark, monkeypatch):
     assert np.mean([len({*found[q]} & {*wanted[q]}) / 20 for q in wanted]) >= 0.9
 
 
+@pytest.mark.parametrize("spread", [0.5, 1.0])
+def test_recall_where_lengths_differ(spark, spread):
+    rng = np.random.default_rng(1)
+    points = rng.normal(size=(2000, 32))
+    points *= np.exp(spread * rng.normal(size=(2000, 1))) / np.linalg.norm(points, axis=1, keepdims=True)
+    vectors = dict(enumerate(points.astype(np.float32).astype(float)))
+    wanted = brute_force(vectors, range(0, 2000, 40), 20)
+    found: dict[int, set[int]] = {q: set() for q in wanted}
+    for r in nearest(table(spark, vectors.items()), F.col("vec_id") % 40 == 0).collect():
+        found[r["query_id"]].add(r["vec_id"])
+    assert np.mean([len(found[q] & {*wanted[q]}) / 20 for q in wanted]) >= 0.9
+
+
 def test_vectors_that_take_no_part(spark):
     usable = [(0, [1, 0]), (1, [2, 0]), (2, [2, 0]), (3, [-1, 1])]
     others = [(4, None), (5, [0, 0]), (6, [1, None]), (7, [float("nan"), 1]), (8, [float("inf"), 1]), (9, [1]), (10, [])]
