@@ -13,11 +13,18 @@ LATER = r" or(?: at your option)?(?: any)? later(?: versions?)?"
 NAMES = {
     "apache-2": rf"apache(?: software)?(?: licen[sc]e)?{VERSION}2(?: 0)?(?: licen[sc]e)?",
     "mit": r"(?:mit|expat)(?: licen[sc]e)?(?: mit)?",
+    "isc": r"isc(?: licen[sc]e)?",
+    "bsd-3": r"(?:(?:new|revised|modified|3 clause|three clause) bsd|bsd (?:3|three) clause)(?: licen[sc]e)?",
+    "bsd-2": r"(?:(?:simplified|2 clause|two clause) bsd|bsd (?:2|two) clause)(?: licen[sc]e)?",
+    "mpl-2": rf"(?:mozilla public licen[sc]e|mpl){VERSION}2(?: 0)?",
+    "cc0": r"(?:creative commons )?(?:cc0|zero)(?: 1 0)?(?: universal)?(?: public domain dedication)?(?: licen[sc]e)?",
+    "unlicense": r"unlicense(?: licen[sc]e)?",
 }
 # The licence that an identifier names on its own, in the order of results.
-ALONE = {"apache-2": "Apache-2.0"}
+ALONE = {"bsd-3": "BSD-3-Clause", "bsd-2": "BSD-2-Clause", "isc": "ISC", "isc-grant": "ISC", "apache-2": "Apache-2.0",
+         "mpl-2": "MPL-2.0", "mpl-terms": "MPL-2.0"}
 # The GNU licences: prefix, name within the full title, versions.
-GNU = [("gpl", "", ("3", "2"))]
+GNU = [("agpl", "affero ", ("3",)), ("lgpl", "(?:lesser|library) ", ("3", "2.1", "2")), ("gpl", "", ("3", "2"))]
 
 SENTENCES = {
     "apache-use": "you may not use this file except in compliance with the licen[sc]e",
@@ -45,6 +52,14 @@ SENTENCES = {
     "bsd-names":
         "neither the names? of (?:[a-z0-9]+ ){1,12}?(?:nor the names of (?:its|their|any) contributors )?may be used to "
         "endorse or promote products derived from this software without specific prior written permission",
+    "isc-grant":
+        "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby "
+        "granted provided that the above copyright notice and this permission notice appear in all copies",
+    "mpl-terms": f"this source code form is subject to the terms of the {NAMES['mpl-2']}",
+    "unlicense-grant": "this is free and unencumbered software released into the public domain",
+    "cc0-waiver":
+        "to the extent possible under law (?:[a-z0-9]+ ){1,16}?waived all copyright and related or neighboring rights "
+        "to(?: [a-z0-9]+){1,16}",
     "reserved": "(?:copyright (?:[a-z0-9]+ ){1,12}?|c (?:[a-z0-9]+ ){1,12}?)?all rights reserved",
 }
 
@@ -55,6 +70,7 @@ RULES = [
     ("BSD-3-Clause", "reserved? bsd-grant bsd-source bsd-binary bsd-names"),
     ("BSD-2-Clause", "reserved? bsd-grant bsd-source bsd-binary"),
     ("MIT", "reserved? mit-grant mit-notice mit-as-is?"),
+    ("ISC", "reserved? isc-grant"),
     ("Apache-2.0", "apache-2 apache-use?"),
 ]
 
@@ -93,12 +109,16 @@ for _parts in ("by-nc-sa", "by-nc-nd", "by-nc", "by-sa", "by-nd", "by"):
             "(?: international| unported| generic)?(?: public)?(?: licen[sc]e)?")
         ALONE[f"cc-{_parts}-{_version}"] = f"CC-{_parts.upper()}-{_number.replace(' ', '.')}"
 
-ALONE |= {"mit": "MIT",
+ALONE |= {"cc0": "CC0-1.0", "cc0-waiver": "CC0-1.0", "unlicense": "Unlicense", "unlicense-grant": "Unlicense", "mit": "MIT",
           "reserved": "All rights reserved"}
 
 # What may stand before and after the name of a licence.
-UNDER = r"(?:this work is )?(?:licensed|released) under (?:the )?"
-AFTER = r"(?: the licen[sc]e)?"
+UNDER = (r"(?:(?:except where|unless) otherwise (?:noted|stated|specified|indicated) )?"
+         r"(?:(?:this|the|these|all|our|content|code) (?:[a-z0-9]+ ){0,8}?(?:is|are) )?(?:hereby |also |dual )?"
+         r"(?:licensed|released|distributed|published|provided|(?:made )?available)(?: to you)? under "
+         r"(?:(?:the )?terms(?: and conditions)? of )?(?:the |an? )?")
+AFTER = (r"(?: the licen[sc]e)?(?: https?(?: [a-z0-9]+){1,12})?"
+         r"(?: see (?:[a-z0-9]+ ){1,8}?for (?:more |full |further )?(?:details|information))?")
 
 # A mark that white space follows ends a sentence, but for the one in "v. 2.0".
 SENTENCE_END = r"(?<!\bv)[.!?:;]+(?=\s|$)"

@@ -85,11 +85,32 @@ def test_unaltered_notices(docs_of):
     texts = {
         MIT_TEXT: "MIT", MIT_TEXT.replace("Name\n\n", "Name\n"): "MIT", BSD_TEXT: "BSD-3-Clause",
         BSD_TEXT[:BSD_TEXT.index("3. ")]: "BSD-2-Clause", GPL_TEXT: "GPL-3.0-or-later", GPL_2_TEXT: "GPL-2.0-or-later",
-        "\n".join(" * " + line for line in GPL_TEXT.split("\n")): "GPL-3.0-or-later"}
+        "\n".join(" * " + line for line in GPL_TEXT.split("\n")): "GPL-3.0-or-later",
+        GPL_TEXT.replace("GNU General", "GNU Lesser General"): "LGPL-3.0-or-later",
+        GPL_TEXT.replace("GNU General", "GNU Affero General"): "AGPL-3.0-or-later"}
     got = {r["doc_id"]: (r["licenses"], r["unmatched"]) for r in scan_licenses(docs_of(list(enumerate(texts)))).collect()}
     assert got == {i: ([licence], []) for i, licence in enumerate(texts.values())}
 
 
+def test_usual_ways_to_name_a_licence(docs_of):
+    texts = {
+        "This project is licensed under the MIT License": "MIT",
+        "Words.\n## License\nThis project is licensed under the MIT License - see the [LICENSE](LICENSE.md) file for details.": "MIT",
+        "This work is licensed under CC BY 4.0": "CC-BY-4.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": "CC-BY-SA-3.0",
+        "This file is released under the GNU LGPL v2.1 or later.": "LGPL-2.1-or-later",
+        "The software is distributed under the terms of the GNU Affero General Public License, version 3.": "AGPL-3.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": "MPL-2.0",
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, "
+        "provided that the above\ncopyright notice and this permission notice appear in all copies.": "ISC",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.":
+            "CC0-1.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "This project is not licensed under the MIT License": None, "Many are licensed under the MIT License these days": None}
+    got = {r["doc_id"]: r["licenses"] for r in scan_licenses(docs_of(list(enumerate(texts)))).collect()}
+    assert got == {i: [licence] if licence else [] for i, licence in enumerate(texts.values())}
+
+
 def test_odd_and_empty_tables(odd_docs):
     assert scan_licenses(odd_docs).count() == odd_docs.count()
     assert scan_licenses(odd_docs.limit(0)).count() == 0
