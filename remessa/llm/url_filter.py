@@ -56,12 +56,43 @@ def plain_address(url: Column) -> Column:
 
 
 def stated_targets(html: Column) -> Column:
-    """Absolute addresses that a page names as its canonical link or refreshes to."""
+    """Addresses, absolute or relative, that a page names as its canonical link or refreshes to."""
     canonical = F.regexp_extract_all(html, F.lit(
         r"(?is)<link\b(?=[^>]*\brel\s*=\s*[\"']?canonical\b)[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)"), 1)
     refresh = F.regexp_extract_all(html, F.lit(
         r"(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*\burl\s*=\s*[\"']?([^\"'\s>]+)"), 1)
-    return F.filter(F.concat(canonical, refresh), lambda u: F.contains(u, F.lit("://")))
+    return F.concat(canonical, refresh)
+
+
+def without_dots(path: Column) -> Column:
+    """A path whose . and .. segments are carried out."""
+    def step(done: Column, part: Column) -> Column:
+        return (F.when(part == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1))))
+                .when(part == ".", done).otherwise(F.concat(done, F.array(part))))
+    # A path that ends in a dot segment names a folder.
+    parts = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    walked = F.array_join(F.aggregate(F.slice(parts, F.lit(2), F.size(parts)), F.array(F.lit("")), step), "/")
+    return F.when(path.rlike(r"/\.\.?(/|$)"), walked).otherwise(path)
+
+
+def resolved(target: Column, base: Column) -> Column:
+    """The absolute address of a target on a page at ``base``; NULL if it has none, as with mailto:."""
+    scheme, site = F.regexp_extract(base, r"(?s)^(.*?:)//", 1), F.regexp_extract(base, r"(?s)^(.*?://[^/?#]*)", 1)
+    path = F.regexp_extract(target, r"(?s)^([^?#]*)", 1)
+    rest = F.substring(target, F.length(path) + 1, F.length(target))
+    folder = F.coalesce(F.nullif(F.regexp_extract(path_of(base), r"(?s)^(.*/)", 1), F.lit("")), F.lit("/"))
+    return (F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+            .when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:") | (site == ""), None)
+            .when(target.startswith("//"), F.concat(scheme, target))
+            .when(target.startswith("#"), base)
+            .when(target.startswith("?"), F.concat(site, path_of(base), target))
+            .otherwise(F.concat(site, without_dots(F.when(path.startswith("/"), path).otherwise(F.concat(folder, path))), rest)))
+
+
+def base_of(html: Column, url: Column) -> Column:
+    """The address that relative targets of a page start from: its <base>, else its own."""
+    stated = F.regexp_extract(html, r"(?is)<base\b[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
+    return F.when(stated != "", F.coalesce(resolved(stated, url), url)).otherwise(url)
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], key: str = "page_id", url: str = "url",
@@ -78,7 +109,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], key: str = "page_id", ur
     judged = pages.select(F.col(key).alias("page"), address.alias("address"), host_of(F.col(url)).alias("host"),
                           path_of(F.col(url)).alias("path"))
     judged = judged.withColumn("own", longest_rule(F.col("host"), F.col("path"), rules))
-    edges = (pages.select(address.alias("address"), F.explode(stated_targets(F.col(html))).alias("target"))
+    edges = (pages.select(address.alias("address"), F.col(url).alias("url"), F.col(html).alias("html"),
+                          F.explode(stated_targets(F.col(html))).alias("target"))
+             .select("address", "target", base_of(F.col("html"), F.col("url")).alias("base"))
+             .select("address", resolved(F.col("target"), F.col("base")).alias("target")).where("target IS NOT NULL")
              .select("address", plain_address(F.col("target")).alias("other"), "target"))
     groups = connected_components(edges, "address", "other")
     # A target that was never fetched as a page still carries its rule's verdict.
