@@ -99,5 +99,5 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = pii.find_personal_data(read_table(spark, tables_dir, "documents"))
     counts = [_count("patterns", kind).alias(f"n_{kind}") for kind in pii.KINDS]
     return found.select("doc_id", *counts, F.sha2(_joined(F.col("patterns")), 256).alias("base_sha256"),
-                        _joined(F.concat("patterns", "secrets")).alias("spans"),
+                        _joined(F.concat("patterns", "secrets", "personal")).alias("spans"),
                         F.size("secrets").cast("long").alias("n_secret"))

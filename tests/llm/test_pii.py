@@ -43,6 +43,21 @@ def test_credentials_are_found_and_plain_words_are_not(docs_of):
     assert not any(got[100 + i] for i in range(40))
 
 
+def test_short_passwords_names_addresses_and_identity_numbers(docs_of):
+    wanted = {'The file says password = "hunter2" here.': ("secret", "hunter2"),
+              "export AWS_SECRET_ACCESS_KEY=abc/d3f-x now": ("secret", "abc/d3f-x"),
+              "client_secret: 's3cr3t!'": ("secret", "s3cr3t!"),
+              "We wrote to Mr. John Smith about it.": ("person", "Mr. John Smith"),
+              "She lives at 12 Maple Street, Springfield, IL 62704 now.": ("address", "12 Maple Street, Springfield, IL 62704"),
+              "His SSN is 123-45-6789 as stated.": ("identity", "123-45-6789")}
+    plain = ["A shipment-17-of-2023-north came.", "We saw the Green River today.", "In 2022 World Cup games went on.", "password: required"]
+    texts = [*wanted, *plain] * 5
+    got = {r["doc_id"]: r for r in find_personal_data(docs_of(list(enumerate(texts)))).collect()}
+    for i, text in enumerate(texts):
+        spans = [(s["kind"], text[s["start"]:s["end"]]) for s in got[i]["secrets"] + got[i]["personal"]]
+        assert spans == ([wanted[text]] if text in wanted else []), text
+
+
 def test_odd_and_empty_tables(docs_of, odd_docs):
     rows = find_personal_data(odd_docs).collect()
     assert len(rows) == odd_docs.count()
