@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remessa.llm import licenses, line_dedup, merge_automaton, mixing, multi_index, pii, quality, simhash, token_counts, url_filter
+from remessa.llm import licenses, line_dedup, merge_automaton, mixing, multi_index, pii, quality, repeated_passages, simhash, token_counts, url_filter
 from remessa.llm.url_filter import Rule
 from remessa.sources.tables import read_table
 
@@ -79,6 +79,14 @@ def encoding_round_trip(spark: SparkSession, tables_dir: str, tokenizer: str | N
     return token_digests(read_table(spark, tables_dir, "documents"), tokenizer or default_tokenizer())
 
 
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that earlier ones hold."""
+    docs = repeated_passages.drop_repeated_passages(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return docs.select("doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
+                       "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of 150% of all words takes from each document."""
     plan = mixing.mix_plan(read_table(spark, tables_dir, "documents"))
