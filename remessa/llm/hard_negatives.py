@@ -101,6 +101,7 @@ def first_in_windows(anchors: pa.Table, rows: pa.Table, alike: bool, count: int)
     index = ThresholdIndex(_matrix(rows["v"]))
     points, own, names = _matrix(anchors["v"]), anchors["label"].to_numpy(), anchors["id"].to_numpy()
     lengths = np.sqrt((points.astype(float) ** 2).sum(1))
+    lengths[lengths == 0] = np.inf  # all scores of such an anchor are zero, so only the last level has them all
     waiting = {i: [(w, -np.inf if x["low"] is None else x["low"], np.inf if x["high"] is None else x["high"])
                    for w, x in enumerate(windows)] for i, windows in enumerate(anchors["windows"].to_pylist())}
     for level in range(1, LEVELS + 1):
