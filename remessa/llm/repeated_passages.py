@@ -12,12 +12,12 @@ strings in it, which equal windows share and neighbouring ones mostly do too. Do
 dealt to stretches of a few megabytes, which go through these steps:
 
 1. Each stretch sends its digits, without text, to buckets by digit.
-2. A bucket tells each stretch which of them other documents have too.
+2. A bucket tells each stretch which of them occur more than once.
 3. Stretches send the pieces of text with such digits, and buckets sort their windows.
 4. Stretches remove what the buckets found.
 
-Copies within a stretch are settled there. The windows of a digit that very many stretches
-hold are dealt one by one by their own bytes, so no bucket gets crowded.
+Copies within a stretch are settled there. A digit with more pieces than a bucket should hold
+has its windows dealt one by one, by their own bytes, so no bucket gets crowded.
 """
 
 from __future__ import annotations
@@ -35,9 +35,11 @@ GRAM = 16
 # Bytes of text in a stretch, and per bucket, on average.
 STRETCH = 4 << 20
 BUCKET = 2 << 20
-# A digit held by more stretches has its windows dealt one by one.
-CROWDED = 64
+# A digit with more pieces has its windows dealt one by one, which takes more room.
+CROWDED = 1 << 16
 
+_DIGITS = "bucket bigint, stretch bigint, digits binary, runs binary"
+_SHARED = "stretch bigint, bucket bigint, level binary"
 _PIECES = "bucket bigint, stretch bigint, keys binary, rows binary, starts binary, counts binary, text binary"
 _SPANS = "stretch bigint, rows binary, starts binary, lengths binary"
 
@@ -122,14 +124,10 @@ class _Stretch:
         return self
 
     def listed(self, buckets: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Per bucket, its distinct digits, shortened, and whether several keys of the stretch have them."""
-        digits, place = np.unique(self.digits, return_inverse=True)
-        owner = self.keys[np.searchsorted(self.ends, self.starts, "right")]
-        least, most = np.full(len(digits), np.iinfo(np.int64).max), np.full(len(digits), np.iinfo(np.int64).min)
-        np.minimum.at(least, place, owner)
-        np.maximum.at(most, place, owner)
+        """Per bucket, its distinct digits, shortened, and how many runs have each."""
+        digits, runs = np.unique(self.digits, return_counts=True)
         for bucket, part in _parts((digits % np.uint64(buckets)).astype(np.int64)):
-            yield bucket, (digits[part] >> np.uint64(32)).astype(np.uint32), least[part] < most[part]
+            yield bucket, digits[part] >> np.uint64(32), runs[part]
 
     def pieces(self, shared: dict[int, np.ndarray], buckets: int) -> Iterator[tuple]:
         """Per bucket, the pieces of text whose digits are shared: keys, rows, starts, counts and text.
@@ -208,21 +206,15 @@ def _table(rows: Iterable[tuple], schema: str) -> pa.Table:
 
 
 def _shared_digits(table: pa.Table) -> pa.Table:
-    """For each stretch, which of its digits in one bucket others have too: 0 none, 1 some, 2 very many."""
+    """For each stretch, which of its digits in one bucket occur once (0), more often (1) or too often (2)."""
     lists = [np.frombuffer(d, np.uint32) for d in _unpacked(table["digits"].to_pylist())]
-    inside = [np.frombuffer(d, np.uint8) for d in _unpacked(table["several"].to_pylist())]
-    _, place, count = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
-    held = count[place]
-    level = np.maximum(np.where(held > CROWDED, 2, held > 1), np.concatenate(inside)).astype(np.uint8)
-    parts = np.split(level, np.cumsum([len(part) for part in lists])[:-1])
+    _, place = np.unique(np.concatenate(lists), return_inverse=True)
+    total = np.bincount(place, _numbers(table, "runs", np.int32))[place]
+    parts = np.split((total > 1) + (total > CROWDED).astype(np.uint8), np.cumsum([len(part) for part in lists])[:-1])
     return _table([(s, b, _packed(part)) for s, b, part in
                    zip(table["stretch"].to_pylist(), table["bucket"].to_pylist(), parts)], _SHARED)
 
 
-_DIGITS = "bucket bigint, stretch bigint, digits binary, several binary"
-_SHARED = "stretch bigint, bucket bigint, level binary"
-
-
 def _sorted_spans(table: pa.Table, window: int) -> pa.Table:
     """The repeated spans among the pieces of a bucket, per stretch."""
     if table["bucket"][0].as_py() < 0:
@@ -262,7 +254,7 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
 
     def list_digits(table: pa.Table) -> pa.Table:
         stretch = table["__stretch"][0].as_py()
-        return _table([(b, stretch, _packed(d, np.uint32), _packed(s)) for b, d, s in
+        return _table([(b, stretch, _packed(d, np.uint32), _packed(n, np.int32)) for b, d, n in
                        _Stretch(table, key, text).cut(window).listed(buckets)], _DIGITS)
 
     def cut(table: pa.Table, shared: pa.Table) -> pa.Table:

@@ -37,7 +37,7 @@ def small_steps(monkeypatch):
     """Many stretches and buckets, and digits that soon count as crowded."""
     monkeypatch.setattr(R, "STRETCH", 3000)
     monkeypatch.setattr(R, "BUCKET", 2000)
-    monkeypatch.setattr(R, "CROWDED", 3)
+    monkeypatch.setattr(R, "CROWDED", 20)
 
 
 def test_texts_with_shared_passages_match_a_plain_reading(docs_of, small_steps):
