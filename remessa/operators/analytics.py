@@ -68,15 +68,14 @@ def totals_rollup_line_product(raw: DataFrame) -> DataFrame:
 def top_customers_by_premium(raw: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` customers with the largest premium, ranked, ties to the smaller code.
 
-    The premium sum ignores NULL premiums and ``rows`` counts every raw row of
-    the customer; customers without any known premium are not ranked.
+    The premium sum ignores NULL premiums and is 0 without any other; ``rows``
+    counts every raw row of the customer.
 
     The ranking is a top-k: each task keeps its best ``n`` and only those meet.
     """
     per = (raw.where(F.col("cod").isNotNull())
-           .groupBy("cod").agg(F.sum("vlr_premio_cobra").alias("premium"),
-                               F.count(F.lit(1)).alias("rows"))
-           .where(F.col("premium").isNotNull()))
+           .groupBy("cod").agg(zero_sum("vlr_premio_cobra", "premium"),
+                               F.count(F.lit(1)).alias("rows")))
     top = per.orderBy(F.col("premium").desc(), F.col("cod").asc()).limit(n)
     rank = F.row_number().over(Window.orderBy(F.col("premium").desc(), F.col("cod").asc()))
     return top.select(rank.cast("int").alias("rank"), "cod", "premium", "rows")

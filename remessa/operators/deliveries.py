@@ -7,6 +7,8 @@ the lines are only ever scanned, filtered and aggregated map-side.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -156,6 +158,65 @@ def reporting_development(rows: DataFrame, files: DataFrame) -> DataFrame:
                        F.sum("claims_paid").over(to_date).alias("cumulative_claims_paid"))
 
 
+def expected_final_premium(development: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Premium to date of each line and month, what it should grow to, and the share reached.
+
+    ``development`` is the result of ``reporting_development``; ``first`` and ``last`` are
+    the months of the earliest and latest file. From one delay to the next a line's premium
+    grows as it did, in total, over the months for which both delays are known. Recent
+    months grow on like this up to the delay that the first month has reached.
+    """
+    horizon = (last.year - first.year) * 12 + last.month - first.month
+    known = F.months_between(F.lit(last), "movement_month").cast("int")
+    reported = (development.where(F.col("movement_month").between(first, last))
+                .groupBy("cod_ra", "movement_month")
+                .agg(F.map_from_entries(F.collect_list(F.struct("delay_months", "premium"))).alias("premiums")))
+    # One row per line and month, with the premium to date at each known delay.
+    to_date = F.transform(F.sequence(F.lit(0), known), lambda delay: F.aggregate(
+        F.sequence(F.lit(0), delay), F.lit(0.0), lambda total, d: total + F.coalesce(F.try_element_at("premiums", d), F.lit(0.0))))
+    months = reported.select("cod_ra", "movement_month", to_date.alias("to_date"))
+    steps = (months.select("cod_ra", F.posexplode(F.arrays_zip(F.slice("to_date", F.lit(2), F.size("to_date")).alias("later"), F.col("to_date").alias("sooner"))))
+             .where("col.later IS NOT NULL").groupBy("cod_ra", "pos").agg(F.sum("col.later").alias("later"), F.sum("col.sooner").alias("sooner"))
+             .select("cod_ra", "pos", F.when(F.col("sooner") == 0, 1.0).otherwise(F.try_divide("later", "sooner")).alias("growth")))
+    growth = steps.groupBy(F.col("cod_ra").alias("line")).agg(F.map_from_entries(F.collect_list(F.struct("pos", "growth"))).alias("growth"))
+    reached = F.size("to_date") - 1
+    rest = F.filter(F.sequence(F.lit(0), F.lit(horizon)), lambda d: (d >= reached) & (d < horizon))
+    grown = F.aggregate(rest, F.element_at("to_date", -1), lambda total, d: total * F.coalesce(F.try_element_at("growth", d), F.lit(1.0)))
+    return (months.join(growth, F.col("cod_ra").eqNullSafe(F.col("line")), "left")
+            .select("cod_ra", "movement_month", F.element_at("to_date", -1).alias("premium_to_date"), grown.alias("expected_premium"))
+            .withColumn("completeness", F.when(F.col("expected_premium") != 0, F.col("premium_to_date") / F.col("expected_premium"))))
+
+
+def deliveries_to_recover(files: DataFrame, status: DataFrame) -> DataFrame:
+    """The latest delivery of each file name of which no delivery was accepted (ties to the larger id)."""
+    judged = files.join(bounded_broadcast(status.select("file_id", "rejected"), rows=files.count()), "file_id")
+    return (judged.groupBy("file_name")
+            .agg(F.every("rejected").alias("lost"), F.max_by("file_id", F.struct("received_at", "file_id")).alias("file_id"))
+            .where("lost").select("file_id"))
+
+
+def loads_by_file(typed: DataFrame, status: DataFrame, files: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per file name: rows expected in and found in ``stored``, those missing and those too many.
+
+    ``typed`` holds the typed lines of all deliveries. A row counts for a file if no other
+    file has it; equal rows of all files and of the table are counted in one aggregate.
+    """
+    judged = bounded_broadcast(files.join(status.select("file_id", "rejected"), "file_id")
+                               .select("file_id", "file_name", (~F.col("rejected")).cast("int").alias("expected")))
+    sent = (typed.where(F.col("fatal").isNull() & (F.size("missing") == 0)).join(judged, "file_id")
+            .select(*S.RAW_COLUMNS, "file_name", "expected", F.lit(0).alias("stored")))
+    found = stored.select(*S.RAW_COLUMNS, F.lit(None).cast("string").alias("file_name"), F.lit(0).alias("expected"), F.lit(1).alias("stored"))
+    rows = (sent.unionByName(found).groupBy(*S.RAW_COLUMNS)
+            .agg(F.min("file_name").alias("file_name"), F.max("file_name").alias("other"),
+                 F.sum("expected").alias("expected"), F.sum("stored").alias("stored"))
+            .where(F.col("file_name") == F.col("other")))
+    gap = F.col("expected") - F.col("stored")
+    sums = rows.groupBy("file_name").agg(
+        F.sum("expected").alias("expected_rows"), F.sum("stored").alias("stored_rows"),
+        F.sum(F.greatest(gap, F.lit(0))).alias("missing_rows"), F.sum(F.greatest(-gap, F.lit(0))).alias("surplus_rows"))
+    return files.select("file_name").distinct().join(sums, "file_name", "left").fillna(0)
+
+
 def closed_and_current(files: DataFrame, status: DataFrame, closed_at: str) -> DataFrame:
     """Deliveries that counted at ``closed_at`` or count now, with a flag for either (closed, current)."""
     before = files.where(F.col("received_at") < F.lit(closed_at).cast("timestamp_ntz"))

@@ -6,7 +6,10 @@ nothing is collected to the driver: an empty result means the check passed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +33,43 @@ def allowed_values_failures(df: DataFrame, column: str = S.STATUS_CODE_COLUMN,
         value.cast("string").alias("failure_case"))
 
 
+class Rule(NamedTuple):
+    """A check of one column, with its argument if it has one."""
+
+    column: str
+    check: str
+    argument: object = None
+
+
+# Conditions that a value breaks. A missing value breaks not_null only.
+BROKEN: dict[str, Callable[[Column, object], Column]] = {
+    "not_null": lambda value, _: value.isNull(),
+    "isin": lambda value, allowed: ~value.isin(allowed),
+    "max_length": lambda value, most: F.char_length(value) > most,
+    "at_least": lambda value, least: value < F.lit(least),
+    "at_most": lambda value, most: value > F.lit(most),
+    "matches": lambda value, pattern: ~value.rlike(pattern),
+}
+
+RAW_RULES = [
+    Rule("cod", "not_null"), Rule("cod_ra", "not_null"), Rule(S.DATE_COLUMN, "not_null"), Rule(S.STATUS_CODE_COLUMN, "not_null"),
+    Rule(S.STATUS_CODE_COLUMN, "isin", S.ALLOWED_STATUS_CODES),
+    Rule(S.STATUS_CODE_COLUMN, "max_length", S.STATUS_CODE_MAX_CHARS),
+]
+
+
+def with_failures(df: DataFrame, rules: list[Rule]) -> DataFrame:
+    """All rows with ``failures``: the rules that a row breaks, in order, as ``<column> <check>``.
+
+    Any number of rules over any columns takes one scan. Without rules nothing fails.
+    """
+    unknown = [rule.check for rule in rules if rule.check not in BROKEN]
+    if unknown:
+        raise ValueError(f"unknown checks: {unknown}")
+    broken = [F.when(BROKEN[rule.check](F.col(f"`{rule.column}`"), rule.argument), f"{rule.column} {rule.check}") for rule in rules]
+    return df.withColumn("failures", F.array_compact(F.array(*broken).cast("array<string>")))
+
+
 def allowed_values_summary(df: DataFrame, column: str = S.STATUS_CODE_COLUMN,
                            allowed: list[str] = S.ALLOWED_STATUS_CODES) -> DataFrame:
     """Failures per check (always both rows), rows checked and distinct failing values."""
@@ -50,7 +90,11 @@ def allowed_values_summary(df: DataFrame, column: str = S.STATUS_CODE_COLUMN,
 
 
 def column_contract(df: DataFrame, declared: T.StructType = S.RAW_SCHEMA) -> DataFrame:
-    """Per declared column: present, type_ok, null_count (NULL when absent) and passed."""
+    """Per declared column: present, type_ok, null_count (NULL when absent) and passed.
+
+    ``df`` must come with the columns and types that are stored, not with declared ones.
+    Names are compared exactly, so ``COD`` is not ``cod``.
+    """
     actual = {f.name: f.dataType for f in df.schema.fields}
     present = [f for f in declared.fields if f.name in actual]
     counts = df.agg(*[F.count_if(F.col(f"`{f.name}`").isNull()).alias(f.name) for f in present]) \

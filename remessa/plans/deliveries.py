@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,13 @@ from pyspark.sql import types as T
 from remessa import schema as S
 from remessa.operators import deliveries as D
 from remessa.operators.report import in_period
-from remessa.plans.jobs import default_store
+from remessa.plans.jobs import LINES, STATUS, TRACED_COLUMNS, default_store, run_ingest
 from remessa.session import bounded_broadcast, shared_dir, work_dir
 from remessa.sources import extract as X
 from remessa.sources.store import TableStore
 from remessa.sources.tables import extract_files, extract_lines, read_table
 
+RECOVERED_TABLE = "tb_raw_data_recovered"
 QUARANTINE_TABLE = "tb_raw_data_quarantine"
 CURRENT_FILES_TABLE = "tb_raw_data_current_files"
 INCREMENTAL_TABLE = "tb_raw_data_incremental"
@@ -145,6 +147,46 @@ def reporting_development_by_line(spark: SparkSession, tables_dir: str) -> DataF
     return D.reporting_development(rows, files)
 
 
+def expected_final_premium_by_line(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each month's premium should grow to once all files are in, per line of business."""
+    first, last = extract_files(spark, tables_dir).agg(F.min(F.trunc("business_date", "month")),
+                                                       F.max(F.trunc("business_date", "month"))).first()
+    development = reporting_development_by_line(spark, tables_dir)
+    if first is None:
+        first = last = dt.date(1, 1, 1)  # without files there are no months either
+    return D.expected_final_premium(development, first, last)
+
+
+def recover_rejected(files: DataFrame, store: TableStore) -> DataFrame:
+    """Sound rows of files that an ingest into ``store`` rejected whole, and that have no accepted delivery.
+
+    They are published with the lines left out, which carry the rule they break. Each run
+    replaces the table, so rows are gone once a delivery of their file is accepted.
+    """
+    status = store.read(S.RAW_TABLE, part=STATUS)
+    lost = bounded_broadcast(D.deliveries_to_recover(files, status), rows=files.count())
+    # A file whose header has no declared column holds nothing to recover.
+    lines = (store.read(S.RAW_TABLE, part=LINES).join(lost, "file_id", "left_semi")
+             .where(F.size("missing") < len(S.EXTRACT_HEADER)))
+    store.publish(lines.select(*TRACED_COLUMNS, F.col("fatal").alias("problem")), RECOVERED_TABLE)
+    return store.read(RECOVERED_TABLE).where("problem IS NULL").select(*TRACED_COLUMNS)
+
+
+def recover_rejected_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows without a fault of the files that a fresh ingest rejects."""
+    store, files = default_store(spark), extract_files(spark, tables_dir)
+    run_ingest(extract_lines(spark, tables_dir), files, store)
+    return recover_rejected(files, store)
+
+
+def trace_loads_to_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file, how many of its rows the stored raw table lacks or holds too often."""
+    store, files = default_store(spark), extract_files(spark, tables_dir)
+    run_ingest(extract_lines(spark, tables_dir), files, store)
+    return D.loads_by_file(store.read(S.RAW_TABLE, part=LINES), store.read(S.RAW_TABLE, part=STATUS), files,
+                           read_table(spark, tables_dir, "stored_movements"))
+
+
 def restated_period_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """February 2023 daily totals that changed after month end, as first closed and as known now."""
     files, heads, status = _judged_files(spark, tables_dir)

@@ -11,7 +11,7 @@ from remessa.operators import lookup as L
 from remessa.operators import quality as Q
 from remessa.operators import report as R
 from remessa.operators import split as SP
-from remessa.sources.tables import customer_ref, raw_movements
+from remessa.sources.tables import customer_ref, raw_movements, stored_table
 
 
 def daily_totals_all_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_column_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Presence, type and NULL count of each declared raw column."""
-    return Q.column_contract(raw_movements(spark, tables_dir))
+    return Q.column_contract(stored_table(spark, tables_dir, "raw_movements"))
 
 
 def validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,8 +212,8 @@ FROM raw_movements GROUP BY ROLLUP (cod_ra, cod_mo)
 
 TOP_CUSTOMERS_BY_PREMIUM_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY premium DESC, cod) AS INTEGER) AS rank, cod, premium, rows
-FROM (SELECT cod, sum(vlr_premio_cobra) AS premium, count(*) AS rows FROM raw_movements
-      WHERE cod IS NOT NULL GROUP BY cod HAVING sum(vlr_premio_cobra) IS NOT NULL) t
+FROM (SELECT cod, coalesce(sum(vlr_premio_cobra), 0) AS premium, count(*) AS rows FROM raw_movements
+      WHERE cod IS NOT NULL GROUP BY cod) t
 ORDER BY premium DESC, cod LIMIT 10
 """
 
@@ -285,10 +285,17 @@ COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
     f"CAST(max({c}) AS DOUBLE) AS max_value, count(DISTINCT {c}) AS distinct_values, "
     f"count(*) - count({c}) AS null_count FROM raw_movements" for c in _S.NUMERIC_COLUMNS)
 
-CHECK_COLUMN_CONTRACT_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{c}' AS column_name, true AS present, true AS type_ok, "
-    f"count(*) - count({c}) AS null_count, count(*) = count({c}) AS passed FROM raw_movements"
-    for c in _S.RAW_COLUMNS)
+_STORED_TYPES = {"bigint": "BIGINT", "string": "VARCHAR", "timestamp_ntz": "TIMESTAMP", "double": "DOUBLE"}
+_DECLARED = ", ".join(f"('{f.name}', '{_STORED_TYPES[f.dataType.simpleString()]}')" for f in _S.RAW_SCHEMA.fields)
+
+CHECK_COLUMN_CONTRACT_SQL = f"""
+WITH declared(column_name, data_type) AS (VALUES {_DECLARED}),
+     stored AS (SELECT column_name, data_type FROM duckdb_columns() WHERE table_name = 'raw_movements'),
+     nulls AS (FROM (SELECT count(*) - count(COLUMNS(*)) FROM raw_movements) UNPIVOT (null_count FOR column_name IN (*)))
+SELECT d.column_name, s.column_name IS NOT NULL AS present, coalesce(s.data_type = d.data_type, false) AS type_ok, n.null_count,
+       coalesce(s.data_type = d.data_type AND n.null_count = 0, false) AS passed
+FROM declared d LEFT JOIN stored s ON s.column_name = d.column_name LEFT JOIN nulls n ON n.column_name = d.column_name
+"""
 
 VALIDATION_SUMMARY_SQL = """
 SELECT 'cod_00aaaj' AS column_name, 'not_null' AS check_name,

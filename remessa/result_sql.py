@@ -19,6 +19,7 @@ def result_sql() -> dict[str, str]:
         "enrich_customer_names": J.ENRICH_CUSTOMER_NAMES_SQL,
         "split_by_line_code": J.SPLIT_BY_LINE_CODE_SQL,
         "validate_code_column": J.VALIDATE_CODE_COLUMN_SQL,
+        "validate_raw_table": J.VALIDATE_RAW_TABLE_SQL,
         "split_to_partitioned_files": J.SPLIT_TO_PARTITIONED_FILES_SQL,
         "daily_totals_all_customers": R.DAILY_TOTALS_ALL_CUSTOMERS_SQL,
         "monthly_totals_by_line": R.MONTHLY_TOTALS_BY_LINE_SQL,

@@ -189,7 +189,12 @@ def ingest_status(lines: DataFrame, file_bound: int | None = None,
     is rejected for its first missing column.
     """
     heads = header_map(lines) if heads is None else heads
-    line_status = file_status(typed_lines(lines, file_bound, heads=heads))
+    return judge_files(typed_lines(lines, file_bound, heads=heads), heads)
+
+
+def judge_files(typed: DataFrame, heads: DataFrame) -> DataFrame:
+    """``ingest_status`` from typed lines, which may have been written before, and the header map."""
+    line_status = file_status(typed)
     heads = header_status(heads)
     return (heads.join(line_status, "file_id", "full")
             .select("file_id",

@@ -7,18 +7,27 @@ or the new one, and those that have a version open keep its files. A run that st
 leaves the table as it was. Versions no longer in use stay until the storage owner
 removes them, for example with a lifecycle rule on the folder's age.
 
-Tables that grow or change by partition are written in place, with Spark moving each
-finished partition into position. A write that reads its own target is refused.
+A table of several outputs, one per value of a column, switches as a whole too: each
+version lists the folder in use for every output, its own for the values it wrote and
+earlier ones for the rest. So a run replaces all its outputs in one step, and outputs of
+values that no longer occur stay.
+
+Tables that only grow are written in place, one partition per load. A write that reads its
+own target is refused. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 POINTER = "_current"
+OUTPUTS = "_outputs"
 
 
 class TableStore:
@@ -34,49 +43,94 @@ class TableStore:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(conf), p
 
-    def path(self, name: str) -> str:
-        """The folder that holds the table's data now."""
-        folder = f"{self.root}/{name}"
-        fs, pointer = self._fs(f"{folder}/{POINTER}")
-        if not fs.exists(pointer):
-            return folder
-        stream = fs.open(pointer)
+    def read_text(self, path: str) -> str | None:
+        """The content of a small file below the root, or None without one."""
+        fs, file = self._fs(f"{self.root}/{path}")
+        if not fs.exists(file):
+            return None
+        stream = fs.open(file)
         try:
-            return f"{folder}/{bytes(stream.readAllBytes()).decode()}"
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
+    def replace_text(self, path: str, text: str) -> None:
+        """Replace a small file below the root in one atomic step."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        _, file = self._fs(f"{self.root}/{path}")
+        fs, draft = self._fs(f"{os.path.dirname(f'{self.root}/{path}')}/_next-{uuid.uuid4().hex}")
+        stream = fs.create(draft)
+        stream.write(text.encode())
+        stream.close()
+        overwrite = self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+        overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+        jvm.org.apache.hadoop.fs.FileContext.getFileContext(draft.toUri(), conf).rename(draft, file, overwrite)
+
+    def path(self, name: str) -> str:
+        """The folder that holds the table's data now."""
+        version = self.read_text(f"{name}/{POINTER}")
+        return f"{self.root}/{name}/{version}" if version else f"{self.root}/{name}"
+
     def exists(self, name: str) -> bool:
         fs, p = self._fs(self.path(name))
         return bool(fs.exists(p))
 
     def check_not_source(self, df: DataFrame, name: str) -> None:
-        """Refuse to write a table that the DataFrame reads from."""
-        target = os.path.normpath(f"{self.root}/{name}".replace("file:", ""))
-        for f in df.inputFiles():
-            src = os.path.normpath(f.replace("file://", "").replace("file:", ""))
-            if src.startswith(target + os.sep):
-                raise ValueError(f"table {name} is also a source of the data written to it")
-
-    def write_version(self, df: DataFrame, name: str, partition_by: str | None = None) -> str:
-        """Write a complete version of a table without putting it to use; returns its name."""
-        version = f"version={uuid.uuid4().hex}"
+        """Refuse to write a table that the DataFrame reads from; looks at the folders read, not at each file."""
+        def local(path: str) -> str:
+            return os.path.normpath(path.replace("file://", "").replace("file:", "")) + os.sep
+
+        leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            if leaf.getClass().getSimpleName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+                roots = leaf.relation().location().rootPaths()
+                if any(local(roots.apply(i).toString()).startswith(local(f"{self.root}/{name}")) for i in range(roots.size())):
+                    raise ValueError(f"table {name} is also a source of the data written to it")
+
+    def write_version(self, df: DataFrame, name: str, partition_by: str | None = None,
+                      version: str | None = None, part: str = "") -> str:
+        """Write a complete version of a table without putting it to use; returns its name.
+
+        A version may consist of several parts with their own columns, written one by one.
+        """
+        version = version or f"version={uuid.uuid4().hex}"
         writer = df.write.partitionBy(partition_by) if partition_by else df.write
-        writer.parquet(f"{self.root}/{name}/{version}")
+        writer.parquet(f"{self.root}/{name}/{version}/{part}")
         return version
 
     def switch(self, name: str, version: str) -> None:
         """Put a written version to use in one atomic step."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        fs, draft = self._fs(f"{self.root}/{name}/_next-{uuid.uuid4().hex}")
-        stream = fs.create(draft)
-        stream.write(version.encode())
-        stream.close()
-        overwrite = self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-        overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-        _, pointer = self._fs(f"{self.root}/{name}/{POINTER}")
-        jvm.org.apache.hadoop.fs.FileContext.getFileContext(draft.toUri(), conf).rename(draft, pointer, overwrite)
+        self.replace_text(f"{name}/{POINTER}", version)
+
+    def outputs(self, name: str) -> dict[str, str]:
+        """The outputs of a table, as folders ``<column>=<value>``, with the version that holds each."""
+        version = self.read_text(f"{name}/{POINTER}")
+        listed = version and self.read_text(f"{name}/{version}/{OUTPUTS}")
+        return json.loads(listed) if listed else {}
+
+    def publish_outputs(self, df: DataFrame, name: str, column: str) -> None:
+        """Replace the outputs of all values of ``column`` in ``df`` in one step; others stay as they are."""
+        self.check_not_source(df, name)
+        outputs = self.outputs(name)
+        version = self.write_version(df, name, column)
+        fs, folder = self._fs(f"{self.root}/{name}/{version}")
+        written = [status.getPath().getName() for status in fs.listStatus(folder)]
+        outputs |= {output: version for output in written if output.startswith(f"{column}=")}
+        self.replace_text(f"{name}/{version}/{OUTPUTS}", json.dumps(outputs))
+        self.switch(name, version)
+
+    def read_outputs(self, name: str, schema: StructType) -> DataFrame:
+        """The rows of all outputs of a table under ``schema``, which includes the column of their values."""
+        found = self.spark.createDataFrame([], schema)
+        by_version = defaultdict(list)
+        for output, version in self.outputs(name).items():
+            by_version[version].append(output)
+        for version, written in by_version.items():
+            base = f"{self.root}/{name}/{version}"
+            found = found.unionByName(self.spark.read.schema(schema).option("basePath", base)
+                                      .parquet(*[f"{base}/{output}" for output in written]))
+        return found
 
     def publish(self, df: DataFrame, name: str, partition_by: str | None = None) -> str:
         """Write ``df`` as the new version of a table and put it to use; returns its folder."""
@@ -103,8 +157,8 @@ class TableStore:
         writer.parquet(self.path(name))
         return self.path(name)
 
-    def read(self, name: str, schema=None) -> DataFrame:
+    def read(self, name: str, schema=None, part: str = "") -> DataFrame:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(name))
+        return reader.parquet(f"{self.path(name)}/{part}")

@@ -29,6 +29,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def stored_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """An input table with the columns and types that its files hold.
+
+    A column that only some files have is part of it, and NULL in the rows of the others.
+    Files that disagree on a column's type raise an error that names both types.
+    """
+    return spark.read.option("mergeSchema", True).parquet(table_path(tables_dir, name))
+
+
 def raw_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "raw_movements")
 

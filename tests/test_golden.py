@@ -165,7 +165,7 @@ def test_split_rerun_keeps_vanished_values(spark, store, golden):
     raw = golden[0]
     J.run_split(raw, store)
     J.run_split(raw.where(F.col("cod_ra") != 30), store)
-    split = spark.read.parquet(store.path(J.SPLIT_DATASET))
+    split = J.read_split(store)
     counts = {r.table_name: r["count"] for r in split.groupBy("table_name").count().collect()}
     assert counts == {"tb_codra_10": 6, "tb_codra_20": 3, "tb_codra_30": 2}
 
@@ -188,7 +188,7 @@ def test_line_folders_prune_and_rerun_keeps_other_values(spark, store, golden):
     assert out.columns == [c for c in S.RAW_COLUMNS if c != "cod"]
     assert out.count() == 11
     J.run_split_folders(raw.where(F.col("cod_ra") == 10), store)
-    back = store.read(J.LINE_FOLDERS)
+    back = J.read_line_folders(store)
     assert {r.cod_ra: r["count"] for r in back.groupBy("cod_ra").count().collect()} == {10: 6, 20: 3, 30: 2}
     plan = back.where(F.col("cod_ra") == 20)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(cod_ra" in plan

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+
+from remessa.plans import jobs
 from remessa.sources import extract as X
 from remessa.sources.store import TableStore
-from remessa.sources.tables import extract_files, extract_lines
+from remessa.sources.tables import customer_ref, extract_files, extract_lines
 
 
 def values(df) -> list[int]:
@@ -31,3 +34,59 @@ def test_written_headers_leave_one_scan_of_the_lines(spark, sf001):
     heads = X.header_map(lines).checkpoint()
     plan = X.ingest_status(lines, bound, heads)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == 1
+
+
+def test_outputs_switch_together_and_open_readers_finish(spark, monkeypatch):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="remessa-store-"))
+
+    def rows(*values):
+        return spark.createDataFrame(values, "n int, line string")
+
+    def read():
+        return store.read_outputs("t", rows((1, "a")).schema)
+
+    def content(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    assert content(read()) == []
+    store.publish_outputs(rows((1, "a"), (2, "b"), (3, "c d/é")), "t", "line")
+    open_reader = read()
+    with monkeypatch.context() as stopped:  # a run that stops before the switch
+        stopped.setattr(store, "switch", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            store.publish_outputs(rows((10, "a"), (20, "b")), "t", "line")
+    assert content(read()) == [(1, "a"), (2, "b"), (3, "c d/é")]
+    store.publish_outputs(rows((10, "a"), (20, "b")), "t", "line")
+    assert content(read()) == [(3, "c d/é"), (10, "a"), (20, "b")]
+    assert content(open_reader) == [(1, "a"), (2, "b"), (3, "c d/é")]
+    with pytest.raises(ValueError):
+        store.publish_outputs(read(), "t", "line")
+
+
+def test_an_ingest_parses_each_line_once(spark, sf001, monkeypatch):
+    store, parsed, typed_lines = TableStore(spark, tempfile.mkdtemp(prefix="remessa-store-")), [], X.typed_lines
+    monkeypatch.setattr(X, "typed_lines", lambda *a, **k: parsed.append(1) or typed_lines(*a, **k))
+    lines, files = extract_lines(spark, sf001), extract_files(spark, sf001)
+    status = jobs.run_ingest(lines, files, store)
+    assert len(parsed) == 1 and "file_id" in status.columns
+    rows, _ = X.ingest_lines(lines, files.count())
+    assert jobs.read_raw(store, columns=jobs.TRACED_COLUMNS).exceptAll(rows).count() == 0
+    assert jobs.read_raw(store).count() == rows.count()
+
+
+def test_a_rerun_after_a_stop_only_takes_the_steps_left(spark, sf001, monkeypatch):
+    store, taken = TableStore(spark, tempfile.mkdtemp(prefix="remessa-store-")), []
+    for name in ("run_ingest", "run_period_report", "run_enrich", "run_split"):
+        monkeypatch.setattr(jobs, name, lambda *a, name=name, job=getattr(jobs, name), **k: taken.append(name) or job(*a, **k))
+    inputs = extract_lines(spark, sf001), extract_files(spark, sf001), customer_ref(spark, sf001)
+    clean = sorted(map(tuple, jobs.daily_refresh(*inputs, store).collect()))
+    assert len(taken) == 4
+    with monkeypatch.context() as stopped:
+        stopped.setattr(jobs, "run_split", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(jobs.RefreshError):
+            jobs.daily_refresh(*inputs, store)
+    taken.clear()
+    assert sorted(map(tuple, jobs.daily_refresh(*inputs, store).collect())) == clean
+    assert taken == ["run_split"]
+    jobs.daily_refresh(*inputs, store)  # the next daily run does everything again
+    assert len(taken) == 5
