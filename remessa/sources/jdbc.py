@@ -1,14 +1,14 @@
-"""Relational databases over JDBC: parallel reads and staged table replacement.
+"""Relational databases over JDBC: reads in parallel key ranges, and tables published behind views.
 
-Reads deal the rows of a table or SELECT into parts by the remainder of a key, and
-Spark reads the parts concurrently. Writes load a staging table created with the declared column
-types, then swap it in with two statements, so readers see the old table or
-the new one. Statements other than the bulk load (create, check, rename, drop)
-run on one connection in the Spark driver and move no rows.
+Reads cut the keys of a table or SELECT into ranges of similar size, which Spark reads
+concurrently. Writes load a new table created with the declared column types, then redefine
+a view to show it, so readers see the rows before or the rows after. Statements other than
+the bulk load run on one connection in the Spark driver and move no rows.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,15 +49,33 @@ def create_table_sql(db: Database, table: str, column_types: dict[str, str]) ->
     return f"CREATE TABLE {db.name(table)} ({cols})"
 
 
-def key_predicates(db: Database, key: str, parts: int) -> list[str]:
-    """One condition per part, dealing every row to exactly one by the remainder of its key.
+def view_sql(db: Database, view: str, table: str, columns: list[str]) -> str:
+    """The statement that makes ``view`` show the rows of ``table`` from now on."""
+    return f"CREATE OR REPLACE VIEW {db.name(view)} AS SELECT {', '.join(map(db.name, columns))} FROM {db.name(table)}"
 
-    Remainders spread keys evenly however they are distributed; one key's rows stay
-    together. Rows without a key are in the first part.
+
+def range_bounds(keys: DataFrame, key: str, parts: int) -> list[int]:
+    """Cut points that deal rows to at most ``parts`` ranges of similar size, from a quantile sketch of their keys.
+
+    A key that fills several ranges by itself gets one of its own.
+    """
+    shares = [i / parts for i in range(1, parts)]
+    if not shares:
+        return []
+    found = keys.agg(F.percentile_approx(key, shares, 100 * parts)).first()[0] or []
+    return sorted({bound for cut in found for bound in ([cut, cut + 1] if found.count(cut) > 1 else [cut]) if bound < 2 ** 63})
+
+
+def range_predicates(db: Database, key: str, bounds: list[int]) -> list[str]:
+    """One condition per range between sorted cut points, which an index on the key can serve.
+
+    Every row is in exactly one range; rows without a key are in the first.
     """
     name = db.name(key)
-    rest = [f"MOD(ABS({name}), {parts}) = {i}" for i in range(parts)]
-    return [f"({rest[0]} OR {name} IS NULL)", *rest[1:]]
+    if not bounds:
+        return ["1 = 1"]
+    between = [f"{name} >= {low} AND {name} < {high}" for low, high in zip(bounds, bounds[1:])]
+    return [f"({name} < {bounds[0]} OR {name} IS NULL)", *between, f"{name} >= {bounds[-1]}"]
 
 
 def source_of(db: Database, source: str) -> str:
@@ -68,9 +86,14 @@ def source_of(db: Database, source: str) -> str:
 
 def read_table(spark: SparkSession, db: Database, source: str, key: str = "cod",
                schema: T.StructType = S.RAW_SCHEMA, num_partitions: int = 64) -> DataFrame:
-    """Every row of a table or SELECT under the declared schema, read in parallel parts by ``key``."""
+    """Every row of a table or SELECT under the declared schema, read in parallel ranges of ``key``.
+
+    The keys are read first, by themselves, to cut ranges of similar size.
+    """
     props = dict(db.properties, customSchema=spark_type_ddl(schema), preferTimestampNTZ="true")
-    df = spark.read.jdbc(db.url, source_of(db, source), predicates=key_predicates(db, key, num_partitions), properties=props)
+    keys = spark.read.jdbc(db.url, source_of(db, source), properties=db.properties).select(F.col(key).cast("bigint"))
+    ranges = range_predicates(db, key, range_bounds(keys, key, num_partitions))
+    df = spark.read.jdbc(db.url, source_of(db, source), predicates=ranges, properties=props)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
@@ -91,15 +114,6 @@ def _execute(spark: SparkSession, db: Database, statements: list[str]) -> None:
         conn.close()
 
 
-def _table_exists(spark: SparkSession, db: Database, table: str) -> bool:
-    try:
-        spark.read.jdbc(db.url, f"(SELECT 1 AS x FROM {db.name(table)} WHERE 1 = 0) t",
-                        properties=db.properties).collect()
-        return True
-    except Exception:
-        return False
-
-
 def check_lengths(df: DataFrame, limits: dict[str, int]) -> None:
     """Fail before any write when a text value is longer than its column allows."""
     over = df.agg(*[F.count_if(F.char_length(c) > n).alias(c) for c, n in limits.items()]).first()
@@ -111,12 +125,14 @@ def check_lengths(df: DataFrame, limits: dict[str, int]) -> None:
 def publish_table(df: DataFrame, db: Database, table: str,
                   column_types: dict[str, str] = RAW_COLUMN_TYPES, source_tables: tuple[str, ...] = (),
                   batch_size: int = 500, num_partitions: int = 16) -> None:
-    """Replace ``table`` with ``df``: load a staging table, then swap it in.
-
-    The staging table is created with the declared column types and loaded
-    with batched inserts from at most ``num_partitions`` connections. A value
-    that does not fit its column fails the job before the swap, leaving the
-    previous table in place. A target that is also a source is refused.
+    """Load ``df`` into a new table and point the view named ``table`` at it.
+
+    The new table is created with the declared column types and loaded with batched
+    inserts from at most ``num_partitions`` connections. One statement then redefines the
+    view, so readers see the rows before or the rows after, and a job that fails leaves the
+    view as it was. Earlier tables stay for readers still at work; drop them when no query
+    uses them. A target that is also a source is refused, and so is a database in which
+    ``table`` is a table and not a view, by the database itself.
     """
     if table.lower() in {s.lower() for s in source_tables}:
         raise ValueError(f"table {table} is also a source of the data written to it")
@@ -125,16 +141,11 @@ def publish_table(df: DataFrame, db: Database, table: str,
     if limits:
         check_lengths(df, limits)
     spark = df.sparkSession
-    staging, previous = f"{table}_staging", f"{table}_previous"
-    stmts = [f"DROP TABLE {db.name(t)}" for t in (staging, previous) if _table_exists(spark, db, t)]
-    _execute(spark, db, stmts + [create_table_sql(db, staging, column_types)])
+    version = f"{table}_{uuid.uuid4().hex[:12]}"
+    _execute(spark, db, [create_table_sql(db, version, column_types)])
     (df.coalesce(num_partitions).write.mode("append").option("batchsize", batch_size)
-     .jdbc(db.url, db.name(staging), properties=db.properties))
-    swap = []
-    if _table_exists(spark, db, table):
-        swap.append(f"ALTER TABLE {db.name(table)} RENAME TO {db.name(previous)}")
-    swap.append(f"ALTER TABLE {db.name(staging)} RENAME TO {db.name(table)}")
-    _execute(spark, db, swap)
+     .jdbc(db.url, db.name(version), properties=db.properties))
+    _execute(spark, db, [view_sql(db, table, version, list(column_types))])
 
 
 def publish_tables_per_value(df: DataFrame, db: Database, key: str = "cod_ra",
@@ -144,8 +155,8 @@ def publish_tables_per_value(df: DataFrame, db: Database, key: str = "cod_ra",
     """One database table per non-NULL ``key`` value, written concurrently from one cached read.
 
     The value list (one row per value) is checked for valid, distinct table
-    names before anything is written. Each table is replaced through its own
-    staging table; tables of values absent today are left untouched. Returns
+    names before anything is written. Each name is a view of its
+    own that shows the newest table; those of values absent today are left untouched. Returns
     (table name, rows) per written table.
     """
     from concurrent.futures import ThreadPoolExecutor

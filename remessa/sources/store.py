@@ -109,11 +109,15 @@ class TableStore:
         listed = version and self.read_text(f"{name}/{version}/{OUTPUTS}")
         return json.loads(listed) if listed else {}
 
-    def publish_outputs(self, df: DataFrame, name: str, column: str) -> None:
-        """Replace the outputs of all values of ``column`` in ``df`` in one step; others stay as they are."""
-        self.check_not_source(df, name)
+    def publish_outputs(self, df: DataFrame, name: str, column: str, version: str | None = None) -> None:
+        """Replace the outputs of all values of ``column`` in ``df`` in one step; others stay as they are.
+
+        A caller that updates outputs from their own current rows names the ``version`` itself.
+        """
+        if version is None:
+            self.check_not_source(df, name)
         outputs = self.outputs(name)
-        version = self.write_version(df, name, column)
+        version = self.write_version(df, name, column, version)
         fs, folder = self._fs(f"{self.root}/{name}/{version}")
         written = [status.getPath().getName() for status in fs.listStatus(folder)]
         outputs |= {output: version for output in written if output.startswith(f"{column}=")}

@@ -11,6 +11,7 @@ adding rows again.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,9 @@ from remessa import schema as S
 from remessa.operators import enrich as E
 from remessa.operators import quality as Q
 from remessa.operators import split as SP
-from remessa.operators.report import report_view
+from remessa.operators.report import report_view, zero_if_null_sum
 from remessa.sources import extract as X
+from remessa.sources.store import TableStore
 
 
 def table_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -74,7 +76,7 @@ def _batch_writer(out: str, partition: str = "batch_id"):
 
 
 TOTALS_SCHEMA = T.StructType([f for f in S.RAW_SCHEMA.fields if f.name in S.REPORT_COLUMNS]
-                             + [T.StructField("batch_id", T.LongType())])
+                             + [T.StructField("month", T.StringType())])
 ARRIVALS_SCHEMA = "window_start timestamp_ntz, files bigint, late_files bigint, declared_rows bigint, batch_id bigint"
 
 
@@ -120,10 +122,10 @@ def stream_daily_totals(raw: DataFrame, out: str, checkpoint: str) -> None:
 
     The six-column dedupe is a streaming ``dropDuplicates`` whose state lives in
     the checkpoint, so a copy arriving in a later batch is dropped. Late rows
-    are never dropped, so the state holds every distinct report row. Each batch adds
-    the sums of its new distinct rows to the totals of the batch before and writes
-    the complete totals as its own partition; ``read_daily_totals`` reads the newest.
-    A replayed batch starts from the same totals again, so it counts once.
+    are never dropped, so the state holds every distinct report row. Totals are kept by
+    month: a batch adds the sums of its new distinct rows to the months that they are in
+    and switches to these in one step, while the files of other months stay as they are.
+    The version in use names its batch, so a batch replayed after the switch counts once.
     The dedupe state grows with the distinct report rows; the RocksDB state
     store (``recommended_conf``) keeps it on local disk rather than the heap.
     """
@@ -132,17 +134,31 @@ def stream_daily_totals(raw: DataFrame, out: str, checkpoint: str) -> None:
                 .dropDuplicates(S.REPORT_COLUMNS))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        before = read_output(batch.sparkSession, out, TOTALS_SCHEMA).where(F.col("batch_id") < batch_id)
-        rows = batch.select(*S.REPORT_COLUMNS).unionByName(_newest(before).select(*S.REPORT_COLUMNS))
-        _batch_writer(out)(rows.groupBy("cod", S.DATE_COLUMN).agg(
-            *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in S.AMOUNT_COLUMNS]), batch_id)
+        store, name = _totals_store(batch.sparkSession, out)
+        if batch_id <= int(os.path.basename(store.path(name)).partition("=")[2].partition("-")[0] or -1):
+            return
+        sums = [zero_if_null_sum(c) for c in S.AMOUNT_COLUMNS]
+        added = (batch.groupBy("cod", S.DATE_COLUMN).agg(*sums)
+                 .withColumn("month", F.date_format(S.DATE_COLUMN, "yyyy-MM")).persist())
+        months = [r["month"] for r in added.select("month").distinct().collect()]
+        if months:
+            before = store.read_outputs(name, TOTALS_SCHEMA).where(F.col("month").isin(months))
+            totals = added.unionByName(before).groupBy("cod", S.DATE_COLUMN, "month").agg(*sums)
+            store.publish_outputs(totals.repartitionByRange("month", "cod"), name, "month", f"version={batch_id}-{uuid.uuid4().hex}")
+        added.unpersist()
 
     run_to_end(distinct.writeStream.foreachBatch(write).outputMode("append"), checkpoint)
 
 
+def _totals_store(spark: SparkSession, out: str) -> tuple[TableStore, str]:
+    root, _, name = out.rstrip("/").rpartition("/")
+    return TableStore(spark, root), name
+
+
 def read_daily_totals(spark: SparkSession, out: str) -> DataFrame:
     """Current totals per customer and day."""
-    return _newest(read_output(spark, out, TOTALS_SCHEMA))
+    store, name = _totals_store(spark, out)
+    return store.read_outputs(name, TOTALS_SCHEMA).select(*S.REPORT_COLUMNS)
 
 
 # --- manifest streams --------------------------------------------------------

@@ -39,13 +39,22 @@ def test_length_check_fails_before_writing(spark):
     J.check_lengths(df.where("cod = 2"), {"cod_00aaaj": 6})
 
 
-def test_every_key_falls_into_one_part(spark):
-    keys = [None, 0, 1, -1, -7, 63, 64, 99_999_999, 9_007_199_254_740_993, 2 ** 63 - 1]
+def test_every_key_falls_into_one_range_of_similar_size(spark):
+    odd = [None, 0, -1, -2 ** 63, -2 ** 63 + 1, 2 ** 53 + 1, 2 ** 63 - 1, 2 ** 63 - 2]
+    keys = [*odd, *range(0, 3000, 3), *range(10 ** 12, 10 ** 12 + 1000), *[7] * 900]  # a third of the rows share a key
     rows = spark.createDataFrame([(k,) for k in keys], "cod bigint")
-    parts = J.key_predicates(J.Database("jdbc:example://h/db", quote="`"), "cod", 64)
-    counts = [rows.where(p).count() for p in parts[:2] + parts[7:8]]
-    assert rows.selectExpr(" + ".join(f"coalesce(int({p}), 0)" for p in parts) + " AS n").distinct().collect() == [(1,)]
-    assert counts[0] >= 3
+    bounds = J.range_bounds(rows, "cod", 16)
+    parts = J.range_predicates(J.Database("jdbc:example://h/db", quote="`"), "cod", bounds)
+    held = rows.selectExpr(*[f"coalesce(int({p}), 0) AS p{i}" for i, p in enumerate(parts)]).collect()
+    assert {sum(r) for r in held} == {1}
+    sizes = sorted(sum(column) for column in zip(*held))
+    assert 10 <= len(parts) <= 17 and 900 <= sizes[-1] <= 910 and sizes[-2] <= 2 * len(keys) / 16
+    assert J.range_predicates(J.Database("jdbc:example://h/db"), "cod", J.range_bounds(rows.limit(0), "cod", 16)) == ["1 = 1"]
+
+
+def test_one_statement_switches_a_view_to_the_new_table():
+    sql = J.view_sql(J.Database("jdbc:example://h/db"), "tb_raw_data", "tb_raw_data_1", ["cod", "cod_ra"])
+    assert sql == 'CREATE OR REPLACE VIEW "tb_raw_data" AS SELECT "cod", "cod_ra" FROM "tb_raw_data_1"'
 
 
 def test_a_select_is_read_as_a_derived_table():

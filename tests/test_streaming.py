@@ -10,6 +10,7 @@ import shutil
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from remessa import schema as S
 from remessa.operators import quality as Q
@@ -104,3 +105,23 @@ def test_arrival_windows_across_batches_keep_late_files(spark, sf001):
     ST.stream_arrival_windows(ST.table_stream(spark, src, S.FILES_SCHEMA), f"{work}/o", f"{work}/c")
     got = spark_result(ST.read_arrival_windows(spark, f"{work}/o"))
     assert same_rows(got, duck_result(sf001, STREAM_ARRIVAL_WINDOWS_SQL)) is None
+
+
+def test_a_batch_rewrites_only_the_months_it_touches(spark):
+    src, work = tempfile.mkdtemp(prefix="remessa-src-"), tempfile.mkdtemp(prefix="remessa-work-")
+    out = f"{work}/out"
+
+    def arrive(tag, *rows):
+        full = [(cod, None, None, None, day, None, None, *[amount] * 4) for cod, day, amount in rows]
+        (spark.createDataFrame(full, ", ".join(f"{c} {'string' if c == S.DATE_COLUMN else t.simpleString()}" for c, t in S.RAW_FIELDS))
+         .withColumn(S.DATE_COLUMN, F.col(S.DATE_COLUMN).cast("timestamp_ntz")).coalesce(1).write.parquet(f"{work}/{tag}"))
+        deliver(glob.glob(f"{work}/{tag}/*.parquet"), src, tag)
+        ST.stream_daily_totals(ST.table_stream(spark, src, S.RAW_SCHEMA), out, f"{work}/ckpt")
+        return {os.path.dirname(f): f for f in ST.read_daily_totals(spark, out).inputFiles()}
+
+    first = arrive("a", (1, "2023-01-05", 1.0), (1, "2023-02-05", 2.0))
+    second = arrive("b", (1, "2023-02-05", 3.0), (2, "2023-03-01", None), (1, "2023-01-05", 1.0))
+    kept = set(first.values()) & set(second.values())
+    assert len(first) == 2 and len(second) == 3 and len(kept) == 1 and "month=2023-01" in kept.pop()
+    got = {(r.cod, r.dat_ult_at.month): r.vlr_premio_cobra for r in ST.read_daily_totals(spark, out).collect()}
+    assert got == {(1, 1): 1.0, (1, 2): 5.0, (2, 3): 0.0}
