@@ -104,12 +104,12 @@ def nearest(vectors: DataFrame, queries: Column, key: str = "vec_id", vector: st
 
     ``queries`` is a condition that picks the queries among the vectors; a query is not
     its own neighbour. Scores are in double precision, ties go to the smaller key. All
-    vectors are indexed but those that are missing, all zeros, hold a missing or
+    vectors with a key are indexed but those that are missing, all zeros, hold a missing or
     non-finite component, or differ in length from the most common one. A query with
     fewer than ``k`` candidates gets them all; without vectors there are no rows.
     """
     spark = vectors.sparkSession
-    rows = vectors.select(F.col(key).alias("id"), F.col(vector).alias("v"), queries.alias("asks")).where(usable(F.col("v")))
+    rows = vectors.select(F.col(key).alias("id"), F.col(vector).alias("v"), queries.alias("asks")).where(F.col("id").isNotNull() & usable(F.col("v")))
     middle = F.ceil(F.size("v") / 2).cast("int")
     width = (rows.groupBy(F.size("v").alias("width"))
              .agg(F.count("*").alias("count"), F.max(_squared_length(F.slice("v", F.lit(1), middle))).alias("first"),

@@ -232,8 +232,10 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
                          shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """The documents without near copies: of each group the one with the smallest key stays.
 
-    All columns are kept. Rows without a key stay; rows that share a key stay or go together.
+    All columns are kept. Texts that share a key are told apart by a hash of the text, and
+    rows equal in both stay or go together. Rows without a key stay, and replace no other.
     """
-    surplus = (near_duplicates(docs, key, text, shingle, max_bits)
-               .where(F.col(key) != F.col("component_id")).select(F.col(key).alias("surplus_key")).distinct())
-    return docs.join(surplus, docs[key] == surplus["surplus_key"], "left_anti")
+    row = F.struct(docs[key].isNull().alias("keyless"), docs[key], F.xxhash64(docs[text]))
+    surplus = (near_duplicates(docs.select(row.alias("row"), docs[text].alias("text")), "row", "text", shingle, max_bits)
+               .where((F.col("row") != F.col("component_id")) & ~F.col("row").getField("keyless")).select(F.col("row").alias("surplus_row")).distinct())
+    return docs.join(surplus, row == surplus["surplus_row"], "left_anti")

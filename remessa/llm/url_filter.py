@@ -20,7 +20,7 @@ class Rule(NamedTuple):
 
 
 # Query parameters that say where a visit came from and never select another page.
-TRACKING = r"(utm_[a-z]+|ref|fbclid|gclid)=[^&#]*"
+TRACKING = r"(^|&)(utm_[a-z]+|fbclid|gclid)=[^&]*"
 
 
 def host_of(url: Column) -> Column:
@@ -50,7 +50,7 @@ def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 def plain_address(url: Column) -> Column:
     """The address without scheme, fragment, tracking parameters and closing slash."""
     query = F.regexp_extract(url, r"(?s)^[^?#]*\?([^#]*)", 1)
-    kept = F.regexp_replace(F.regexp_replace(query, TRACKING, ""), "^&+|&+$|&+(?=&)", "")
+    kept = F.regexp_replace(F.regexp_replace(query, TRACKING, "$1"), "^&+|&+$|&+(?=&)", "")
     return F.concat(host_of(url), F.regexp_replace(path_of(url), "/+$", ""),
                     F.when(kept != "", F.concat(F.lit("?"), kept)).otherwise(""))
 
@@ -58,10 +58,15 @@ def plain_address(url: Column) -> Column:
 def stated_targets(html: Column) -> Column:
     """Addresses, absolute or relative, that a page names as its canonical link or refreshes to."""
     canonical = F.regexp_extract_all(html, F.lit(
-        r"(?is)<link\b(?=[^>]*\brel\s*=\s*[\"']?canonical\b)[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)"), 1)
+        r"(?is)<link\b(?=[^<>]*\brel\s*=\s*[\"']?canonical\b)[^<>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)"), 1)
     refresh = F.regexp_extract_all(html, F.lit(
-        r"(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*\burl\s*=\s*[\"']?([^\"'\s>]+)"), 1)
-    return F.concat(canonical, refresh)
+        r"(?is)<meta\b(?=[^<>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^<>]*\burl\s*=\s*[\"']?([^\"'\s>]+)"), 1)
+    return F.transform(F.concat(canonical, refresh), with_ampersands)
+
+
+def with_ampersands(address: Column) -> Column:
+    """An address out of an attribute, where HTML writes & as an entity."""
+    return F.regexp_replace(address, "(?i)&(amp|#38|#x26);", "&")
 
 
 def without_dots(path: Column) -> Column:
@@ -91,7 +96,7 @@ def resolved(target: Column, base: Column) -> Column:
 
 def base_of(html: Column, url: Column) -> Column:
     """The address that relative targets of a page start from: its <base>, else its own."""
-    stated = F.regexp_extract(html, r"(?is)<base\b[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
+    stated = with_ampersands(F.regexp_extract(html, r"(?is)<base\b[^<>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1))
     return F.when(stated != "", F.coalesce(resolved(stated, url), url)).otherwise(url)
 
 

@@ -50,7 +50,7 @@ def test_recall_where_lengths_differ(spark, spread):
 
 def test_vectors_that_take_no_part(spark):
     usable = [(0, [1, 0]), (1, [2, 0]), (2, [2, 0]), (3, [-1, 1])]
-    others = [(4, None), (5, [0, 0]), (6, [1, None]), (7, [float("nan"), 1]), (8, [float("inf"), 1]), (9, [1]), (10, [])]
+    others = [(None, [1.0, 0.0]), (4, None), (5, [0, 0]), (6, [1, None]), (7, [float("nan"), 1]), (8, [float("inf"), 1]), (9, [1]), (10, [])]
     rows = nearest(table(spark, usable + others), F.col("vec_id") >= 0, k=3).orderBy("query_id", "rank").collect()
     assert [(r["query_id"], r["vec_id"]) for r in rows] == [
         (0, 1), (0, 2), (0, 3), (1, 2), (1, 0), (1, 3), (2, 1), (2, 0), (2, 3), (3, 0), (3, 1), (3, 2)]

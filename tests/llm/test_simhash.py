@@ -93,3 +93,9 @@ def test_components_of_chains_and_stars(spark):
     got = {r["node"]: r["component"] for r in connected_components(
         spark.createDataFrame(chain + star + odd, "a bigint, b bigint"), "a", "b").collect()}
     assert got == ({i: 0 for i in range(1, 201)} | {1001 + i: 1000 for i in range(300)} | {5002: 5001})
+
+
+def test_another_text_with_the_key_of_a_copy_stays(docs_of):
+    docs = docs_of([(1, "a b c d e f"), (2, "a b c d e f"), (2, "quite another text with the same key")])
+    assert sorted(tuple(r)[:2] for r in simhash.drop_near_duplicates(docs).collect()) == [
+        (1, "a b c d e f"), (2, "quite another text with the same key")]
