@@ -6,6 +6,7 @@ import tempfile
 
 import pytest
 
+from remessa import schema as S
 from remessa.plans import jobs
 from remessa.sources import extract as X
 from remessa.sources.store import TableStore
@@ -88,5 +89,8 @@ def test_a_rerun_after_a_stop_only_takes_the_steps_left(spark, sf001, monkeypatc
     taken.clear()
     assert sorted(map(tuple, jobs.daily_refresh(*inputs, store).collect())) == clean
     assert taken == ["run_split"]
-    jobs.daily_refresh(*inputs, store)  # the next daily run does everything again
-    assert len(taken) == 5
+    jobs.daily_refresh(*inputs, store, steps=("ingest", "report"))  # the next daily run starts afresh
+    assert taken[1:] == ["run_ingest", "run_period_report"]
+    store.switch(S.RAW_TABLE, "version=other")  # another job replaces the raw table before the rerun
+    taken.clear()
+    assert sorted(map(tuple, jobs.daily_refresh(*inputs, store).collect())) == clean and len(taken) == 4
