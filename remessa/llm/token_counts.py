@@ -8,7 +8,6 @@ pre-tokens that the table lacks.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,6 +17,8 @@ from remessa.llm.pretokens import read_definition, splitter
 
 # Entries of the broadcast table, a few megabytes.
 FREQUENT = 50_000
+# Documents that the table is made from, and the longest of them in characters.
+SAMPLED, SAMPLED_CHARS = 2_000, 10_000
 # Entries of a worker's cache, about a hundred bytes each; a full cache starts anew.
 CACHED = 500_000
 
@@ -41,30 +42,19 @@ class Lengths(dict):
 _CACHES: dict[int, Lengths] = {}
 
 
-def frequent_pretokens(docs: DataFrame, text: str, definition, size: int = FREQUENT) -> list[str]:
-    """The most frequent pre-tokens of all texts, by counts combined inside each task.
+def frequent_pretokens(docs: DataFrame, text: str, definition: str, size: int = FREQUENT) -> list[str]:
+    """The most frequent pre-tokens of a few whole documents, at most SAMPLED of up to SAMPLED_CHARS each.
 
-    A task keeps at most four times ``size`` counts: when there are more, the rarest
-    are forgotten. Only its ``size`` most frequent pre-tokens leave the task. Which
-    ones make the table affects the speed of the count, never its result.
+    Only as many input partitions are read as it takes to find these documents, and no
+    pre-token is shuffled. Which ones make the table affects the speed of the count, never
+    its result: every text is counted in full.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = splitter(definition.value).pieces
-        seen: Counter[str] = Counter()
-        for batch in batches:
-            for value in batch.column(0):
-                if value.is_valid:
-                    seen.update(pieces(value.as_py()))
-                if len(seen) > 4 * size:
-                    seen = Counter(dict(seen.most_common(2 * size)))
-        top = seen.most_common(size)
-        yield pa.RecordBatch.from_pydict({"piece": pa.array([p for p, _ in top], pa.string()),
-                                          "n": pa.array([n for _, n in top], pa.int64())})
-
-    counts = docs.select(text).mapInArrow(count, "piece string, n bigint")
-    rows = (counts.groupBy("piece").agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "piece").limit(size).select("piece").collect())
-    return [r["piece"] for r in rows]
+    rows = docs.select(text).where(F.length(text) <= SAMPLED_CHARS).take(SAMPLED)
+    pieces = splitter(definition).pieces
+    seen: Counter[str] = Counter()
+    for (value,) in rows:
+        seen.update(pieces(value))
+    return [piece for piece, _ in seen.most_common(size)]
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text",
@@ -78,7 +68,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
     context = docs.sparkSession.sparkContext
     definition = context.broadcast(read_definition(docs.sparkSession, tokenizer))
     lengths = Lengths(definition.value, {})
-    frequent = context.broadcast({p: lengths[p] for p in frequent_pretokens(docs, text, definition)})
+    frequent = context.broadcast({p: lengths[p] for p in frequent_pretokens(docs, text, definition.value)})
 
     @F.arrow_udf("bigint")
     def tokens(texts: pa.Array) -> pa.Array:
