@@ -13,9 +13,10 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 10
 # Percentage of words that may lie in 5-word windows found twice or more.
 MAX_REPEATED_WORDS = 20
-# Per n-gram length, the share of word characters that may lie in repeated n-grams. The
-# limits leave room for a short text that repeats its heading once.
-MAX_NGRAM_CHARS = {5: 0.25, 6: 0.24, 7: 0.23, 8: 0.22, 9: 0.21, 10: 0.20}
+# Per n-gram length, the share of word characters that may lie in repeated n-grams.
+MAX_NGRAM_CHARS = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
+# Words that may lie in repeated n-grams whatever their share: a heading of twelve given twice.
+HEADING_WORDS = 24
 # Share of the bytes in lines that may repeat an earlier line.
 MAX_LINE_BYTES = 0.20
 
@@ -79,7 +80,7 @@ def judge(text: bytes | None) -> tuple:
     dup_lines = dup_bytes / line_bytes if line_bytes else 0.0
     failed = n < MIN_WORDS or 100 * n_repeat > MAX_REPEATED_WORDS * n
     kept = (not failed and dup_lines <= MAX_LINE_BYTES
-            and all(s <= MAX_NGRAM_CHARS[k] for k, s in zip(sizes, shares)))
+            and all(s <= MAX_NGRAM_CHARS[k] or m.sum() <= HEADING_WORDS for k, s, m in zip(sizes, shares, masks)))
     return n, total, symbols, n_dup, n_repeat, failed, kept, dup_lines, shares
 
 
@@ -88,7 +89,7 @@ def repetition_quality(text: str) -> Column:
 
     ``base_failed`` marks texts of fewer than MIN_WORDS words or with too many repeated
     words; ``kept`` also needs the shares of every n-gram length, and of repeated
-    lines, within their limits. A missing or empty text has no words and fails.
+    lines, within their limits, where one repeated heading is never too much. A missing or empty text has no words and fails.
     """
     @F.arrow_udf(RESULT)
     def of(texts: pa.Array) -> pa.Array:
