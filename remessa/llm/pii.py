@@ -13,6 +13,8 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -177,15 +179,19 @@ def candidates(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[int,
         strings = [(a, b) for a, b in strings if not (i := bisect_left(named, (b,))) or named[i - 1][1] <= a]
     people = [m.span() for m in PERSON.finditer(text) if " " in m[0]]
     ids = [m.span() for m in SHAPED_ID.finditer(text)] + [m.span(1) for m in NAMED_ID.finditer(text)]
+    # Spans by start, each with the furthest end so far: what begins before a candidate's end
+    # overlaps it if any of it ends after the candidate's start.
+    starts = sorted(a for _, a, _ in taken)
+    furthest = list(accumulate((b for _, _, b in sorted(taken, key=itemgetter(1))), max))
     found = []
     for kind, (judge, spans) in enumerate([(credential, named + strings), (person, people),
                                            (address, [m.span() for m in ADDRESS.finditer(text)]), (identity, ids)]):
-        last = max((b for _, _, b in taken), default=0)
         end_before = 0
         for start, end in sorted(set(spans), key=lambda s: (s[0], -s[1])):
             while end > start + 1 and text[end - 1] in ".!?)]}" and text[end:end + 1] not in ("'", '"'):
                 end -= 1
-            if start < end_before or (start < last and any(a < end and start < b for _, a, b in taken)):
+            before = bisect_left(starts, end)
+            if start < end_before or (before and furthest[before - 1] > start):
                 continue
             found.append((start, end, *judge(text, start, end), kind))
             end_before = end

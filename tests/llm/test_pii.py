@@ -8,7 +8,7 @@ from __future__ import annotations
 import random
 import re
 
-from remessa.llm.pii import find_personal_data, passes_luhn, pattern_spans
+from remessa.llm.pii import candidates, find_personal_data, passes_luhn, pattern_spans
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -32,6 +32,20 @@ def test_patterns_match_plain_expressions():
         assert pattern_spans(text) == plain_spans(text), repr(text)
 
 
+def test_candidates_lie_outside_pattern_spans():
+    rng = random.Random(6)
+    parts = ["Mr. John Smith", " 12 Maple Street", "token=", "a1b2c3d4e5f6g7h8@x.org", " 4111 1111 1111 1111", "key-4111111111111111-z", " ", ". "]
+    alone = 0
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randrange(1, 12)))
+        taken = pattern_spans(text)
+        found = candidates(text, taken)
+        assert not any(a < end and start < b for start, end, *_ in found for _, a, b in taken), text
+        free = {c[:2] for c in candidates(text, [])}
+        alone += len(free) > len(found)
+    assert alone
+
+
 def test_credentials_are_found_and_plain_words_are_not(docs_of):
     rng = random.Random(4)
     secret = ["".join(rng.choices("0123456789abcdef", k=40)) for _ in range(40)]
