@@ -21,6 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -348,7 +349,12 @@ def encode_and_decode(spark: SparkSession, tokenizer: str, text: str) -> Column:
 
     @F.arrow_udf("struct<ids:array<int>,decoded:string>")
     def both(texts: pa.Array) -> pa.Array:
-        ids = _token_ids(texts, definition.value)
-        return pa.StructArray.from_arrays([ids, _spelled(ids, definition.value)], ["ids", "decoded"])
+        # Copies that follow one another, as a mix of repeated documents has them, are encoded once.
+        runs = pc.run_end_encode(texts)
+        ids = _token_ids(runs.values, definition.value)
+        once = pa.StructArray.from_arrays([ids, _spelled(ids, definition.value)], ["ids", "decoded"])
+        if len(once) == len(texts):
+            return once
+        return once.take(np.repeat(np.arange(len(once)), np.diff(runs.run_ends.to_numpy(), prepend=0)))
 
     return both(F.col(text))

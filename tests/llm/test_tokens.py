@@ -49,6 +49,15 @@ def test_jobs_match_the_library(docs_of, odd_docs, tokenizer_path):
         assert r["decoded_sha256"] == hashlib.sha256(decoded.encode()).hexdigest()
 
 
+def test_copies_that_follow_one_another(docs_of, tokenizer_path):
+    texts = ["a b", "a b", None, None, "", "a b", "c", "c", "c"]
+    library = Tokenizer.from_file(tokenizer_path)
+    got = {r["doc_id"]: r["ids_sha256"] for r in jobs.token_digests(docs_of(list(enumerate(texts))).coalesce(1), tokenizer_path).collect()}
+    for i, text in enumerate(texts):
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        assert got[i] == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
+
+
 def test_empty_table_and_missing_ids(spark, docs_of, tokenizer_path):
     empty = docs_of([])
     assert token_counts.count_tokens(empty, tokenizer_path).count() == 0
