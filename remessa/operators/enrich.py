@@ -78,9 +78,9 @@ def fill_default(df: DataFrame, defaults: dict[str, str]) -> DataFrame:
 
 
 def enrich_names(raw: DataFrame, ref: DataFrame, default_name: str = S.DEFAULT_CUSTOMER_NAME,
-                 ref_rows: int | None = None) -> DataFrame:
-    """Report columns of every movement plus nome_cliente and segmento from the lookup."""
+                 ref_rows: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Report columns of every movement plus nome_cliente and segmento from the lookup, after those in ``keep``."""
     lookup = ref.select("cod", "nome_cliente", "segmento")
-    out = left_lookup(raw.select(*S.REPORT_COLUMNS), lookup, "cod", ref_rows)
+    out = left_lookup(raw.select(*keep, *S.REPORT_COLUMNS), lookup, "cod", ref_rows)
     return fill_default(out, {"nome_cliente": default_name}) \
-        .select(*S.REPORT_COLUMNS, "nome_cliente", "segmento")
+        .select(*keep, *S.REPORT_COLUMNS, "nome_cliente", "segmento")
