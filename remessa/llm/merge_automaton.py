@@ -16,7 +16,7 @@ of arcs. Every string is spelled by exactly one path, which is its BPE encoding.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -348,13 +348,13 @@ def encode_and_decode(spark: SparkSession, tokenizer: str, text: str) -> Column:
     definition = spark.sparkContext.broadcast(read_definition(spark, tokenizer))
 
     @F.arrow_udf("struct<ids:array<int>,decoded:string>")
-    def both(texts: pa.Array) -> pa.Array:
-        # Copies that follow one another, as a mix of repeated documents has them, are encoded once.
-        runs = pc.run_end_encode(texts)
-        ids = _token_ids(runs.values, definition.value)
-        once = pa.StructArray.from_arrays([ids, _spelled(ids, definition.value)], ["ids", "decoded"])
-        if len(once) == len(texts):
-            return once
-        return once.take(np.repeat(np.arange(len(once)), np.diff(runs.run_ends.to_numpy(), prepend=0)))
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Results leave in small parts, so that a worker never holds those of a whole batch.
+        for texts in (batch.slice(start, TEXTS) for batch in batches for start in range(0, len(batch), TEXTS)):
+            # Copies that follow one another, as a mix of repeated documents has them, are encoded once.
+            runs = pc.run_end_encode(texts)
+            ids = _token_ids(runs.values, definition.value)
+            once = pa.StructArray.from_arrays([ids, _spelled(ids, definition.value)], ["ids", "decoded"])
+            yield once.take(np.repeat(np.arange(len(once)), np.diff(runs.run_ends.to_numpy(), prepend=0)))
 
     return both(F.col(text))
