@@ -230,9 +230,9 @@ def append_new_files(lines: DataFrame, files: DataFrame, store: TableStore,
     heads = X.header_map(new_lines).checkpoint()
     # Status first (small, checkpointed), then the rows of accepted files from it.
     status = X.status_of_files(new_files, X.ingest_status(new_lines, bound, heads)).checkpoint(eager=True)
-    rows = X.accepted_rows(new_lines, status, bound, heads).withColumn("load_id", F.lit(load_id))
     # In order of files, so that a load writes few Parquet files and readers skip those without their file.
-    store.publish_partitions(rows.repartitionByRange("file_id", "line_no"), INCREMENTAL_TABLE, "load_id")
+    rows = X.accepted_rows(new_lines, status, bound, heads, in_order=True).withColumn("load_id", F.lit(load_id))
+    store.publish_partitions(rows, INCREMENTAL_TABLE, "load_id")
     store.append(status.select("file_id", "reason", F.lit(load_id).alias("load_id")), LOADED_FILES_TABLE)
     return loaded_rows(store).where(F.col("load_id") == load_id).drop("load_id")
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,8 +80,13 @@ def _of(rows: DataFrame, files: DataFrame) -> DataFrame:
     return rows.join(bounded_broadcast(files.select(*keys)), keys, "left_semi")
 
 
-def _changes(old: DataFrame, new: DataFrame, columns: list[str], *by) -> dict:
-    """Rows that only the old or only the new side holds, copies counted, per value of ``by``."""
+def _changes(old: DataFrame | None, new: DataFrame, columns: list[str], *by) -> dict:
+    """Rows that only the old or only the new side holds, copies counted, per value of ``by``.
+
+    Without an old side (None) every new row is an addition, so rows are counted, not compared.
+    """
+    if old is None:
+        return {tuple(row[:-1]): (0, row[-1]) for row in new.groupBy(*by).agg(F.count(F.lit(1))).collect()}
     surplus = D.multiset_difference(old, new, columns)
     sums = surplus.groupBy(*by).agg(*[F.coalesce(F.sum(F.when(F.col("side") == side, F.col("copies"))), F.lit(0))
                                       for side in ("stored", "ingest")])
@@ -135,15 +141,16 @@ def refresh_new_deliveries(lines: DataFrame, files: DataFrame, ref: DataFrame, s
         store.write_version(SP.write_layout(by_line), LINE_ROWS, "table_name", version=f"run={run}")
 
         day = F.when((F.col("cod") == cod) & R.in_period(start, end), F.col(S.DATE_COLUMN).cast("string"))
-        by_day = _changes(lines_of_files(loaded, leaving, n_leaving), fresh, S.RAW_COLUMNS, day)
+        by_day = _changes(lines_of_files(loaded, leaving, n_leaving) if n_leaving else None, fresh, S.RAW_COLUMNS, day)
         changes[S.RAW_TABLE] = tuple(map(sum, zip((0, 0), *by_day.values())))
         enriched = store.read(ENRICHED_ROWS, ENRICHED_FIELDS)
-        changes[S.ENRICHED_TABLE] = _changes(_of(enriched, leaving), enriched.where(F.col("run") == run), ENRICHED_COLUMNS).get((), (0, 0))
+        changes[S.ENRICHED_TABLE] = _changes(_of(enriched, leaving) if n_leaving else None, enriched.where(F.col("run") == run),
+                                             ENRICHED_COLUMNS).get((), (0, 0))
         line_rows = store.read(LINE_ROWS, LINE_FIELDS)
-        gone = _of(line_rows, leaving).select("table_name", *LINE_COLUMNS)
-        for name, table in tables.items():
-            if not table["present"]:  # rows that stayed when their line vanished, replaced if it is back
-                gone = gone.union(before.read(name).select(F.lit(name), *LINE_COLUMNS))
+        gone = [_of(line_rows, leaving).select("table_name", *LINE_COLUMNS)] if n_leaving else []
+        # Rows that stayed when their line vanished are replaced if it is back.
+        gone += [before.read(name).select(F.lit(name), *LINE_COLUMNS) for name, table in tables.items() if not table["present"]]
+        gone = reduce(DataFrame.union, gone) if gone else None
         by_name = _changes(gone, line_rows.where(F.col("run") == run), ["table_name", *LINE_COLUMNS], "table_name")
         changes |= {name: counts for (name,), counts in by_name.items()}
 

@@ -80,16 +80,15 @@ def bind_fields(lines: DataFrame, file_bound: int | None = None, spread_input: b
     ``lines`` is already spread or is not a plain scan. ``heads`` is the header map
     of the lines, when it was written before.
     """
-    heads = bounded_broadcast((header_map(lines) if heads is None else heads).drop("names"), rows=file_bound)
+    heads = (header_map(lines) if heads is None else heads).drop("names")
+    # Missing-value texts are dropped, and positions of absent columns are NULL, before the join: tests on
+    # every column after it would make the generated method too long for the JVM to compile.
+    heads = bounded_broadcast(heads.withColumns({_pos(c): F.nullif(_pos(c), F.lit(0)) for c in S.RAW_COLUMNS}), rows=file_bound)
     source = parse_input(lines) if spread_input else lines
-    body = data_lines(source).withColumn("fields", P.split_fields(F.col("text")))
+    body = data_lines(source).withColumn("fields", F.transform(P.split_fields(F.col("text")), P.null_if_token))
     joined = body.join(heads, "file_id", "left")
     all_missing = F.array(*[F.lit(h) for h in S.EXTRACT_HEADER])
-    bound = [
-        P.null_if_token(F.when(F.col(_pos(c)) > 0,
-                               F.try_element_at("fields", F.col(_pos(c))))).alias(c)
-        for c in S.RAW_COLUMNS
-    ]
+    bound = [F.try_element_at("fields", F.col(_pos(c))).alias(c) for c in S.RAW_COLUMNS]
     return joined.select(
         "file_id", "line_no", "line",
         F.size("fields").alias("field_count"),
@@ -215,21 +214,27 @@ def status_of_files(file_ids: DataFrame, status: DataFrame) -> DataFrame:
 
 
 def accepted_rows(lines: DataFrame, status: DataFrame, file_bound: int | None = None,
-                  heads: DataFrame | None = None) -> DataFrame:
+                  heads: DataFrame | None = None, in_order: bool = False) -> DataFrame:
     """Typed rows (file_id, line_no, raw columns) of the files ``status`` accepts.
 
     Pass a materialised status (for example a published one) so the lines are
     not parsed a second time to decide which files to keep.
     """
-    return rows_of_files(lines, status.where(~F.col("rejected")), file_bound, heads)
+    return rows_of_files(lines, status.where(~F.col("rejected")), file_bound, heads, in_order)
 
 
 def rows_of_files(lines: DataFrame, files: DataFrame, file_bound: int | None = None,
-                  heads: DataFrame | None = None) -> DataFrame:
-    """Typed rows (file_id, line_no, raw columns) of the accepted files listed in ``files``."""
+                  heads: DataFrame | None = None, in_order: bool = False) -> DataFrame:
+    """Typed rows (file_id, line_no, raw columns) of the accepted files listed in ``files``.
+
+    With ``in_order``, each partition holds a range of files and lines. The lines are dealt out
+    before they are parsed, since Spark reads its input twice to find the ranges.
+    """
     listed = bounded_broadcast(files.select("file_id"), rows=file_bound)
     # Spread the plain scan first: deciding it after the join would run the join.
-    kept = parse_input(lines).join(listed, "file_id", "left_semi")
+    kept = (lines if in_order else parse_input(lines)).join(listed, "file_id", "left_semi")
+    if in_order:
+        kept = kept.repartitionByRange("file_id", "line_no")
     typed = typed_lines(kept, file_bound, spread_input=False, heads=heads)
     return typed.select("file_id", "line_no", *S.RAW_COLUMNS)
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+from remessa import schema as S
 from remessa.operators import analytics as A
 from remessa.operators import enrich as E
 from remessa.operators import lookup as L
@@ -53,3 +56,16 @@ def test_only_the_name_key_runs_python(spark, sf001):
         plan = plan_of(df)
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert "ArrowEvalPython" in plan_of(L.similar_customer_names(ref))
+
+
+def test_line_parsing_compiles_to_short_methods(spark, capsys):
+    """The JVM leaves methods of 8,000 bytes and more uncompiled, which makes parsing several times slower."""
+    lines = spark.createDataFrame([(1, 1, "|".join(S.EXTRACT_HEADER) + "|")], S.LINES_SCHEMA)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # shows the generated code before a run
+    try:
+        for parsed in (X.typed_lines(lines, 1), X.rows_of_files(lines, lines.select("file_id"), 1), X.ingest_status(lines, 1)):
+            parsed.explain("codegen")
+            sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+            assert sizes and max(sizes) < 8000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
