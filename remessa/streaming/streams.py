@@ -215,8 +215,7 @@ def stream_ingest_files(files: DataFrame, lines: DataFrame, out: str, status_out
          .partitionBy("batch_id").parquet(status_out))
         written = (batch.sparkSession.read.parquet(status_out)
                    .where(F.col("batch_id") == batch_id).drop("batch_id"))
-        rows = X.accepted_rows(batch_lines, written, bound, heads).repartitionByRange("file_id", "line_no")
-        _batch_writer(out)(rows, batch_id)
+        _batch_writer(out)(X.accepted_rows(batch_lines, written, bound, heads, in_order=True), batch_id)
 
     run_to_end(files.writeStream.foreachBatch(write), checkpoint)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import glob
 import math
 import os
@@ -93,6 +94,19 @@ def test_stream_ingest_matches_batch_ingest(spark, sf001):
     assert got_status == {r.file_id: r.reason for r in status.collect()}
 
 
+def test_stream_ingest_orders_lines_before_parsing_them(spark, monkeypatch):
+    """Spark reads its input twice to order it, so parsed rows would be parsed once more."""
+    src, work = tempfile.mkdtemp(prefix="remessa-src-"), tempfile.mkdtemp(prefix="remessa-work-")
+    lines = spark.createDataFrame([(1, 1, "|".join(S.EXTRACT_HEADER)), (1, 2, "7" + "|" * 10)], S.LINES_SCHEMA)
+    day = dt.datetime(2023, 1, 1)
+    spark.createDataFrame([(1, "a.txt", "a", day.date(), day, 1)], S.FILES_SCHEMA).write.parquet(f"{src}/files")
+    plans = []
+    monkeypatch.setattr(ST, "_batch_writer", lambda out: lambda rows, batch_id: plans.append(rows._jdf.queryExecution().optimizedPlan().toString()))
+    ST.stream_ingest_files(ST.table_stream(spark, f"{src}/files", S.FILES_SCHEMA), lines, f"{work}/o", f"{work}/st", f"{work}/c")
+    above, below = plans[0].split("RepartitionByExpression")
+    assert "split(" in above and "split(" not in below
+
+
 def test_arrival_windows_across_batches_keep_late_files(spark, sf001):
     from tests.compare import duck_result, same_rows, spark_result
     from remessa.plans.streams import STREAM_ARRIVAL_WINDOWS_SQL
