Score pairs of a group in one product (op12_hard_negatives)

Symptom: Mining hard negatives spent most of its time in Python, scoring pairs that were then thrown away.
Evidence: Over 0.02 GB it took 1052 Python CPU seconds a GB, 1263 in all; a profile put most of them in copying both vectors of each candidate pair, multiplying them one by one and sorting the pairs below the threshold too.
Fix: Rows left by the index are scored for a whole group of anchors in one matrix product, which is exact for whole numbers, and pairs below the threshold are dropped before the sort.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 308 -> 182 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 8920 -> 2743 s, shuffle 1.35 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 499 -> 145 s, peak JVM execution memory of a task 411 -> 411 MB; with hot keys, at 0.6 GB of input CPU 199 -> 174 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -5,8 +5,9 @@ inverted index of the vectors' dimensions. For a threshold t, the last dimension
 are left out of the index as long as their norm alone is below t: a row that only these
 connect with an anchor can't reach t. Anchors add up partial scores over the first lists
 and drop a row whose partial score and the norms of what remains of both vectors stay
-below t. Rows left get their exact scores. The threshold starts high and is lowered until
-every score window of the anchor is filled.
+below t. Rows left for any of the anchors that look up the index together get their exact
+scores in one product, and only pairs that reach t are sorted. The threshold starts high and
+is lowered until every score window of the anchor is filled.
 
 Anchors are compared with all rows in blocks: each block of rows holds one index, and
 every anchor visits every block.
@@ -23,9 +24,8 @@ from pyspark.sql import functions as F
 
 # Rows of a block, and anchors that visit it at once.
 BLOCK = 8192
-# Anchors that look up the index together, and pairs that are scored at once.
+# Anchors that look up the index together.
 TOGETHER = 64
-PAIRS = 1 << 16
 # Each threshold as a share of the one before; the last of LEVELS takes all rows.
 LOWERED = 0.75
 LEVELS = 10
@@ -59,7 +59,7 @@ class ThresholdIndex:
     def reaching(self, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Pairs of an anchor and a row whose score reaches the threshold times the anchor's length.
 
-        Returns both positions and the scores; some pairs below the threshold may be among them.
+        Returns both positions and the scores. Pairs that miss the threshold by a rounding error may be among them.
         """
         values = anchors[:, self.dims].astype(float)
         rest = np.sqrt(np.column_stack([np.cumsum((values ** 2)[:, ::-1], axis=1)[:, ::-1], np.zeros(len(values))]))
@@ -67,11 +67,14 @@ class ThresholdIndex:
         least = self.threshold * length - 1e-6 * (1 + self.longest * length) if self.threshold > -np.inf else length - np.inf
         bound = values[:, :self.first] @ self.lists
         bound += rest[:, self.ends] * self.left
-        anchor, row = np.nonzero(bound >= least[:, None])
-        row = self.order[row]
-        scores = np.concatenate([np.einsum("ij,ij->i", self.rows[row[i:i + PAIRS]], anchors[anchor[i:i + PAIRS]])
-                                 for i in range(0, max(len(row), 1), PAIRS)])
-        return anchor, row, scores
+        left = self.order[(bound >= least[:, None]).any(0)]
+        # Sums of whole numbers are exact as floats up to 2 ** 53, and no partial sum exceeds the product of the lengths.
+        if self.longest * length.max(initial=0) < 2 ** 52:
+            scores = values @ self.values[left].T
+        else:
+            scores = anchors @ self.rows[left].T
+        anchor, row = np.nonzero(scores >= least[:, None])
+        return anchor, left[row], scores[anchor, row].astype(np.int64)
 
 
 def _one_per_key(table: pa.Table) -> pa.Table:
