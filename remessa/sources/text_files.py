Match text files with deliveries once per file, not per line (ingest_text_files)

Symptom: Loading delivered text files read every file five times before the first line was parsed.
Evidence: Over 0.03 GB the job read 13,058,354 rows for 1,632,551 delivered lines and took 1585 CPU seconds a GB. The line counts of splits were worked out anew for each use, and files named by folder and by name were read in separate passes.
Fix: The line counts of splits are written once. Deliveries are matched with the list of files these counts give, so that one more pass numbers and assigns all lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1248 -> 1109 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 2.66 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4803 -> 4190 s, shuffle 4.35 -> 4.33 GB, spill 0.00 -> 0.00 GB, read 33.51 -> 15.98 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1278 -> 1095 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 2.66 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -15,24 +15,41 @@ from pyspark.sql import functions as F
 from remessa.session import bounded_broadcast, shared_dir
 
 
-def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the text files under ``path`` as (file_path, line_no, line).
+def text_positions(spark: SparkSession, path: str) -> DataFrame:
+    """Every line with its file, split and position among the lines that its task reads."""
+    return (spark.read.option("lineSep", "\n").text(path)
+            .select(F.col("_metadata.file_path").alias("file_path"),
+                    F.col("_metadata.file_block_start").alias("split"),
+                    F.monotonically_increasing_id().alias("pos"),
+                    F.col("value").alias("line")))
 
-    ``line_no`` is 1-based within each file; a trailing carriage return stays
-    in ``line`` (the extract rules drop it).
+
+def split_starts(raw: DataFrame) -> DataFrame:
+    """Per file and split of ``text_positions``: the position of the first line, and the number of lines before it in the file.
+
+    The counts are written to the checkpoint folder, so that the files are read for them once.
     """
-    raw = (spark.read.option("lineSep", "\n").text(path)
-           .select(F.col("_metadata.file_path").alias("file_path"),
-                   F.col("_metadata.file_block_start").alias("split"),
-                   F.monotonically_increasing_id().alias("pos"),
-                   F.col("value").alias("line")))
+    shared_dir(raw.sparkSession)
     per_split = raw.groupBy("file_path", "split").agg(
         F.min("pos").alias("first_pos"), F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("file_path").orderBy("split") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_split.withColumn("offset", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-    offsets = bounded_broadcast(offsets.select("file_path", "split", "first_pos", "offset"))
-    return (raw.join(offsets, ["file_path", "split"])
+    return (per_split.withColumn("offset", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+            .select("file_path", "split", "first_pos", "offset").checkpoint())
+
+
+def numbered_lines(spark: SparkSession, path: str, raw: DataFrame | None = None, starts: DataFrame | None = None) -> DataFrame:
+    """Every line of the text files under ``path`` as (file_path, line_no, line).
+
+    ``line_no`` is 1-based within each file; a trailing carriage return stays
+    in ``line`` (the extract rules drop it). ``raw`` is ``text_positions`` of the path and
+    ``starts`` its ``split_starts``, when they were made before. Both must come from one
+    listing of the files, as a new file would move the positions of others.
+    """
+    if raw is None or starts is None:
+        raw = text_positions(spark, path)
+        starts = split_starts(raw)
+    return (raw.join(bounded_broadcast(starts), ["file_path", "split"])
             .select("file_path",
                     (F.col("pos") - F.col("first_pos") + F.col("offset") + 1).alias("line_no"),
                     "line"))
@@ -44,21 +61,23 @@ def extract_lines_from_text(spark: SparkSession, path: str, files: DataFrame) ->
     ``files`` is the manifest. A file below a folder ``file_id=<id>`` belongs to that
     delivery. Any other is matched by its name, which must then name one delivery only:
     a name that was sent again is refused, as its text could belong to either delivery.
-    Files without a manifest row are left out. The numbered lines are written to the
-    checkpoint folder, as an ingest reads them several times: for headers, status and rows.
+    Files without a manifest row are left out. Deliveries are matched with files, not with
+    their lines. The numbered lines are written to the checkpoint folder, as an ingest
+    reads them several times: for headers, status and rows.
     """
-    shared_dir(spark)
-    lines = numbered_lines(spark, path)
-    lines = (lines.withColumn("id_in_path", F.expr("try_cast(nullif(regexp_extract(file_path, '/file_id=([0-9]+)/', 1), '') AS BIGINT)"))
+    raw = text_positions(spark, path)
+    starts = split_starts(raw)
+    found = (starts.select("file_path").distinct()
+             .withColumn("id_in_path", F.expr("try_cast(nullif(regexp_extract(file_path, '/file_id=([0-9]+)/', 1), '') AS BIGINT)"))
              .withColumn("file_name", F.url_decode(F.element_at(F.split("file_path", "/"), -1))))
     named = (files.groupBy("file_name").agg(F.min("file_id").alias("only_id"), F.count(F.lit(1)).alias("deliveries")))
-    loose = (lines.where("id_in_path IS NULL AND line_no = 1").select("file_name").distinct()
-             .join(named, "file_name").checkpoint())
-    ambiguous = loose.where("deliveries > 1").limit(5).collect()
+    by_path = found.join(files.select(F.col("file_id").alias("id_in_path")), "id_in_path")
+    by_name = found.where("id_in_path IS NULL").join(named, "file_name")
+    owners = (by_path.select("file_path", F.col("id_in_path").alias("file_id"), "file_name", F.lit(1).alias("deliveries"))
+              .union(by_name.select("file_path", "only_id", "file_name", "deliveries")).checkpoint())
+    ambiguous = owners.where("deliveries > 1").select("file_name").distinct().limit(5).collect()
     if ambiguous:
         raise ValueError("names of several deliveries; put each file below file_id=<id>: "
                          + ", ".join(r["file_name"] for r in ambiguous))
-    by_path = lines.join(files.select(F.col("file_id").alias("id_in_path")), "id_in_path")
-    by_name = lines.where("id_in_path IS NULL").join(loose.select("file_name", "only_id"), "file_name")
-    return (by_path.select(F.col("id_in_path").alias("file_id"), "line_no", "line")
-            .union(by_name.select("only_id", "line_no", "line")).checkpoint())
+    return (numbered_lines(spark, path, raw, starts).join(bounded_broadcast(owners.select("file_path", "file_id")), "file_path")
+            .select("file_id", "line_no", "line").checkpoint())
