Parse and write new lines once, and count new rows in one pass (incremental_refresh)

Symptom: A refresh of new deliveries read the delivered lines four times and the rows it had just loaded six more times.
Evidence: Over 0.03 GB, two runs read 31,537,347 rows and took 2035 CPU seconds a GB. Lines were parsed once to judge files and again to load them, and ordering them by range read them twice.
Fix: Typed lines are written once, by file, and files are judged from what was written; readers leave out rows of rejected files. Names, days and sizes of the first load's tables come from one count.
Effect: at 1 GB of input CPU 1055 -> 886 s, shuffle 1.58 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 3.64 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4086 -> 3019 s, shuffle 9.46 -> 9.71 GB, spill 0.00 -> 0.00 GB, read 33.57 -> 26.91 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 738 -> 705 MB; with hot keys, at 1 GB of input CPU 1230 -> 912 s, shuffle 1.58 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 3.65 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -23,6 +23,10 @@ QUARANTINE_TABLE = "tb_raw_data_quarantine"
 CURRENT_FILES_TABLE = "tb_raw_data_current_files"
 INCREMENTAL_TABLE = "tb_raw_data_incremental"
 LOADED_FILES_TABLE = "tb_raw_data_loaded_files"
+# What loads append: typed lines with what they break, and the load.
+LOADED_FIELDS = T.StructType([T.StructField("file_id", T.LongType()), T.StructField("line_no", T.LongType()), *S.RAW_SCHEMA.fields,
+                              T.StructField("missing", T.ArrayType(T.StringType())), T.StructField("fatal", T.StringType()),
+                              T.StructField("load_id", T.IntegerType())])
 
 
 def latest_delivery_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,7 +212,9 @@ def append_new_files(lines: DataFrame, files: DataFrame, store: TableStore,
     received before ``loaded_before`` count as loaded already. Each load writes one
     partition, numbered after the last load in the ledger. A run that stops between
     the rows and the ledger is followed by one with the same number, which replaces
-    that partition, so no row is lost or repeated. Returns the rows of this load.
+    that partition, so no row is lost or repeated. Each line is parsed and written once,
+    those of files then rejected too; ``loaded_rows`` leaves these out. Returns the rows
+    of this load.
     """
     spark = files.sparkSession
     if store.exists(LOADED_FILES_TABLE):
@@ -228,20 +234,21 @@ def append_new_files(lines: DataFrame, files: DataFrame, store: TableStore,
     bound = new_files.count()
     new_lines = X.lines_of_files(lines, new_files, bound)
     heads = X.header_map(new_lines).checkpoint()
-    # Status first (small, checkpointed), then the rows of accepted files from it.
-    status = X.status_of_files(new_files, X.ingest_status(new_lines, bound, heads)).checkpoint(eager=True)
-    # In order of files, so that a load writes few Parquet files and readers skip those without their file.
-    rows = X.accepted_rows(new_lines, status, bound, heads, in_order=True).withColumn("load_id", F.lit(load_id))
-    store.publish_partitions(rows, INCREMENTAL_TABLE, "load_id")
+    # By file, so that a load writes few Parquet files and readers skip those without their file. Large files are split.
+    typed = X.typed_lines(new_lines.hint("rebalance", "file_id"), bound, spread_input=False, heads=heads)
+    store.publish_partitions(typed.select(*TRACED_COLUMNS, "missing", "fatal", F.lit(load_id).alias("load_id")),
+                             INCREMENTAL_TABLE, "load_id")
+    written = store.read(INCREMENTAL_TABLE, LOADED_FIELDS).where(F.col("load_id") == load_id)
+    status = X.status_of_files(new_files, X.ingest_status(new_lines, bound, heads, written))
     store.append(status.select("file_id", "reason", F.lit(load_id).alias("load_id")), LOADED_FILES_TABLE)
     return loaded_rows(store).where(F.col("load_id") == load_id).drop("load_id")
 
 
 def loaded_rows(store: TableStore) -> DataFrame:
-    """All rows that loads have appended, with their file, line and load."""
-    schema = T.StructType([T.StructField("file_id", T.LongType()), T.StructField("line_no", T.LongType())]
-                          + list(S.RAW_SCHEMA.fields) + [T.StructField("load_id", T.IntegerType())])
-    return store.read(INCREMENTAL_TABLE, schema)
+    """All rows of accepted files that loads have appended, with their file, line and load."""
+    ledger = store.read(LOADED_FILES_TABLE).select("file_id", F.col("reason").isNotNull().alias("rejected"))
+    rows = store.read(INCREMENTAL_TABLE, LOADED_FIELDS).drop("missing", "fatal")
+    return X.accepted_rows(rows, ledger, ledger.count(), typed=True)
 
 
 def ingest_new_files(spark: SparkSession, tables_dir: str) -> DataFrame:

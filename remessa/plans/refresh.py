@@ -137,11 +137,13 @@ def refresh_new_deliveries(lines: DataFrame, files: DataFrame, ref: DataFrame, s
         fresh = lines_of_files(loaded, entering, n_entering)
         store.write_version(E.enrich_names(fresh, ref, keep=("file_id",)), ENRICHED_ROWS, version=f"run={run}")
         by_line = SP.split_rows(fresh.select("file_id", *S.RAW_COLUMNS))
-        SP.check_names([r[0] for r in by_line.select("table_name").distinct().collect()], for_tables=False)
+        # New rows are counted once, by day of the report and line of business.
+        day = F.when((F.col("cod") == cod) & R.in_period(start, end), F.col(S.DATE_COLUMN).cast("string"))
+        counted = _changes(None, fresh, S.RAW_COLUMNS, day, SP.output_name(F.col("cod_ra")))
+        SP.check_names(sorted({name for _, name in counted if name is not None}), for_tables=False)
         store.write_version(SP.write_layout(by_line), LINE_ROWS, "table_name", version=f"run={run}")
 
-        day = F.when((F.col("cod") == cod) & R.in_period(start, end), F.col(S.DATE_COLUMN).cast("string"))
-        by_day = _changes(lines_of_files(loaded, leaving, n_leaving) if n_leaving else None, fresh, S.RAW_COLUMNS, day)
+        by_day = _changes(lines_of_files(loaded, leaving, n_leaving), fresh, S.RAW_COLUMNS, day) if n_leaving else counted
         changes[S.RAW_TABLE] = tuple(map(sum, zip((0, 0), *by_day.values())))
         enriched = store.read(ENRICHED_ROWS, ENRICHED_FIELDS)
         changes[S.ENRICHED_TABLE] = _changes(_of(enriched, leaving) if n_leaving else None, enriched.where(F.col("run") == run),
@@ -150,11 +152,15 @@ def refresh_new_deliveries(lines: DataFrame, files: DataFrame, ref: DataFrame, s
         gone = [_of(line_rows, leaving).select("table_name", *LINE_COLUMNS)] if n_leaving else []
         # Rows that stayed when their line vanished are replaced if it is back.
         gone += [before.read(name).select(F.lit(name), *LINE_COLUMNS) for name, table in tables.items() if not table["present"]]
-        gone = reduce(DataFrame.union, gone) if gone else None
-        by_name = _changes(gone, line_rows.where(F.col("run") == run), ["table_name", *LINE_COLUMNS], "table_name")
-        changes |= {name: counts for (name,), counts in by_name.items()}
-
-        days = _changed_days(loaded, old, new, cod, [d for (d,) in by_day if d is not None]).checkpoint()
+        if gone:
+            by_name = _changes(reduce(DataFrame.union, gone), line_rows.where(F.col("run") == run), ["table_name", *LINE_COLUMNS], "table_name")
+            changes |= {name: counts for (name,), counts in by_name.items()}
+        else:
+            for (_, name), (_, rows) in counted.items():
+                if name is not None:
+                    changes[name] = (0, changes.get(name, (0, 0))[1] + rows)
+
+        days = _changed_days(loaded, old, new, cod, sorted({key[0] for key in by_day if key[0] is not None})).checkpoint()
         changes[S.REPORT_TABLE] = (days.where("old").count(), days.where("new").count())
         version = f"version={run}"
         if any(changes[S.REPORT_TABLE]) or not before.version:

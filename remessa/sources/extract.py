@@ -180,15 +180,16 @@ def header_status(heads: DataFrame) -> DataFrame:
 
 
 def ingest_status(lines: DataFrame, file_bound: int | None = None,
-                  heads: DataFrame | None = None) -> DataFrame:
+                  heads: DataFrame | None = None, typed: DataFrame | None = None) -> DataFrame:
     """Per file that has lines: file_id, reason (NULL when accepted), data_lines and rejected.
 
     A file with a header but no data lines is accepted with zero lines, or
     rejected when its header lacks a declared column; a file without a header
-    is rejected for its first missing column.
+    is rejected for its first missing column. ``typed`` is ``typed_lines`` of the lines,
+    when they were written before.
     """
     heads = header_map(lines) if heads is None else heads
-    return judge_files(typed_lines(lines, file_bound, heads=heads), heads)
+    return judge_files(typed_lines(lines, file_bound, heads=heads) if typed is None else typed, heads)
 
 
 def judge_files(typed: DataFrame, heads: DataFrame) -> DataFrame:
@@ -214,29 +215,31 @@ def status_of_files(file_ids: DataFrame, status: DataFrame) -> DataFrame:
 
 
 def accepted_rows(lines: DataFrame, status: DataFrame, file_bound: int | None = None,
-                  heads: DataFrame | None = None, in_order: bool = False) -> DataFrame:
+                  heads: DataFrame | None = None, in_order: bool = False, typed: bool = False) -> DataFrame:
     """Typed rows (file_id, line_no, raw columns) of the files ``status`` accepts.
 
     Pass a materialised status (for example a published one) so the lines are
     not parsed a second time to decide which files to keep.
     """
-    return rows_of_files(lines, status.where(~F.col("rejected")), file_bound, heads, in_order)
+    return rows_of_files(lines, status.where(~F.col("rejected")), file_bound, heads, in_order, typed)
 
 
 def rows_of_files(lines: DataFrame, files: DataFrame, file_bound: int | None = None,
-                  heads: DataFrame | None = None, in_order: bool = False) -> DataFrame:
+                  heads: DataFrame | None = None, in_order: bool = False, typed: bool = False) -> DataFrame:
     """Typed rows (file_id, line_no, raw columns) of the accepted files listed in ``files``.
 
     With ``in_order``, each partition holds a range of files and lines. The lines are dealt out
-    before they are parsed, since Spark reads its input twice to find the ranges.
+    before they are parsed, since Spark reads its input twice to find the ranges. ``typed``
+    lines were typed and written before; they are only picked, and keep their columns.
     """
     listed = bounded_broadcast(files.select("file_id"), rows=file_bound)
+    if typed:
+        return lines.join(listed, "file_id", "left_semi")
     # Spread the plain scan first: deciding it after the join would run the join.
     kept = (lines if in_order else parse_input(lines)).join(listed, "file_id", "left_semi")
     if in_order:
         kept = kept.repartitionByRange("file_id", "line_no")
-    typed = typed_lines(kept, file_bound, spread_input=False, heads=heads)
-    return typed.select("file_id", "line_no", *S.RAW_COLUMNS)
+    return typed_lines(kept, file_bound, spread_input=False, heads=heads).select("file_id", "line_no", *S.RAW_COLUMNS)
 
 
 def ingest_lines(lines: DataFrame, file_bound: int | None = None) -> tuple[DataFrame, DataFrame]:

@@ -13,7 +13,8 @@ from remessa.operators import enrich as E
 from remessa.operators import report as R
 from remessa.operators import split as SP
 from remessa.plans import refresh
-from remessa.plans.deliveries import merge_new_deliveries
+from remessa.plans.deliveries import append_new_files, loaded_rows, merge_new_deliveries
+from remessa.sources import extract as X
 from remessa.sources import tables as T
 from remessa.sources.store import TableStore
 
@@ -97,6 +98,19 @@ def test_runs_change_only_what_deliveries_change(spark, ref):
     assert got[S.ENRICHED_TABLE][1:3] == (2, 2) and got[S.RAW_TABLE][1:3] == (0, 0)
 
 
+def test_new_lines_are_parsed_once_and_rejected_ones_left_out(spark, monkeypatch):
+    store, parsed, typed_lines = store_of(spark), [], X.typed_lines
+    monkeypatch.setattr(X, "typed_lines", lambda *args, **named: parsed.append(args) or typed_lines(*args, **named))
+    # Made-up deliveries: the second has a broken line, the third no data lines; the first is listed twice.
+    lines, files = deliveries(spark, {1: ("a", [row(1, 7, 1, 10), "", row(1, 7, 1, 10)]), 2: ("b", [row(1, 7, 2, 4), "x|1|"]), 3: ("c", [])})
+    files = files.union(files.where("file_id = 1"))
+    new = append_new_files(lines, files, store)
+    assert len(parsed) == 1
+    assert sorted((r.file_id, r.line_no, r.vlr_premio_cobra) for r in new.collect()) == [(1, 2, 10.0), (1, 4, 10.0)]
+    assert [r.file_id for r in refresh.rejected_deliveries(store).collect()] == [2]
+    assert append_new_files(lines, files, store).count() == 0 and loaded_rows(store).count() == 2
+
+
 def test_odd_deliveries_match_tables_built_at_once(spark, odd):
     lines, files, ref = T.extract_lines(spark, odd), T.extract_files(spark, odd), T.customer_ref(spark, odd)
     store = store_of(spark)
