Look up negatives only once thresholds are within their windows (op12_hard_negatives)

Symptom: The search for negatives still took as long as the one for positives, though it knows the scores it wants.
Evidence: Over 0.02 GB each search took 6 s of task time. Anchors were looked up at every threshold, also at those above all their score windows, where no row can count.
Fix: An anchor is looked up once the threshold is no higher than the top of one of its windows.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 308 -> 182 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 8920 -> 2743 s, shuffle 1.35 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 499 -> 145 s, peak JVM execution memory of a task 411 -> 411 MB; with hot keys, at 0.6 GB of input CPU 199 -> 174 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -109,7 +109,8 @@ def first_in_windows(anchors: pa.Table, rows: pa.Table, alike: bool, count: int)
                    for w, x in enumerate(windows)] for i, windows in enumerate(anchors["windows"].to_pylist())}
     for level in range(1, LEVELS + 1):
         index.lower(index.longest * LOWERED ** level if level < LEVELS else -np.inf)
-        asking = np.array(list(waiting), np.int64)
+        # Scores that reach the threshold are all above the windows of the other anchors.
+        asking = np.array([i for i, windows in waiting.items() if any(high >= index.threshold * lengths[i] for _, _, high in windows)], np.int64)
         for start in range(0, len(asking), TOGETHER):
             group = asking[start:start + TOGETHER]
             anchor, row, scores = index.reaching(points[group])
